@@ -52,8 +52,10 @@ def latest_snapshot(index: DataFrame, scores: DataFrame) -> DataFrame:
         F.col("l.band_upper").alias("band_upper"),
     )
     cw = scores.groupBy("basket_id").agg(F.max("week").alias("component_week"))
-    comps = scores.join(cw, (scores.basket_id == cw.basket_id) & (scores.week == cw.component_week)).select(
-        scores.basket_id, "component_week", "component", "ordinal", "score"
+    comps = (
+        scores.join(cw, "basket_id")
+        .filter(F.col("week") == F.col("component_week"))
+        .select("basket_id", "component_week", "component", "ordinal", "score")
     )
     return last.join(comps, "basket_id").select(
         "basket_id", "asof", "index", "band_lower", "band_upper", "component_week", "component", "ordinal", "score"

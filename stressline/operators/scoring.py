@@ -61,27 +61,29 @@ def winsorize(panel: DataFrame, q_low: float = config.WINSOR_QUANTILES[0], q_hig
     return d.withColumn("clipped", clip(F.col("value"), F.get("_q", 0), F.get("_q", 1))).drop("_q")
 
 
-def robust_z(x: str, window: int) -> F.Column:
-    """Trailing robust z-score of column ``x`` over ``window`` rows.
+def with_robust_z(d: DataFrame, x: str, window: int, out: str = "z") -> DataFrame:
+    """Adds the trailing robust z-score of column ``x`` over ``window`` rows.
 
     Needs max(10, window // 4) non-NULL values in the frame.  scale is
     1.4826 * MAD, or the population deviation when MAD is 0; a zero scale
     gives z = 0 even when the current value is NULL.
+
+    The sorted frame, its median and the MAD are separate projections so
+    each is evaluated once per row; a single nested expression would
+    re-sort the frame for every place it is referenced.
     """
     if window < 10:
         raise ValueError("window must be at least 10 rows")
     w = past_rows(_ordered(), window)
-    a = F.array_sort(F.collect_list(F.col(x)).over(w))
-    n = F.size(a)
-    m = median_of_sorted(a)
-    # The median enters the lambda as a repeated array so it is evaluated
-    # once per row, not once per frame element.
-    dev = F.zip_with(a, F.array_repeat(m, n), lambda v, c: F.abs(v - c))
-    mad = median_of_sorted(F.array_sort(dev))
-    sd = F.stddev_pop(F.col(x)).over(w)
-    scale = F.when(mad > 0, mad * config.MAD_SCALE).otherwise(sd)
-    z = F.when(scale == 0, F.lit(0.0)).otherwise((F.col(x) - m) / scale)
-    return F.when(n >= max(10, window // 4), z)
+    d = d.withColumn("_a", F.sort_array(F.collect_list(F.col(x)).over(w))).withColumn(
+        "_sd", F.stddev_pop(F.col(x)).over(w)
+    )
+    d = d.withColumn("_m", median_of_sorted(F.col("_a")))
+    d = d.withColumn("_dev", F.sort_array(F.transform("_a", lambda v: F.abs(v - F.col("_m")))))
+    d = d.withColumn("_mad", median_of_sorted(F.col("_dev")))
+    scale = F.when(F.col("_mad") > 0, F.col("_mad") * config.MAD_SCALE).otherwise(F.col("_sd"))
+    z = F.when(scale == 0, F.lit(0.0)).otherwise((F.col(x) - F.col("_m")) / scale)
+    return d.withColumn(out, F.when(F.size("_a") >= max(10, window // 4), z)).drop("_a", "_sd", "_m", "_dev", "_mad")
 
 
 def logistic(z: F.Column) -> F.Column:
@@ -101,7 +103,7 @@ def score_panel(
     NULL inputs keep their row and their place in the frame.
     """
     d = winsorize(panel, q_low, q_high)
-    d = d.withColumn("z", robust_z("clipped", window))
+    d = with_robust_z(d, "clipped", window)
     return d.withColumn("score", logistic(F.col("z")))
 
 

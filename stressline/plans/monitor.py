@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.operators import backtest, baskets, composite, divergence, macro, market, narrative, panel, report, scoring, text, weekly
-from stressline.session import materialize
+from stressline.session import new_run_folder
 from stressline.sources import filings, prices
 from stressline.sources.macro import macro_json_ingest
+from stressline.sources.store import TableStore
 from stressline.sources.tables import Inputs
 
 
@@ -38,12 +39,41 @@ class Params:
 
 @dataclass
 class Monitor:
+    """Every stage of one run over one set of inputs.
+
+    With a ``store`` each named stage is written there as a committed table
+    and reused when it is already present, so a stopped run resumes from
+    its first unfinished stage.  Without one, stages are checkpointed.
+    ``refresh`` names curated tables to rebuild even when stored.
+    """
+
     inputs: Inputs
     params: Params = field(default_factory=Params)
     checkpoint_stages: bool = True
-
-    def _stage(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.checkpoint_stages else df
+    store: TableStore | None = None
+    refresh: frozenset[str] = frozenset()
+    stored: frozenset[str] | None = None
+
+    def __post_init__(self) -> None:
+        self.actions: dict[str, str] = {}
+        self._scratch: TableStore | None = None
+
+    def _stage(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+        """Commit a stage that later stages fork from, and read it back.
+
+        Written once as Parquet in the shared work folder, a stage is neither
+        recomputed by each branch that reads it nor replayed from the raw
+        inputs after an executor loss.
+        """
+        if self.store is not None and (self.stored is None or name in self.stored):
+            table, action = self.store.build(name, lambda: df, refresh=name in self.refresh, cluster_by=cluster_by)
+            self.actions[name] = action
+            return table
+        if not self.checkpoint_stages:
+            return df
+        if self._scratch is None:
+            self._scratch = TableStore(self.inputs.spark, new_run_folder(self.inputs.spark, "stages"))
+        return self._scratch.write(name, df, cluster_by=cluster_by)
 
     # ---- prices -----------------------------------------------------------
     @cached_property
@@ -53,7 +83,7 @@ class Monitor:
     @cached_property
     def close_panel(self) -> DataFrame:
         """ticker, date, close, source: the curated daily close panel."""
-        return self._stage(prices.daily_close_panel(self.inputs.price_bars, self.csv.rows))
+        return self._stage("prices", prices.daily_close_panel(self.inputs.price_bars, self.csv.rows), cluster_by=["ticker"])
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -62,12 +92,12 @@ class Monitor:
     @cached_property
     def returns(self) -> DataFrame:
         """The dense basket price panel with simple returns and role flags."""
-        return self._stage(panel.returns_panel(self.universe, self.close_panel))
+        return self._stage("returns", panel.returns_panel(self.universe, self.close_panel))
 
     @cached_property
     def xs(self) -> DataFrame:
         """The per-(basket, date) cross-section."""
-        return self._stage(panel.cross_section(self.returns))
+        return self._stage("cross_section", panel.cross_section(self.returns))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -76,23 +106,30 @@ class Monitor:
     # ---- daily features ---------------------------------------------------
     @cached_property
     def market(self) -> DataFrame:
-        return self._stage(market.market_features(self.xs))
+        return self._stage("market_features", market.market_features(self.xs))
 
     @cached_property
     def divergence(self) -> DataFrame:
         return divergence.divergence_features(self.returns, self.xs)
 
     @cached_property
-    def macro_series(self):
+    def macro_ingest(self):
         return macro_json_ingest(self.inputs.macro_payloads)
 
+    @cached_property
+    def macro_rows(self) -> DataFrame:
+        """series, date, value: the curated macro table."""
+        if self.store is None or (self.stored is not None and "macro" not in self.stored):
+            return self.macro_ingest.rows
+        return self._stage("macro", self.macro_ingest.rows)
+
     @cached_property
     def drawdown(self) -> DataFrame:
         return macro.benchmark_drawdown(self.returns)
 
     @cached_property
     def macro(self) -> DataFrame:
-        return macro.macro_features(self.calendar, self.macro_series.rows, self.drawdown)
+        return macro.macro_features(self.calendar, self.macro_rows, self.drawdown)
 
     # ---- filings ----------------------------------------------------------
     @cached_property
@@ -122,7 +159,7 @@ class Monitor:
     @cached_property
     def document_metrics(self) -> DataFrame:
         """Metrics of usable documents, computed before any text is shuffled."""
-        return self._stage(text.document_metrics(self.inputs.filing_documents, self.lexicon))
+        return self._stage("document_metrics", text.document_metrics(self.inputs.filing_documents, self.lexicon))
 
     @cached_property
     def selected_filings(self) -> DataFrame:
@@ -131,7 +168,11 @@ class Monitor:
 
     @cached_property
     def filing_signals(self) -> DataFrame:
-        return narrative.filing_signals(self.selected_filings, self.document_metrics)
+        """ticker, pos, date and four metrics: the curated filing-signal table."""
+        signals = narrative.filing_signals(self.selected_filings, self.document_metrics)
+        if self.store is None or (self.stored is not None and "filing_signals" not in self.stored):
+            return signals
+        return self._stage("filing_signals", signals, cluster_by=["ticker"])
 
     @cached_property
     def filing_zscores(self) -> DataFrame:
@@ -171,7 +212,7 @@ class Monitor:
     @cached_property
     def scored(self) -> DataFrame:
         p = self.params
-        return self._stage(scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high))
+        return self._stage("scored", scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high))
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -185,7 +226,7 @@ class Monitor:
     @cached_property
     def index(self) -> DataFrame:
         """basket_id, week, index, band_lower, band_upper, regime."""
-        return self._stage(composite.stress_index(self.composite))
+        return self._stage("stress_index", composite.stress_index(self.composite))
 
     # ---- backtest ------------------------------------------------------------
     @cached_property
@@ -239,7 +280,7 @@ def coverage_check(m: Monitor) -> DataFrame:
     )
     bench = baskets.benchmark_of(m.universe).join(baskets.priced_tickers(m.close_panel), F.col("benchmark") == F.col("ticker"), "left_semi")
     bench = bench.select("basket_id", F.lit(True).alias("_bench_loaded"))
-    has_spread = m.macro_series.rows.select(F.max(F.col("series") == config.SPREAD_SERIES)).scalar()
+    has_spread = m.macro_rows.select(F.max(F.col("series") == config.SPREAD_SERIES)).scalar()
     has_weight = composite.weighted_components(m.inputs.component_weights).select(F.count(F.lit(1)) > 0).scalar()
     weeks = m.index.groupBy("basket_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_weeks"))
     j = ids.join(per, "basket_id", "left").join(bench, "basket_id", "left").join(weeks, "basket_id", "left")
