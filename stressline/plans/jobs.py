@@ -22,6 +22,7 @@ from stressline.session import new_run_folder, shared_root
 from stressline.sources import filings, prices
 from stressline.sources.store import TableStore
 from stressline.sources.tables import Inputs
+from stressline.streaming import feeds
 
 LATE_CUTOFF = "2026-12-01 00:00:00"
 ASOF_DATE = "2024-06-28"
@@ -492,3 +493,18 @@ def late_data_restatement(spark: SparkSession, folder: str, cutoff: str = LATE_C
 def _fingerprint(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
+
+
+# ---- streams ---------------------------------------------------------------------
+
+def price_bars_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the bar feed as a stream into the curated latest-bar table."""
+    return feeds.price_bars_stream_upsert(spark, f"{folder}/price_bars.parquet", new_run_folder(spark, "bars-stream"))
+
+
+def filing_documents_stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume fetched filing documents as a stream into per-document metrics."""
+    lexicon = text.read_lexicon(Inputs(spark, folder).lexicon_terms)
+    return feeds.filing_documents_stream_metrics(
+        spark, f"{folder}/filing_documents.parquet", lexicon, new_run_folder(spark, "documents-stream")
+    )

@@ -34,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (creation is atomic on shared file systems)."""
     fs, p = _fs(spark, path)
