@@ -28,12 +28,12 @@ def dispersion(xs: DataFrame) -> DataFrame:
     return member_dates(xs).select("basket_id", "date", "ai_dispersion")
 
 
-def standardized_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
-    """Per (basket, member, member date): the last ``n`` returns standardized.
+def member_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
+    """Per (basket, member, member date): the last ``n`` returns and their moments.
 
-    Columns: basket_id, ticker, date, valid, z (array of ``n`` doubles, NULL
-    unless valid).  valid means all ``n`` returns present and non-zero
-    sample variance.
+    Columns: basket_id, ticker, date, valid, mu, sd, vals (array of ``n``
+    returns).  valid means all ``n`` returns present and non-zero sample
+    variance.
     """
     dates = member_dates(xs).select("basket_id", "date")
     members = returns.filter("is_member").select("basket_id", "ticker", "date", "ret")
@@ -45,19 +45,19 @@ def standardized_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRE
         "ticker",
         "date",
         F.count(r).over(w).alias("_cnt"),
-        F.avg(r).over(w).alias("_mu"),
-        F.stddev_samp(r).over(w).alias("_sd"),
-        F.collect_list(r).over(w).alias("_vals"),
+        F.avg(r).over(w).alias("mu"),
+        F.stddev_samp(r).over(w).alias("sd"),
+        F.collect_list(r).over(w).alias("vals"),
     )
-    valid = (F.col("_cnt") == n) & (F.col("_sd") > 0)
-    z = F.transform(F.col("_vals"), lambda v: (v - F.col("_mu")) / F.col("_sd"))
-    return m.select("basket_id", "ticker", "date", valid.alias("valid"), F.when(valid, z).alias("z"))
+    valid = (F.col("_cnt") == n) & (F.col("sd") > 0)
+    return m.select("basket_id", "ticker", "date", valid.alias("valid"), "mu", "sd", "vals")
 
 
 def _crowding_values(returns: DataFrame, xs: DataFrame, n: int) -> DataFrame:
-    frames = standardized_frames(returns, xs, n).filter("valid")
-    cells = frames.select("basket_id", "date", F.posexplode("z").alias("pos", "z"))
-    rows = cells.groupBy("basket_id", "date", "pos").agg(F.avg("z").alias("u"))
+    frames = member_frames(returns, xs, n).filter("valid")
+    cells = frames.select("basket_id", "date", "mu", "sd", F.posexplode("vals").alias("pos", "v"))
+    z = (F.col("v") - F.col("mu")) / F.col("sd")
+    rows = cells.groupBy("basket_id", "date", "pos").agg(F.avg(z).alias("u"))
     return rows.groupBy("basket_id", "date").agg((F.sum(F.col("u") * F.col("u")) / (n - 1)).alias("ai_crowding_corr"))
 
 
@@ -79,25 +79,3 @@ def divergence_features(returns: DataFrame, xs: DataFrame, n: int = config.CORRE
     return member_dates(xs).join(crowd, ["basket_id", "date"], "left").select(
         "basket_id", "date", "ai_dispersion", "ai_crowding_corr"
     )
-
-
-def rolling_pair_corr(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
-    """basket_id, date, ticker_a, ticker_b, corr for every ordered member pair.
-
-    This table is the full correlation matrix per date, so its size is the
-    square of the basket size by definition; crowding does not use it.
-    corr is NULL unless both members are valid on the frame; a member with
-    itself gives exactly 1.  Products commute exactly, so corr(a, b) and
-    corr(b, a) are the same double.
-    """
-    frames = standardized_frames(returns, xs, n)
-    a = frames.select("basket_id", "date", F.col("ticker").alias("ticker_a"), F.col("z").alias("za"))
-    b = frames.select("basket_id", "date", F.col("ticker").alias("ticker_b"), F.col("z").alias("zb"))
-    pairs = a.join(b, ["basket_id", "date"])
-    dot = F.aggregate(F.zip_with("za", "zb", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-    corr = (
-        F.when(F.col("za").isNull() | F.col("zb").isNull(), None)
-        .when(F.col("ticker_a") == F.col("ticker_b"), F.lit(1.0))
-        .otherwise(dot / (n - 1))
-    )
-    return pairs.select("basket_id", "date", "ticker_a", "ticker_b", corr.alias("corr"))
