@@ -21,14 +21,16 @@ from stressline.session import small_side
 Z_METRICS = ("ai_density", "pricing_pressure", "risk_language")
 
 
-def eligible_filings(index_rows: DataFrame) -> DataFrame:
+def eligible_filings(index_rows: DataFrame, public_date: bool = False) -> DataFrame:
     """cik, pos, form, date, doc_url of annual and quarterly reports.
 
     Forms must equal '10-K' or '10-Q' exactly.  The date is the report date
     if given, else the filing date; rows with neither (or an unparseable
-    one) are dropped.
+    one) are dropped.  With ``public_date`` the filing date comes first,
+    dating each report when it became public.
     """
-    raw = F.coalesce(F.nullif(F.col("report_date"), F.lit("")), F.nullif(F.col("filing_date"), F.lit("")))
+    first, second = ("filing_date", "report_date") if public_date else ("report_date", "filing_date")
+    raw = F.coalesce(F.nullif(F.col(first), F.lit("")), F.nullif(F.col(second), F.lit("")))
     out = index_rows.filter(F.col("form").isin(*config.PERIODIC_FORMS)).select(
         "cik", "pos", "form", iso_date(raw).alias("date"), "doc_url"
     )
@@ -55,9 +57,15 @@ def filing_signals(selected: DataFrame, metrics: DataFrame) -> DataFrame:
     return selected.join(metrics.select("doc_url", *METRICS), "doc_url").select("ticker", "pos", "date", *METRICS)
 
 
-def filing_zscore(signals: DataFrame) -> DataFrame:
-    """Standardize three metrics within each ticker's filings (population sd; 0 -> 1)."""
+def filing_zscore(signals: DataFrame, expanding: bool = False) -> DataFrame:
+    """Standardize three metrics within each ticker's filings (population sd; 0 -> 1).
+
+    With ``expanding`` each filing is standardized against the ticker's
+    filings dated on or before it only.
+    """
     w = Window.partitionBy("ticker")
+    if expanding:
+        w = w.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     cols = []
     for c in Z_METRICS:
         sd = F.stddev_pop(c).over(w)

@@ -54,9 +54,19 @@ def approx_series_quantiles(
     return g.select(*KEYS, F.get("q", 0).alias("q_low"), F.get("q", 1).alias("q_high"), F.col("n").cast("bigint"))
 
 
-def winsorize(panel: DataFrame, q_low: float = config.WINSOR_QUANTILES[0], q_high: float = config.WINSOR_QUANTILES[1]) -> DataFrame:
-    """Adds ``clipped``: value clipped to its series' whole-history quantiles."""
-    q = F.percentile(F.col("value"), F.array(F.lit(q_low), F.lit(q_high))).over(_series())
+def winsorize(
+    panel: DataFrame,
+    q_low: float = config.WINSOR_QUANTILES[0],
+    q_high: float = config.WINSOR_QUANTILES[1],
+    expanding: bool = False,
+) -> DataFrame:
+    """Adds ``clipped``: value clipped to its series' quantiles.
+
+    The quantiles cover the whole history, or with ``expanding`` only the
+    rows up to and including the current week (no look-ahead).
+    """
+    frame = _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow) if expanding else _series()
+    q = F.percentile(F.col("value"), F.array(F.lit(q_low), F.lit(q_high))).over(frame)
     d = panel.withColumn("_q", q)
     return d.withColumn("clipped", clip(F.col("value"), F.get("_q", 0), F.get("_q", 1))).drop("_q")
 
@@ -97,12 +107,14 @@ def score_panel(
     window: int = config.SCORE_WINDOW,
     q_low: float = config.WINSOR_QUANTILES[0],
     q_high: float = config.WINSOR_QUANTILES[1],
+    expanding: bool = False,
 ) -> DataFrame:
     """Adds clipped, z and score to a long (basket_id, week, component, value) panel.
 
-    NULL inputs keep their row and their place in the frame.
+    NULL inputs keep their row and their place in the frame.  ``expanding``
+    winsorizes with quantiles of the past only.
     """
-    d = winsorize(panel, q_low, q_high)
+    d = winsorize(panel, q_low, q_high, expanding)
     d = with_robust_z(d, "clipped", window)
     return d.withColumn("score", logistic(F.col("z")))
 

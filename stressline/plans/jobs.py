@@ -490,6 +490,26 @@ def late_data_restatement(spark: SparkSession, folder: str, cutoff: str = LATE_C
     return outputs.restatement(a, b)
 
 
+def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly index per basket from what was known at each week's end.
+
+    Closes are taken as first released: a bar counts only if it was loaded
+    by the end of its own week (Friday, 24:00 UTC), so later corrections and
+    late deliveries never revise a week.  CSV downloads, fetched after every
+    week, are left out.  Scores winsorize with quantiles of the past only,
+    filings are dated when they became public and standardized against
+    earlier filings of the company.  Macro series carry no release times
+    and are taken as of their observation dates.
+    """
+    inputs = Inputs(spark, folder)
+    week_end = F.date_add(F.next_day(F.date_sub(F.col("trade_date"), 1), "FRI"), 1).cast("timestamp")
+    bars = inputs.price_bars.filter(F.col("loaded_at") < week_end)
+    no_downloads = inputs.price_payloads.limit(0)
+    pit = inputs.with_table("price_bars", bars).with_table("price_payloads", no_downloads)
+    m = Monitor(pit, params=Params(point_in_time=True))
+    return m.index.select("basket_id", "week", "index", "band_lower", "band_upper", "regime")
+
+
 def _fingerprint(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 

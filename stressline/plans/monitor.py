@@ -35,6 +35,9 @@ class Params:
     filings_per_ticker: int = config.FILINGS_PER_TICKER
     signal_threshold: float = config.SIGNAL_THRESHOLD
     signal_lookback: int = config.SIGNAL_LOOKBACK_ROWS
+    point_in_time: bool = False
+    """Score each week only from what was known then: expanding quantiles,
+    filings dated when public and standardized against earlier filings."""
 
 
 @dataclass
@@ -150,7 +153,7 @@ class Monitor:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return narrative.eligible_filings(self.index_rows)
+        return narrative.eligible_filings(self.index_rows, public_date=self.params.point_in_time)
 
     @cached_property
     def document_text(self) -> filings.DocumentText:
@@ -176,7 +179,7 @@ class Monitor:
 
     @cached_property
     def filing_zscores(self) -> DataFrame:
-        return narrative.filing_zscore(self.filing_signals)
+        return narrative.filing_zscore(self.filing_signals, expanding=self.params.point_in_time)
 
     @cached_property
     def filing_means(self) -> DataFrame:
@@ -212,7 +215,7 @@ class Monitor:
     @cached_property
     def scored(self) -> DataFrame:
         p = self.params
-        return self._stage("scored", scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high))
+        return self._stage("scored", scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high, p.point_in_time))
 
     @cached_property
     def scores(self) -> DataFrame:
