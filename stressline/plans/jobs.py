@@ -53,7 +53,7 @@ def daily_close_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The curated close per (ticker, date), written clustered by ticker and read back."""
     m = _monitor(spark, folder)
     store = TableStore(spark, new_run_folder(spark, "curated"))
-    return store.write("prices", m.close_panel, cluster_by=["ticker"])
+    return store.write("prices", m.close_panel, cluster_by=["ticker", "date"])
 
 
 def macro_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +286,7 @@ def component_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The ten weekly component scores per basket, written as a component table."""
     m = _monitor(spark, folder)
     store = TableStore(spark, new_run_folder(spark, "components"))
-    return store.write("components", m.scores, cluster_by=["basket_id"])
+    return store.write("components", m.scores, cluster_by=["basket_id", "component", "week"])
 
 
 def weighted_composite(spark: SparkSession, folder: str) -> DataFrame:

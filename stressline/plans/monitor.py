@@ -86,7 +86,7 @@ class Monitor:
     @cached_property
     def close_panel(self) -> DataFrame:
         """ticker, date, close, source: the curated daily close panel."""
-        return self._stage("prices", prices.daily_close_panel(self.inputs.price_bars, self.csv.rows), cluster_by=["ticker"])
+        return self._stage("prices", prices.daily_close_panel(self.inputs.price_bars, self.csv.rows), cluster_by=["ticker", "date"])
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -175,7 +175,7 @@ class Monitor:
         signals = narrative.filing_signals(self.selected_filings, self.document_metrics)
         if self.store is None or (self.stored is not None and "filing_signals" not in self.stored):
             return signals
-        return self._stage("filing_signals", signals, cluster_by=["ticker"])
+        return self._stage("filing_signals", signals, cluster_by=["ticker", "pos"])
 
     @cached_property
     def filing_zscores(self) -> DataFrame:

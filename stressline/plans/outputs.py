@@ -49,7 +49,7 @@ def history_records(index: DataFrame) -> DataFrame:
 
 def write_history_json(index: DataFrame, path: str) -> DataFrame:
     """Index history as JSON lines, one set of lines per basket, NULLs kept."""
-    records = history_records(index).repartition("basket_id").sortWithinPartitions("basket_id", "week")
+    records = history_records(index).orderBy("basket_id", "week")
     records.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return index.sparkSession.read.schema(HISTORY_SCHEMA).json(path)
 
@@ -103,8 +103,8 @@ class WeeklyRun:
         """Curated inputs, component scores, index, coverage and backtest tables."""
         m = self.monitor
         index = m.index
-        self.store.build("components", lambda: m.scores, cluster_by=["basket_id"])
-        self.store.build("composite", lambda: m.composite, cluster_by=["basket_id"])
+        self.store.build("components", lambda: m.scores, cluster_by=["basket_id", "component", "week"])
+        self.store.build("composite", lambda: m.composite, cluster_by=["basket_id", "week"])
         self.store.build("coverage", lambda: coverage_check(m))
         self.store.build("backtest", lambda: m.signal_metrics())
         return index

@@ -65,13 +65,12 @@ def price_bars_dedup(bars: DataFrame) -> DataFrame:
     )
 
 
-def _lines(text: Column) -> Column:
-    """Non-blank lines of a text, in order."""
-    return F.filter(F.split(text, r"\r\n|\n|\r"), lambda line: strip_ws(line) != "")
+LINE_BREAK = r"\r\n|\n|\r"
 
 
 def _field_count(line: Column) -> Column:
-    return F.size(F.split(line, ","))
+    """Comma-separated fields of a line (trailing empty fields count)."""
+    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
 
 
 def _header_position(fields: Column, names: tuple[str, ...]) -> Column:
@@ -83,51 +82,66 @@ def _header_position(fields: Column, names: tuple[str, ...]) -> Column:
     return pos.cast("int")
 
 
-def with_triage(payloads: DataFrame) -> DataFrame:
-    """Classify each CSV download; adds status, n_rows and the parsed layout.
+def _with_payload_id(payloads: DataFrame) -> DataFrame:
+    """Adds ``_id``: equal for copies of one download, distinct otherwise."""
+    ident = F.struct("payload_key", "fetched_at", F.xxhash64("content").alias("h"), F.length("content").alias("n"))
+    return payloads.withColumn("_id", ident)
+
+
+def payload_lines(payloads: DataFrame) -> DataFrame:
+    """_id, i, line: the non-blank lines of every valid UTF-8 download.
+
+    Lines become rows where the download is read, so per-line checks and
+    parsing run as generated code; a byte-order mark is dropped.
+    """
+    text = F.col("content").cast("string")
+    body = F.regexp_replace(text, "^\ufeff", "")
+    valid = payloads.filter(F.is_valid_utf8(text)).select("_id", body.alias("_body"))
+    lines = valid.select("_id", F.posexplode(F.split("_body", LINE_BREAK)).alias("i", "line"))
+    return lines.filter(strip_ws(F.col("line")) != "")
+
+
+def payload_layout(payloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per download: status, n_rows, header line index and field positions.
 
     Order of checks: 'empty' (blank 200-byte preview), 'html', 'unparseable'
     (invalid UTF-8, or a later line with more fields than the header),
-    'no_rows', 'missing_columns', else 'ok'.  Everything is a per-row
-    expression over the body, so downloads are triaged where they are read.
+    'no_rows', 'missing_columns', else 'ok'.  The per-download line
+    statistics combine map-side, since a download's lines share a task.
     """
+    stats = lines.groupBy("_id").agg(
+        F.min_by("line", "i").alias("_header"),
+        F.min("i").alias("header_i"),
+        F.count(F.lit(1)).alias("_n_lines"),
+        F.max(_field_count(F.col("line"))).alias("_max_fields"),
+    )
     preview = strip_ws(F.make_valid_utf8(F.substring(F.col("content"), 1, PREVIEW_BYTES).cast("string")))
-    text = F.col("content").cast("string")
-    valid = F.is_valid_utf8(text)
-    body = F.regexp_replace(text, "^\ufeff", "")
-    df = payloads.withColumn("_preview", preview).withColumn("_valid", valid)
-    df = df.withColumn("_lines", F.when(F.col("_valid"), _lines(body)))
-    header = F.get(F.col("_lines"), 0)
-    df = df.withColumn("_header", header)
-    df = df.withColumn("_rest", F.when(F.size("_lines") > 1, F.slice("_lines", 2, 1 << 30)).otherwise(F.array().cast("array<string>")))
-    # The widest later line is computed by a lambda that only sees its own
-    # argument; comparing inside the lambda would re-evaluate the header
-    # (and the whole line split) once per line.
-    n_header = _field_count(F.col("_header"))
-    too_wide = F.array_max(F.transform(F.col("_rest"), _field_count)) > n_header
+    base = payloads.select("_id", preview.alias("_preview"), F.is_valid_utf8(F.col("content").cast("string")).alias("_valid"))
+    d = base.join(stats, "_id", "left")
     fields = F.transform(F.split(F.col("_header"), ","), lambda f: F.lower(strip_ws(f)))
-    df = df.withColumn("_fields", fields)
-    df = df.withColumn("date_pos", _header_position(F.col("_fields"), DATE_HEADERS))
-    df = df.withColumn("close_pos", _header_position(F.col("_fields"), CLOSE_HEADERS))
+    d = d.withColumn("_fields", fields)
+    d = d.withColumn("date_pos", _header_position(F.col("_fields"), DATE_HEADERS))
+    d = d.withColumn("close_pos", _header_position(F.col("_fields"), CLOSE_HEADERS))
+    rest = F.coalesce(F.col("_n_lines"), F.lit(0)) - 1
+    too_wide = F.coalesce(F.col("_max_fields") > _field_count(F.col("_header")), F.lit(False))
     status = (
         F.when(F.col("_preview") == "", "empty")
         .when(F.col("_preview").startswith("<") | F.lower(F.col("_preview")).contains("<html"), "html")
-        .when(~F.col("_valid") | F.coalesce(too_wide, F.lit(False)), "unparseable")
-        .when(F.size("_rest") == 0, "no_rows")
+        .when(~F.col("_valid") | too_wide, "unparseable")
+        .when(rest <= 0, "no_rows")
         .when((F.col("date_pos") == 0) | (F.col("close_pos") == 0), "missing_columns")
         .otherwise("ok")
     )
-    df = df.withColumn("status", status)
-    df = df.withColumn(
-        "n_rows",
-        F.when(F.col("status").isin("ok", "missing_columns"), F.size("_rest")).otherwise(0).cast("bigint"),
-    )
-    return df.drop("_preview", "_valid", "_lines", "_header", "_fields")
+    d = d.withColumn("status", status)
+    n_rows = F.when(F.col("status").isin("ok", "missing_columns"), rest).otherwise(0).cast("bigint")
+    return d.select("_id", "status", n_rows.alias("n_rows"), "header_i", "date_pos", "close_pos")
 
 
 def price_payload_triage(payloads: DataFrame) -> DataFrame:
     """One status row per download: payload_key, fetched_at, status, n_rows."""
-    return with_triage(payloads).select("payload_key", "fetched_at", "status", "n_rows")
+    p = _with_payload_id(payloads)
+    layout = payload_layout(p.dropDuplicates(["_id"]), payload_lines(p.dropDuplicates(["_id"])))
+    return p.join(layout, "_id").select("payload_key", "fetched_at", "status", "n_rows")
 
 
 @dataclass
@@ -167,16 +181,22 @@ def price_csv_ingest(payloads: DataFrame, baskets: DataFrame) -> CsvIngest:
         & (F.length(matched.content) == latest.len),
         "left_semi",
     )
-    # Repeated copies of one download are parsed side by side and collapse
-    # in the keyed aggregations below, so bodies are not shuffled to drop them.
-    triaged = with_triage(chosen)
+    # Copies of one download are split once; the per-download layout is a
+    # shuffle output one row per download, which adaptive execution sizes
+    # before it chooses to broadcast it onto the lines.
+    chosen = _with_payload_id(chosen)
+    owners = chosen.select("_id", "ticker", "payload_key").distinct()
+    bodies = chosen.dropDuplicates(["_id"])
+    lines = payload_lines(bodies)
+    layout = payload_layout(bodies, lines)
+    triaged = layout.join(owners, "_id")
     quarantine = triaged.filter(F.col("status") != "ok").select("ticker", "payload_key", "status").distinct()
-    ok = triaged.filter(F.col("status") == "ok")
-    lines = ok.select("ticker", "date_pos", "close_pos", F.posexplode("_rest").alias("line_pos", "line"))
+    ok = triaged.filter(F.col("status") == "ok").select("_id", "ticker", "header_i", "date_pos", "close_pos")
+    data = lines.join(ok, "_id").filter(F.col("i") > F.col("header_i"))
     fields = F.split(F.col("line"), ",")
-    parsed = lines.select(
+    parsed = data.select(
         "ticker",
-        "line_pos",
+        F.col("i").alias("line_pos"),
         iso_date(F.get(fields, F.col("date_pos") - 1)).alias("date"),
         numeric_or_null(F.get(fields, F.col("close_pos") - 1)).alias("close"),
     )

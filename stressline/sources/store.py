@@ -79,14 +79,15 @@ class TableStore:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
         """Write a new version of ``name`` and commit it; returns the stored table.
 
-        ``cluster_by`` shuffles rows so each key's rows land in one file,
-        sorted by the key, which keeps later key-wise reads and joins local.
+        ``cluster_by`` range-partitions and sorts rows on the given columns
+        (a key, then time), so a key's rows sit together in few sorted files
+        while one very large key still spreads over several files.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         out = df
         if cluster_by:
-            out = out.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
+            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
