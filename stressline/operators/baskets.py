@@ -94,6 +94,20 @@ def basket_config_check(baskets: DataFrame, panel: DataFrame) -> DataFrame:
     return repeated.unionByName(dirty).unionByName(role).unionByName(no_bench).unionByName(unpriced).distinct()
 
 
+def pricing_status(baskets: DataFrame, universe: DataFrame, panel: DataFrame) -> DataFrame:
+    """basket_id, status: 'ok', or 'no_prices' / 'no_members' for baskets that cannot be priced."""
+    ids = baskets.select("basket_id").distinct()
+    per = loaded_tickers(universe, panel).groupBy("basket_id").agg(
+        F.count(F.lit(1)).alias("_loaded"), F.count_if(F.col("role") == "member").alias("_members")
+    )
+    status = (
+        F.when(F.coalesce(F.col("_loaded"), F.lit(0)) == 0, "no_prices")
+        .when(F.coalesce(F.col("_members"), F.lit(0)) == 0, "no_members")
+        .otherwise("ok")
+    )
+    return ids.join(per, "basket_id", "left").select("basket_id", status.alias("status"))
+
+
 @dataclass
 class CompanyLookup:
     rows: DataFrame

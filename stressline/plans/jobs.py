@@ -40,8 +40,14 @@ def price_payload_triage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily closes parsed from each basket ticker's latest usable CSV download."""
-    return _monitor(spark, folder).csv.rows
+    """Daily closes parsed from each basket ticker's latest usable CSV download.
+
+    Rejected downloads (ticker, key, status) and the count of lines dropped
+    per ticker are written as report tables.
+    """
+    csv = _monitor(spark, folder).csv
+    _reports(spark, "csv-ingest", quarantine=csv.quarantine, dropped_lines=csv.dropped_lines)
+    return csv.rows
 
 
 def price_bars_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +63,13 @@ def daily_close_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def macro_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """One value per configured macro series and date from the latest download."""
-    return _monitor(spark, folder).macro_ingest.rows
+    """One value per configured macro series and date from the latest download.
+
+    Series that yield nothing are written to a report with the reason.
+    """
+    ingest = _monitor(spark, folder).macro_ingest
+    _reports(spark, "macro-ingest", skipped=ingest.skipped)
+    return ingest.rows
 
 
 def company_directory_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,13 +88,20 @@ def eligible_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Member tickers mapped to company ids, with unknown ones flagged."""
-    return _monitor(spark, folder).lookup.rows
+    """Member tickers mapped to company ids; unknown tickers are written to a report."""
+    lookup = _monitor(spark, folder).lookup
+    _reports(spark, "company-lookup", unknown=lookup.unknown)
+    return lookup.rows
 
 
 def filing_document_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Text of every filing document whose latest fetch succeeded."""
-    return filings.filing_document_text(Inputs(spark, folder).filing_documents).rows
+    """Text of every filing document whose latest fetch succeeded.
+
+    Documents whose latest fetch failed are written to a quarantine table.
+    """
+    docs = filings.filing_document_text(Inputs(spark, folder).filing_documents)
+    _reports(spark, "document-text", quarantine=docs.quarantine)
+    return docs.rows
 
 
 def lexicon_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +122,17 @@ def first_n_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filing_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Language metrics of every selected filing of every basket member."""
-    return _monitor(spark, folder).filing_signals
+    """Language metrics of every selected filing of every basket member.
+
+    Writes the curated filing-signal table, the unknown tickers and the
+    quarantine of failed documents.
+    """
+    store = TableStore(spark, new_run_folder(spark, "filing-signals"))
+    m = _monitor(spark, folder, store=store, stored=frozenset({"filing_signals"}))
+    signals = m.filing_signals
+    store.write("unknown_tickers", m.lookup.unknown)
+    store.write("document_quarantine", m.document_text.quarantine)
+    return signals
 
 
 def filing_zscore(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +220,14 @@ def relative_strength(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_features(spark: SparkSession, folder: str) -> DataFrame:
-    """All daily market features per basket calendar date."""
-    return _monitor(spark, folder).market
+    """All daily market features per basket calendar date.
+
+    Baskets without priced members get a status row in a report table
+    instead of stopping the run.
+    """
+    m = _monitor(spark, folder)
+    _reports(spark, "market-features", basket_status=baskets.pricing_status(m.inputs.baskets, m.universe, m.close_panel))
+    return m.market
 
 
 def last_trading_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,6 +543,14 @@ def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
     return m.index.select("basket_id", "week", "index", "band_lower", "band_upper", "regime")
 
 
+def _reports(spark: SparkSession, kind: str, **tables: DataFrame) -> TableStore:
+    """Write side reports of a job to a fresh run folder."""
+    store = TableStore(spark, new_run_folder(spark, kind))
+    for name, df in tables.items():
+        store.write(name, df)
+    return store
+
+
 def _fingerprint(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
