@@ -127,8 +127,3 @@ def company_lookup(baskets: DataFrame, directory: DataFrame) -> CompanyLookup:
         "ticker", "cik", F.col("cik").isNotNull().alias("known")
     )
     return CompanyLookup(rows=rows, unknown=rows.filter(~F.col("known")).select("ticker"))
-
-
-def small_universe(universe: DataFrame) -> DataFrame:
-    """The universe marked for broadcast when it is configuration-sized."""
-    return small_side(universe)

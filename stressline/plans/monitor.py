@@ -3,9 +3,10 @@
 ``Monitor`` wires the operators together.  Each stage is built on first
 use; stages that several later stages read (the curated close panel, the
 returns panel, the per-date cross-section, the market features, the
-scored panel and the index) are materialized at a reliable checkpoint so
-forks of the plan do not recompute them and an executor loss replays
-from the checkpoint rather than from the raw inputs.
+document metrics, the scored panel and the index) are committed as Parquet
+tables in the shared work folder and read back, so forks of the plan do
+not recompute them and an executor loss replays from the stored table
+rather than from the raw inputs.
 """
 
 from __future__ import annotations

@@ -69,16 +69,6 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/stressline-{kind}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a stage once and cut its lineage at a reliable checkpoint.
-
-    Used where a plan forks, so shared work is neither recomputed nor
-    replayed from the raw inputs after an executor loss.
-    """
-    prepare(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``limit`` rows.
 
