@@ -3,7 +3,7 @@
 Every function reads ``<folder>/<table>.parquet`` through :class:`Inputs`,
 runs the operators it needs on Spark and returns a DataFrame with fixed
 columns.  Jobs that write outputs put them in a fresh folder below the
-session's shared work root (``stressline.work.dir``, else the checkpoint
+session's shared work root (``spark.stressline.workDir``, else the checkpoint
 folder).  Nothing here collects data to the driver except configuration
 tables (the lexicon, a few flags).
 """

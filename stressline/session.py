@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # side before the join is planned.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-WORK_DIR_CONF = "stressline.work.dir"
+WORK_DIR_CONF = "spark.stressline.workDir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stressline") -> SparkSession:

@@ -21,7 +21,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{work}/checkpoints")
-        .config("stressline.work.dir", f"{work}/work")
+        .config("spark.stressline.workDir", f"{work}/work")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
