@@ -128,9 +128,10 @@ def document_metrics(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
         "fetched_at",
         "http_status",
         F.length("html").alias("len"),
+        F.xxhash64("html").alias("h"),
         F.when(ok, F.struct(*metrics)).alias("m"),
     )
-    order = F.struct("fetched_at", ok.alias("ok"), F.col("len"))
+    order = F.struct("fetched_at", ok.alias("ok"), F.col("len"), F.col("h"))
     latest = scored.groupBy("doc_url").agg(F.max_by(F.struct("cik", "http_status", "m"), order).alias("w"))
     good = latest.filter(F.col("w.http_status") == 200)
     return good.select("doc_url", F.col("w.cik").alias("cik"), *[F.col(f"w.m.{c}").alias(c) for c in METRICS])

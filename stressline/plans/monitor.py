@@ -47,7 +47,8 @@ class Monitor:
 
     With a ``store`` each named stage is written there as a committed table
     and reused when it is already present, so a stopped run resumes from
-    its first unfinished stage.  Without one, stages are checkpointed.
+    its first unfinished stage.  Without one, stages are committed to a
+    fresh run folder.
     ``refresh`` names curated tables to rebuild even when stored.
     """
 

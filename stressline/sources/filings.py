@@ -79,8 +79,14 @@ def filing_index_ingest(indexes: DataFrame) -> DataFrame:
 
 
 def _latest_fetch_order():
-    """Latest fetch first; at equal times a successful fetch, then the longer body."""
-    return F.struct("fetched_at", (F.col("http_status") == 200).alias("ok"), F.length("html").alias("len"))
+    """Latest fetch first; at equal times a successful fetch, then the longer body.
+
+    The body's hash breaks any remaining tie, so the choice never depends
+    on row order.
+    """
+    return F.struct(
+        "fetched_at", (F.col("http_status") == 200).alias("ok"), F.length("html").alias("len"), F.xxhash64("html").alias("h")
+    )
 
 
 @dataclass

@@ -66,9 +66,10 @@ def document_store(spark: SparkSession, root: str, lexicon: text.Lexicon, compac
         hits = {cat: F.col(f"hits_{cat}").cast("double") for cat in lexicon.categories}
         metrics = text.metric_columns(hits, F.col("word_count").cast("double"))
         scored = counted.select(
-            "doc_url", "cik", "fetched_at", "http_status", F.length("html").alias("len"), F.when(ok, F.struct(*metrics)).alias("m")
+            "doc_url", "cik", "fetched_at", "http_status", F.length("html").alias("len"), F.xxhash64("html").alias("h"),
+            F.when(ok, F.struct(*metrics)).alias("m"),
         )
-        order = F.struct("fetched_at", ok.alias("ok"), F.col("len"))
+        order = F.struct("fetched_at", ok.alias("ok"), F.col("len"), F.col("h"))
         return latest_by(scored, ["doc_url"], order, F.struct("cik", "http_status", "m"))
 
     return KeyedLatestStore(spark, root, ["doc_url"], reduce, compact_every)
