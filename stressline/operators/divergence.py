@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.functions.columns import past_rows
+from stressline.session import small_side
 
 
 def member_dates(xs: DataFrame) -> DataFrame:
@@ -28,20 +29,34 @@ def dispersion(xs: DataFrame) -> DataFrame:
     return member_dates(xs).select("basket_id", "date", "ai_dispersion")
 
 
+# Members of one basket are split into buckets of about this many, so a
+# bucket's frames are pre-summed map-side while a very large basket still
+# spreads over many tasks.
+MEMBERS_PER_BUCKET = 16
+
+
 def member_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
     """Per (basket, member, member date): the last ``n`` returns and their moments.
 
-    Columns: basket_id, ticker, date, valid, mu, sd, vals (array of ``n``
-    returns).  valid means all ``n`` returns present and non-zero sample
-    variance.
+    Columns: basket_id, bucket, ticker, date, valid, mu, sd, vals (array of
+    ``n`` returns).  valid means all ``n`` returns present and non-zero
+    sample variance.  Rows are hash-partitioned by (basket_id, bucket),
+    with a basket's members spread over ``ceil(k / MEMBERS_PER_BUCKET)``
+    buckets.
     """
     dates = member_dates(xs).select("basket_id", "date")
     members = returns.filter("is_member").select("basket_id", "ticker", "date", "ret")
     m = members.join(dates, ["basket_id", "date"], "left_semi")
-    w = past_rows(Window.partitionBy("basket_id", "ticker").orderBy("date"), n)
+    sizes = members.select("basket_id", "ticker").distinct().groupBy("basket_id").agg(
+        F.ceil(F.count(F.lit(1)) / MEMBERS_PER_BUCKET).alias("_buckets")
+    )
+    m = m.join(small_side(sizes), "basket_id")
+    m = m.withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.col("_buckets"))).repartition("basket_id", "bucket")
+    w = past_rows(Window.partitionBy("basket_id", "bucket", "ticker").orderBy("date"), n)
     r = F.col("ret")
     m = m.select(
         "basket_id",
+        "bucket",
         "ticker",
         "date",
         F.count(r).over(w).alias("_cnt"),
@@ -50,13 +65,16 @@ def member_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION
         F.collect_list(r).over(w).alias("vals"),
     )
     valid = (F.col("_cnt") == n) & (F.col("sd") > 0)
-    return m.select("basket_id", "ticker", "date", valid.alias("valid"), "mu", "sd", "vals")
+    return m.select("basket_id", "bucket", "ticker", "date", valid.alias("valid"), "mu", "sd", "vals")
 
 
 def _crowding_values(returns: DataFrame, xs: DataFrame, n: int) -> DataFrame:
     frames = member_frames(returns, xs, n).filter("valid")
     cells = frames.select("basket_id", "date", "mu", "sd", F.posexplode("vals").alias("pos", "v"))
     z = (F.col("v") - F.col("mu")) / F.col("sd")
+    # The partial average runs inside each (basket, bucket) partition, so a
+    # bucket's members collapse to one row per (date, frame row) before the
+    # shuffle.
     rows = cells.groupBy("basket_id", "date", "pos").agg(F.avg(z).alias("u"))
     return rows.groupBy("basket_id", "date").agg((F.sum(F.col("u") * F.col("u")) / (n - 1)).alias("ai_crowding_corr"))
 
