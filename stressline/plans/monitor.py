@@ -124,8 +124,6 @@ class Monitor:
     @cached_property
     def macro_rows(self) -> DataFrame:
         """series, date, value: the curated macro table."""
-        if self.store is None or (self.stored is not None and "macro" not in self.stored):
-            return self.macro_ingest.rows
         return self._stage("macro", self.macro_ingest.rows)
 
     @cached_property
@@ -175,8 +173,6 @@ class Monitor:
     def filing_signals(self) -> DataFrame:
         """ticker, pos, date and four metrics: the curated filing-signal table."""
         signals = narrative.filing_signals(self.selected_filings, self.document_metrics)
-        if self.store is None or (self.stored is not None and "filing_signals" not in self.stored):
-            return signals
         return self._stage("filing_signals", signals, cluster_by=["ticker", "pos"])
 
     @cached_property
