@@ -9,9 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stressline.llm.chat import render_conversations
 from stressline.llm.common import read
 from stressline.llm.contamination import contaminated_words
+from stressline.llm.licenses import licence_statements
 from stressline.llm.line_runs import without_repeated_runs
+from stressline.llm.personal_data import KINDS, personal_spans
+from stressline.llm.piece_counts import count_pieces
+from stressline.llm.quality import judge_quality
 from stressline.llm.sentence_pieces import load, read_model
 from stressline.llm.severity import fit_severity, severity
 from stressline.llm.simhash import near_duplicates
@@ -19,6 +24,15 @@ from stressline.llm.simhash import near_duplicates
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def _model_path(tokenizer_folder: str | None) -> str:
+    return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, and where its plain licence phrases stand."""
+    return read(spark, folder, "documents").select("doc_id", licence_statements(F.col("text")).alias("s")).select("doc_id", "s.*")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in ten-word passages of benchmark items."""
     found = contaminated_words(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
@@ -34,7 +48,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Length and digest of each document's piece ids, and the digest of the text decoded from them."""
-    model = read_model(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    model = read_model(_model_path(tokenizer_folder))
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pd.Series) -> pd.DataFrame:
@@ -67,3 +81,32 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line runs that stand earlier in the corpus."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return without_repeated_runs(documents).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that begins no longer one, rendered as one text."""
+    return render_conversations(read(spark, folder, "conversations"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    return judge_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and digest of plain identifiers, places of all."""
+    found = read(spark, folder, "documents").select("doc_id", personal_spans(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def greedy_piece_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Number of greedy word pieces in each document."""
+    model = read_model(_model_path(tokenizer_folder))
+    return read(spark, folder, "documents").select("doc_id", count_pieces(F.col("text"), model).alias("n_pieces"))
