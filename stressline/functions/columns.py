@@ -36,10 +36,26 @@ def finite_or_null(x: Column) -> Column:
     return F.when(F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(x)
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def numeric_or_null(text: Column) -> Column:
-    """Parse a number; anything not numeric (and NaN) becomes NULL."""
-    parsed = F.trim(text).try_cast("double")
-    return F.when(F.isnan(parsed), None).otherwise(parsed)
+    """Parse a decimal number; anything else becomes NULL.
+
+    The pattern comes first, because a cast alone also takes type suffixes
+    such as the one of '1.5d'.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
+
+
+def bound(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` worked out once per row.
+
+    Inside the lambda of a higher-order function a plain reference to a
+    computed value would be worked out again for every element.
+    """
+    return F.transform(F.array(value), body)[0]
 
 
 def iso_date(text: Column) -> Column:

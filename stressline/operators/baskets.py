@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.sources.prices import clean_ticker
-from stressline.session import small_side
 
 
 def ticker_universe(baskets: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.functions.labels import interpretation_of, regime_of
-from stressline.session import small_side
 
 
 def weighted_components(weights: DataFrame) -> DataFrame:
@@ -16,7 +15,7 @@ def weighted_components(weights: DataFrame) -> DataFrame:
 
 
 def _weighted_scores(scores: DataFrame, weights: DataFrame) -> DataFrame:
-    w = small_side(weighted_components(weights))
+    w = weighted_components(weights)
     return scores.join(w, "component", "left").withColumn("_weighted", F.col("weight").isNotNull())
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.functions.columns import past_rows
-from stressline.session import small_side
 
 
 def member_dates(xs: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def member_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION
     sizes = members.select("basket_id", "ticker").distinct().groupBy("basket_id").agg(
         F.ceil(F.count(F.lit(1)) / MEMBERS_PER_BUCKET).alias("_buckets")
     )
-    m = m.join(small_side(sizes), "basket_id")
+    m = m.join(sizes, "basket_id")
     m = m.withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.col("_buckets"))).repartition("basket_id", "bucket")
     w = past_rows(Window.partitionBy("basket_id", "bucket", "ticker").orderBy("date"), n)
     r = F.col("ret")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.functions.columns import ffill, past_rows
-from stressline.session import small_side
 
 
 def benchmark_drawdown(
@@ -46,7 +45,7 @@ def macro_features(calendar: DataFrame, macro: DataFrame, drawdown: DataFrame) -
         F.max(F.when(F.col("series") == config.VOL_SERIES, F.col("value"))).alias("_vix"),
     )
     has_spread = macro.select(F.max(F.col("series") == config.SPREAD_SERIES)).scalar()
-    base = calendar.join(small_side(wide), "date", "left").join(drawdown, ["basket_id", "date"], "left")
+    base = calendar.join(wide, "date", "left").join(drawdown, ["basket_id", "date"], "left")
     w = Window.partitionBy("basket_id").orderBy("date")
     spread_src = F.when(F.coalesce(has_spread, F.lit(False)), F.col("_hy")).otherwise(F.col("drawdown"))
     return base.select(

@@ -16,7 +16,6 @@ from stressline.functions.columns import ffill, finite_or_null, friday_of, iso_d
 from stressline.operators.baskets import listed_members
 from stressline.operators.text import METRICS
 from stressline.operators.weekly import week_spine
-from stressline.session import small_side
 
 Z_METRICS = ("ai_density", "pricing_pressure", "risk_language")
 
@@ -45,7 +44,7 @@ def first_n_filings(known: DataFrame, eligible: DataFrame, usable_docs: DataFram
     filing whose document is not usable does not use a slot.  The
     row_number filter becomes a per-group limit in the plan.
     """
-    cand = small_side(known.select("ticker", "cik")).join(eligible, "cik")
+    cand = known.select("ticker", "cik").join(eligible, "cik")
     cand = cand.join(usable_docs.select("doc_url"), "doc_url", "left_semi")
     w = Window.partitionBy("ticker").orderBy("pos")
     ranked = cand.withColumn("slot", F.row_number().over(w).cast("bigint"))
@@ -77,7 +76,7 @@ def filing_zscore(signals: DataFrame, expanding: bool = False) -> DataFrame:
 
 def filing_date_mean(baskets: DataFrame, zscores: DataFrame) -> DataFrame:
     """basket_id, date, the four metric means and n_filings per filing date."""
-    members = small_side(listed_members(baskets))
+    members = listed_members(baskets)
     j = members.join(zscores, "ticker")
     return j.groupBy("basket_id", "date").agg(
         *[F.avg(c).alias(c) for c in METRICS], F.count(F.lit(1)).cast("bigint").alias("n_filings")

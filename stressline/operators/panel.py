@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stressline.operators.baskets import benchmark_of, loaded_tickers
-from stressline.session import small_side
 
 
 def basket_price_panel(universe: DataFrame, panel: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def basket_price_panel(universe: DataFrame, panel: DataFrame) -> DataFrame:
     ``panel`` is the curated daily close panel (ticker, date, close).
     Baskets with no loaded ticker have no rows.
     """
-    loaded = small_side(loaded_tickers(universe, panel).select("basket_id", "ticker", "role", "first_pos"))
+    loaded = loaded_tickers(universe, panel).select("basket_id", "ticker", "role", "first_pos")
     cells = panel.select("ticker", "date").join(loaded.select("basket_id", "ticker"), "ticker")
     calendar = cells.select("basket_id", "date").distinct()
     grid = calendar.join(loaded, "basket_id")
@@ -47,7 +46,7 @@ def returns_panel(universe: DataFrame, panel: DataFrame) -> DataFrame:
     close is 0.
     """
     grid = basket_price_panel(universe, panel)
-    bench = small_side(benchmark_of(universe))
+    bench = benchmark_of(universe)
     grid = grid.join(bench, "basket_id", "left")
     w = Window.partitionBy("basket_id", "ticker").orderBy("date")
     ret = F.try_divide(F.col("close"), F.lag("close").over(w)) - 1

@@ -10,40 +10,31 @@ few numbers where they are read, before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stressline import config
-from stressline.functions.columns import UNICODE_WS
-
-# A lexicon is a configuration table; beyond this many terms it is not one.
-MAX_LEXICON_TERMS = 10_000
-
+from stressline.functions.columns import UNICODE_WS, bound
 
 @dataclass(frozen=True)
 class Lexicon:
-    """(term, category) pairs, in table order."""
-
-    terms: tuple[tuple[str, str], ...]
+    """The lexicon's terms as one array value: array<struct<category, term>>."""
 
-    @property
-    def categories(self) -> tuple[str, ...]:
-        seen: dict[str, None] = {}
-        for _, c in self.terms:
-            seen.setdefault(c, None)
-        for c in config.LEXICON_CATEGORIES:
-            seen.setdefault(c, None)
-        return tuple(seen)
+    terms: Column
 
 
 def read_lexicon(lexicon_terms: DataFrame) -> Lexicon:
-    """Bring the (small) lexicon table to the driver to build expressions."""
-    rows = lexicon_terms.select("term", "category").limit(MAX_LEXICON_TERMS + 1).collect()
-    if len(rows) > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms")
-    return Lexicon(tuple((r["term"], r["category"]) for r in rows if r["term"]))
+    """The lexicon table as a value that Spark gathers where it is used."""
+    rows = lexicon_terms.filter(F.col("term") != "").select(F.struct("category", "term").alias("t"))
+    return Lexicon(rows.select(F.sort_array(F.collect_list("t"))).scalar())
+
+
+def lexicon_of(pairs: Iterable[tuple[str, str]]) -> Lexicon:
+    """A lexicon from (term, category) pairs."""
+    return Lexicon(F.array(*(F.struct(F.lit(c).alias("category"), F.lit(t).alias("term")) for t, c in pairs)))
 
 
 def clean_text(html: Column) -> Column:
@@ -57,41 +48,64 @@ def word_count(clean: Column) -> Column:
     return F.greatest(n, F.lit(1)).cast("bigint")
 
 
-def term_count(clean: Column, term: str) -> Column:
+def term_count(clean: Column, term: Column) -> Column:
     """Non-overlapping occurrences of ``term`` in ``clean``."""
-    removed = F.char_length(clean) - F.char_length(F.replace(clean, F.lit(term), F.lit("")))
-    return (removed / len(term)).cast("bigint")
+    removed = F.char_length(clean) - F.char_length(F.replace(clean, term, F.lit("")))
+    return (removed / F.char_length(term)).cast("bigint")
 
 
-def category_hits(clean: Column, lexicon: Lexicon) -> dict[str, Column]:
-    hits: dict[str, Column] = {}
-    for term, cat in lexicon.terms:
-        c = term_count(clean, term)
-        hits[cat] = c if cat not in hits else hits[cat] + c
-    return {cat: hits.get(cat, F.lit(0).cast("bigint")) for cat in lexicon.categories}
+def category_hits(clean: Column, terms: Column) -> Column:
+    """array<struct<category, hits>>: one entry per category of the terms."""
+
+    def by_category(counts: Column) -> Column:
+        categories = F.array_distinct(F.transform(counts, lambda x: x["category"]))
+        return F.transform(categories, lambda c: F.struct(c.alias("category"), hits_of(counts, c).alias("hits")))
+
+    each = lambda text: F.transform(terms, lambda t: F.struct(t["category"].alias("category"), term_count(text, t["term"]).alias("hits")))
+    return bound(bound(clean, each), by_category)
+
+
+def hits_of(hits: Column, category: Column) -> Column:
+    """Sum of the hits of one category, 0 if the lexicon lacks it."""
+    own = F.filter(hits, lambda x: x["category"].eqNullSafe(category))
+    return F.aggregate(own, F.lit(0).cast("bigint"), lambda total, x: total + x["hits"])
 
 
 def with_counts(docs: DataFrame, lexicon: Lexicon, html_col: str = "html") -> DataFrame:
-    """Adds word_count and one ``hits_<category>`` column per category."""
-    d = docs.withColumn("_clean", clean_text(F.col(html_col)))
-    cols = {f"hits_{cat}": c for cat, c in category_hits(F.col("_clean"), lexicon).items()}
-    return d.select(*[c for c in docs.columns], word_count(F.col("_clean")).alias("word_count"), *[c.alias(k) for k, c in cols.items()])
+    """Adds word_count and hits, an array of (category, hits)."""
+    counts = lambda clean: F.struct(word_count(clean).alias("word_count"), category_hits(clean, F.col("_terms")).alias("hits"))
+    counted = docs.withColumn("_terms", lexicon.terms).withColumn("_c", bound(clean_text(F.col(html_col)), counts))
+    return counted.select(*docs.columns, "_c.word_count", "_c.hits")
 
 
-def lexicon_counts(text: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """doc_url, category, hits, word_count for every usable document and category."""
-    counted = with_counts(text.select("doc_url", "html"), lexicon)
-    stacked = F.array(*[F.struct(F.lit(cat).alias("category"), F.col(f"hits_{cat}").alias("hits")) for cat in lexicon.categories])
-    return counted.select("doc_url", "word_count", F.explode(stacked).alias("h")).select(
-        "doc_url", F.col("h.category").alias("category"), F.col("h.hits").cast("bigint").alias("hits"), "word_count"
-    )
+def fetch_order() -> Column:
+    """Latest fetch first; at equal times a successful one, then the longer body, then its hash."""
+    return F.struct("fetched_at", (F.col("http_status") == 200).alias("ok"), F.length("html").alias("len"), F.xxhash64("html").alias("h"))
 
 
-def metric_columns(hits: dict[str, Column], words: Column) -> list[Column]:
-    """The four language metrics from category hits and the word count."""
+def usable_counts(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """doc_url, cik, word_count, hits of every document whose latest fetch succeeded.
+
+    Each fetched row is counted where it is read; only its counts travel
+    through the latest-fetch aggregation, so no document text is shuffled.
+    """
+    counted = with_counts(documents.select("doc_url", "cik", "fetched_at", "http_status", "html"), lexicon)
+    counted = counted.select("doc_url", fetch_order().alias("o"), F.struct("cik", "http_status", "word_count", "hits").alias("v"))
+    latest = counted.groupBy("doc_url").agg(F.max_by("v", "o").alias("w"))
+    return latest.filter(F.col("w.http_status") == 200).select("doc_url", "w.cik", "w.word_count", "w.hits")
+
+
+def lexicon_counts(counts: DataFrame) -> DataFrame:
+    """doc_url, category, hits, word_count for every counted document and category of the lexicon."""
+    return counts.select("doc_url", "word_count", F.explode("hits").alias("h")).select("doc_url", "h.category", "h.hits", "word_count")
+
+
+def metric_columns() -> list[Column]:
+    """The four language metrics from the columns hits and word_count."""
+    hits = {c: hits_of(F.col("hits"), F.lit(c)).cast("double") for c in config.LEXICON_CATEGORIES}
 
     def per_10k(c: Column) -> Column:
-        return (c / words) * 10000
+        return (c / F.col("word_count").cast("double")) * 10000
 
     return [
         per_10k(hits["ai"]).alias("ai_density"),
@@ -101,40 +115,17 @@ def metric_columns(hits: dict[str, Column], words: Column) -> list[Column]:
     ]
 
 
-def text_metrics(text: DataFrame, lexicon: Lexicon) -> DataFrame:
+def text_metrics(counts: DataFrame) -> DataFrame:
     """doc_url, ai_density, efficiency_transform_ratio, pricing_pressure, risk_language."""
-    counted = with_counts(text.select("doc_url", "html"), lexicon)
-    hits = {cat: F.col(f"hits_{cat}").cast("double") for cat in lexicon.categories}
-    return counted.select("doc_url", *metric_columns(hits, F.col("word_count").cast("double")))
+    return counts.select("doc_url", *metric_columns())
 
 
 METRICS = ("ai_density", "efficiency_transform_ratio", "pricing_pressure", "risk_language")
 
 
 def document_metrics(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Metrics of every document whose latest fetch succeeded, text reduced first.
-
-    Each fetched row is scored where it is read; only its metrics, status
-    and body length travel through the latest-fetch aggregation, so no
-    document text is shuffled.  Columns: doc_url, cik, the four metrics.
-    """
-    ok = F.col("http_status") == 200
-    counted = with_counts(documents.select("doc_url", "cik", "fetched_at", "http_status", "html"), lexicon)
-    hits = {cat: F.col(f"hits_{cat}").cast("double") for cat in lexicon.categories}
-    metrics = metric_columns(hits, F.col("word_count").cast("double"))
-    scored = counted.select(
-        "doc_url",
-        "cik",
-        "fetched_at",
-        "http_status",
-        F.length("html").alias("len"),
-        F.xxhash64("html").alias("h"),
-        F.when(ok, F.struct(*metrics)).alias("m"),
-    )
-    order = F.struct("fetched_at", ok.alias("ok"), F.col("len"), F.col("h"))
-    latest = scored.groupBy("doc_url").agg(F.max_by(F.struct("cik", "http_status", "m"), order).alias("w"))
-    good = latest.filter(F.col("w.http_status") == 200)
-    return good.select("doc_url", F.col("w.cik").alias("cik"), *[F.col(f"w.m.{c}").alias(c) for c in METRICS])
+    """doc_url, cik and the four metrics of every document whose latest fetch succeeded."""
+    return usable_counts(documents, lexicon).select("doc_url", "cik", *metric_columns())
 
 
 __all__ = [
@@ -143,9 +134,11 @@ __all__ = [
     "clean_text",
     "document_metrics",
     "lexicon_counts",
+    "lexicon_of",
     "read_lexicon",
     "term_count",
     "text_metrics",
+    "usable_counts",
     "with_counts",
     "word_count",
 ]

@@ -5,7 +5,7 @@ runs the operators it needs on Spark and returns a DataFrame with fixed
 columns.  Jobs that write outputs put them in a fresh folder below the
 session's shared work root (``spark.stressline.workDir``, else the checkpoint
 folder).  Nothing here collects data to the driver except configuration
-tables (the lexicon, a few flags).
+values (a few flags).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from stressline.plans.monitor import Monitor, Params, coverage_check as _coverag
 from stressline.plans import outputs
 from stressline.session import new_run_folder, shared_root
 from stressline.sources import filings, prices
-from stressline.sources.store import TableStore
+from stressline.sources.store import TableStore, input_state
 from stressline.sources.tables import Inputs
 from stressline.streaming import feeds
 
@@ -107,13 +107,13 @@ def filing_document_text(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word count and lexicon hits per category of every usable document."""
     m = _monitor(spark, folder)
-    return text.lexicon_counts(m.document_text.rows, m.lexicon)
+    return text.lexicon_counts(text.usable_counts(m.inputs.filing_documents, m.lexicon))
 
 
 def text_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The four language metrics of every usable document."""
     m = _monitor(spark, folder)
-    return text.text_metrics(m.document_text.rows, m.lexicon)
+    return text.text_metrics(text.usable_counts(m.inputs.filing_documents, m.lexicon))
 
 
 def first_n_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,14 +278,9 @@ def weekly_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
     return _monitor(spark, folder).feature_panel.select("basket_id", "week", "component", "value")
 
 
-def finite_or_default(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly inputs with NaN and infinities made missing."""
-    return scoring.finite_or_default(_monitor(spark, folder).feature_panel, default_zero=False)
-
-
-def finite_or_zero(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly inputs with NaN, infinities and missing values set to zero."""
-    return scoring.finite_or_default(_monitor(spark, folder).feature_panel, default_zero=True)
+def finite_or_default(spark: SparkSession, folder: str, default_zero: bool = False) -> DataFrame:
+    """Weekly inputs with NaN and infinities made missing, or zero as missing ones are with ``default_zero``."""
+    return scoring.finite_or_default(_monitor(spark, folder).feature_panel, default_zero=default_zero)
 
 
 # ---- scoring and index ----------------------------------------------------------------
@@ -315,9 +310,9 @@ def logistic_score(spark: SparkSession, folder: str) -> DataFrame:
     return _monitor(spark, folder).scored.select("basket_id", "week", "component", "score")
 
 
-def component_scores(spark: SparkSession, folder: str) -> DataFrame:
+def component_scores(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """The ten weekly component scores per basket, written as a component table."""
-    m = _monitor(spark, folder)
+    m = _monitor(spark, folder, params=params)
     store = TableStore(spark, new_run_folder(spark, "components"))
     return store.write("components", m.scores, cluster_by=["basket_id", "component", "week"])
 
@@ -337,14 +332,14 @@ def regime_label(spark: SparkSession, folder: str) -> DataFrame:
     return composite.regime_label(_monitor(spark, folder).composite)
 
 
-def stress_index(spark: SparkSession, folder: str) -> DataFrame:
+def stress_index(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """Flagship weekly run: curated inputs to index, band and regime per basket.
 
     The run writes its curated tables, component scores, index, coverage
     status and backtest metrics to a fresh run folder.
     """
     store = TableStore(spark, new_run_folder(spark, "weekly"))
-    run = outputs.WeeklyRun(_monitor(spark, folder, store=store))
+    run = outputs.WeeklyRun(_monitor(spark, folder, params=params, store=store))
     run.score()
     return run.monitor.index.select("basket_id", "week", "index", "band_lower", "band_upper", "regime")
 
@@ -388,9 +383,9 @@ def event_signal_match(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.event_signal_match(m.index, m.events)
 
 
-def signal_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def signal_metrics(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """Hits, precision, recall and lead of the index signal per basket."""
-    return _monitor(spark, folder).signal_metrics()
+    return _monitor(spark, folder, params=params).signal_metrics()
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,9 +401,9 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _monitor(spark, folder).snapshot.drop("ordinal")
 
 
-def summary(spark: SparkSession, folder: str) -> DataFrame:
+def summary(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """Per basket: as-of week, index, regime, interpretation, labelled scores."""
-    return _monitor(spark, folder).summary
+    return _monitor(spark, folder, params=params).summary
 
 
 def asof_summary(spark: SparkSession, folder: str, asof_date: str = ASOF_DATE) -> DataFrame:
@@ -461,9 +456,9 @@ def stress_triggers(spark: SparkSession, folder: str) -> DataFrame:
     return report.stress_triggers(m.index, m.scores)
 
 
-def explanation(spark: SparkSession, folder: str) -> DataFrame:
+def explanation(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """One explanation record per basket for its latest week."""
-    return _monitor(spark, folder).explanation
+    return _monitor(spark, folder, params=params).explanation
 
 
 def trend_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,20 +490,24 @@ def curated_refresh(spark: SparkSession, folder: str, refresh: bool = False, roo
     return outputs.curated_refresh(_monitor(spark, folder), store, refresh)
 
 
-def weekly_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole weekly run with every report output; one status row per basket."""
+def weekly_report_run(spark: SparkSession, folder: str, params: Params = Params(), asof: str | None = None) -> DataFrame:
+    """Whole weekly run with every report output; one status row per basket.
+
+    With ``asof`` the report covers the weeks up to that date only.
+    """
     store = TableStore(spark, new_run_folder(spark, "report"))
-    return outputs.WeeklyRun(_monitor(spark, folder, store=store)).report()
+    return outputs.WeeklyRun(_monitor(spark, folder, params=params, store=store)).report(asof)
 
 
-def resumable_weekly_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def resumable_weekly_run(spark: SparkSession, folder: str, root: str | None = None, params: Params = Params()) -> DataFrame:
     """The weekly scoring run, resuming a stopped run over the same inputs.
 
-    The run folder is named by the input folder and parameters, so a
-    restart finds the stages its predecessor committed and reuses them.
+    Below ``root`` the run folder is named by the parameters and the state of
+    the input files, so a restart reuses the stages its predecessor committed,
+    while new or replaced files start a run of their own.
     """
-    params = Params()
-    store = TableStore(spark, root or f"{shared_root(spark)}/stressline-run-{_fingerprint(folder, repr(params))}")
+    run_name = f"stressline-run-{_fingerprint(input_state(spark, folder), repr(params))}"
+    store = TableStore(spark, f"{root or shared_root(spark)}/{run_name}")
     run = outputs.WeeklyRun(_monitor(spark, folder, params=params, store=store))
     run.score()
     return run.monitor.index.select("basket_id", "week", "index", "band_lower", "band_upper", "regime")
@@ -558,14 +557,21 @@ def _fingerprint(*parts: str) -> str:
 
 # ---- streams ---------------------------------------------------------------------
 
-def price_bars_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Consume the bar feed as a stream into the curated latest-bar table."""
-    return feeds.price_bars_stream_upsert(spark, f"{folder}/price_bars.parquet", new_run_folder(spark, "bars-stream"))
+def price_bars_stream_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Consume the bar feed as a stream into the curated latest-bar table.
+
+    Table and checkpoint lie in a folder named by the input's, so the next call
+    takes only the files added since.
+    """
+    root = root or f"{shared_root(spark)}/stressline-bars-stream-{_fingerprint(folder)}"
+    return feeds.price_bars_stream_upsert(spark, f"{folder}/price_bars.parquet", root)
 
 
-def filing_documents_stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Consume fetched filing documents as a stream into per-document metrics."""
+def filing_documents_stream_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Consume fetched filing documents as a stream into per-document metrics.
+
+    Resumes like the bar stream; failed documents go to a quarantine table.
+    """
     lexicon = text.read_lexicon(Inputs(spark, folder).lexicon_terms)
-    return feeds.filing_documents_stream_metrics(
-        spark, f"{folder}/filing_documents.parquet", lexicon, new_run_folder(spark, "documents-stream")
-    )
+    root = root or f"{shared_root(spark)}/stressline-documents-stream-{_fingerprint(folder)}"
+    return feeds.filing_documents_stream_metrics(spark, f"{folder}/filing_documents.parquet", lexicon, root)

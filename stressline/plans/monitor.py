@@ -11,6 +11,7 @@ rather than from the raw inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -63,22 +64,23 @@ class Monitor:
         self.actions: dict[str, str] = {}
         self._scratch: TableStore | None = None
 
-    def _stage(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+    def _stage(self, name: str, make: Callable[[], DataFrame], cluster_by: list[str] | None = None) -> DataFrame:
         """Commit a stage that later stages fork from, and read it back.
 
         Written once as Parquet in the shared work folder, a stage is neither
         recomputed by each branch that reads it nor replayed from the raw
-        inputs after an executor loss.
+        inputs after an executor loss.  ``make`` is not called for a stage that
+        is already stored, so nothing upstream of it runs.
         """
         if self.store is not None and (self.stored is None or name in self.stored):
-            table, action = self.store.build(name, lambda: df, refresh=name in self.refresh, cluster_by=cluster_by)
+            table, action = self.store.build(name, make, refresh=name in self.refresh, cluster_by=cluster_by)
             self.actions[name] = action
             return table
         if not self.checkpoint_stages:
-            return df
+            return make()
         if self._scratch is None:
             self._scratch = TableStore(self.inputs.spark, new_run_folder(self.inputs.spark, "stages"))
-        return self._scratch.write(name, df, cluster_by=cluster_by)
+        return self._scratch.write(name, make(), cluster_by=cluster_by)
 
     # ---- prices -----------------------------------------------------------
     @cached_property
@@ -88,7 +90,7 @@ class Monitor:
     @cached_property
     def close_panel(self) -> DataFrame:
         """ticker, date, close, source: the curated daily close panel."""
-        return self._stage("prices", prices.daily_close_panel(self.inputs.price_bars, self.csv.rows), cluster_by=["ticker", "date"])
+        return self._stage("prices", lambda: prices.daily_close_panel(self.inputs.price_bars, self.csv.rows), cluster_by=["ticker", "date"])
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -97,12 +99,12 @@ class Monitor:
     @cached_property
     def returns(self) -> DataFrame:
         """The dense basket price panel with simple returns and role flags."""
-        return self._stage("returns", panel.returns_panel(self.universe, self.close_panel))
+        return self._stage("returns", lambda: panel.returns_panel(self.universe, self.close_panel))
 
     @cached_property
     def xs(self) -> DataFrame:
         """The per-(basket, date) cross-section."""
-        return self._stage("cross_section", panel.cross_section(self.returns))
+        return self._stage("cross_section", lambda: panel.cross_section(self.returns))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -111,7 +113,7 @@ class Monitor:
     # ---- daily features ---------------------------------------------------
     @cached_property
     def market(self) -> DataFrame:
-        return self._stage("market_features", market.market_features(self.xs))
+        return self._stage("market_features", lambda: market.market_features(self.xs))
 
     @cached_property
     def divergence(self) -> DataFrame:
@@ -124,7 +126,7 @@ class Monitor:
     @cached_property
     def macro_rows(self) -> DataFrame:
         """series, date, value: the curated macro table."""
-        return self._stage("macro", self.macro_ingest.rows)
+        return self._stage("macro", lambda: self.macro_ingest.rows)
 
     @cached_property
     def drawdown(self) -> DataFrame:
@@ -162,7 +164,7 @@ class Monitor:
     @cached_property
     def document_metrics(self) -> DataFrame:
         """Metrics of usable documents, computed before any text is shuffled."""
-        return self._stage("document_metrics", text.document_metrics(self.inputs.filing_documents, self.lexicon))
+        return self._stage("document_metrics", lambda: text.document_metrics(self.inputs.filing_documents, self.lexicon))
 
     @cached_property
     def selected_filings(self) -> DataFrame:
@@ -172,7 +174,7 @@ class Monitor:
     @cached_property
     def filing_signals(self) -> DataFrame:
         """ticker, pos, date and four metrics: the curated filing-signal table."""
-        signals = narrative.filing_signals(self.selected_filings, self.document_metrics)
+        signals = lambda: narrative.filing_signals(self.selected_filings, self.document_metrics)
         return self._stage("filing_signals", signals, cluster_by=["ticker", "pos"])
 
     @cached_property
@@ -213,7 +215,7 @@ class Monitor:
     @cached_property
     def scored(self) -> DataFrame:
         p = self.params
-        return self._stage("scored", scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high, p.point_in_time))
+        return self._stage("scored", lambda: scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high, p.point_in_time))
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -227,7 +229,7 @@ class Monitor:
     @cached_property
     def index(self) -> DataFrame:
         """basket_id, week, index, band_lower, band_upper, regime."""
-        return self._stage("stress_index", composite.stress_index(self.composite))
+        return self._stage("stress_index", lambda: composite.stress_index(self.composite))
 
     # ---- backtest ------------------------------------------------------------
     @cached_property

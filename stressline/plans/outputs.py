@@ -28,12 +28,13 @@ def write_timeseries_csv(table: DataFrame, path: str) -> DataFrame:
     """Write the wide history as CSV with a header, ordered by basket and week.
 
     Doubles are written in their shortest round-trip form and NULLs as
-    empty fields; the rows returned are the files read back.
+    empty fields; blanks and line breaks in names stay.  The rows returned are
+    the files read back.
     """
     table.orderBy("basket_id", "week").write.mode("errorifexists").option("header", True).option(
         "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
-    return table.sparkSession.read.schema(TIMESERIES_SCHEMA).option("header", True).csv(path)
+    ).options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return table.sparkSession.read.schema(TIMESERIES_SCHEMA).options(header=True, multiLine=True).csv(path)
 
 
 def history_records(index: DataFrame) -> DataFrame:
@@ -109,21 +110,27 @@ class WeeklyRun:
         self.store.build("backtest", lambda: m.signal_metrics())
         return index
 
-    def report(self) -> DataFrame:
+    def report(self, asof: str | None = None) -> DataFrame:
         """Score, then write summary, history, CSV, explanation and chart range.
 
+        With ``asof`` all of them hold only the weeks up to that date.
+
         Returns basket_id, status, asof, index, regime, n_triggers per basket.
         """
         m = self.monitor
         self.score()
         root = self.store.root
-        components = self.store.read("components")
-        summ, _ = self.store.build("summary", lambda: report.summary(report.latest_snapshot(m.index, components)))
-        expl, _ = self.store.build("explanation", lambda: m.explanation)
-        self.store.build("chart_range", lambda: report.since_or_all(m.index))
+        index, components = m.index, self.store.read("components")
+        if asof is not None:
+            until = F.col("week") <= F.lit(asof).cast("date")
+            index, components = index.filter(until), components.filter(until)
+        summ, _ = self.store.build("summary", lambda: report.summary(report.latest_snapshot(index, components)))
+        movers = lambda: report.top_movers(report.delta_sigma(components))
+        expl, _ = self.store.build("explanation", lambda: report.explanation(index, components, movers(), summ))
+        self.store.build("chart_range", lambda: report.since_or_all(index))
         write_summary_json(summ, f"{root}/report/summary")
-        write_history_json(m.index, f"{root}/report/history")
-        write_timeseries_csv(report.timeseries_table(m.index, components), f"{root}/report/timeseries")
+        write_history_json(index, f"{root}/report/history")
+        write_timeseries_csv(report.timeseries_table(index, components), f"{root}/report/timeseries")
         expl.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{root}/report/explanation")
         cov = self.store.read("coverage")
         ok = F.col("status") == "ok"

@@ -8,10 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sides of a join with at most this many rows are broadcast; larger ones
-# are shuffled.  The count is taken on the (small, configuration-sized)
-# side before the join is planned.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Narrow sides of a join with text or file bodies are broadcast up to this
+# many rows, so that the bodies stay where they are read.
+BROADCAST_ROW_LIMIT = 200_000
 
 WORK_DIR_CONF = "spark.stressline.workDir"
 
@@ -48,7 +47,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
+        elif sc.master.split("[")[0] == "local":
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="stressline-ckpt-"))
         else:
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -72,9 +71,9 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``limit`` rows.
 
-    Counting is an action, so callers use this for configuration-sized
-    tables (baskets, weights, series lists).  Larger inputs fall back to a
-    shuffle join.
+    Counting is an action, so this is only for joins whose other side holds
+    large bodies; elsewhere Spark picks the strategy by size.  Larger inputs
+    fall back to a shuffle join.
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

@@ -104,5 +104,7 @@ def filing_document_text(documents: DataFrame) -> DocumentText:
     )
     flat = latest.select("doc_url", F.col("w.cik").alias("cik"), F.col("w.http_status").alias("http_status"), F.col("w.html").alias("html"))
     rows = flat.filter(F.col("http_status") == 200).select("doc_url", "cik", "html")
-    quarantine = flat.filter(F.col("http_status") != 200).select("doc_url", "cik", "http_status")
+    # Worked out apart from the texts, so that only short columns are shuffled for it.
+    status = documents.select("doc_url", "cik", "http_status", _latest_fetch_order().alias("o")).groupBy("doc_url").agg(F.max_by(F.struct("cik", "http_status"), "o").alias("w"))
+    quarantine = status.select("doc_url", "w.cik", "w.http_status").filter(F.col("http_status") != 200)
     return DocumentText(rows=rows, quarantine=quarantine)

@@ -35,11 +35,11 @@ def macro_json_ingest(payloads: DataFrame) -> MacroIngest:
         F.col("series_name").alias("series"),
         F.col("content"),
         F.from_json("content", OBSERVATIONS_SCHEMA).alias("j"),
-        F.try_parse_json(F.col("content")).alias("v"),
+        F.get_json_object("content", "$").isNotNull().alias("is_json"),
     )
     obs = F.col("j.observations")
     reason = (
-        F.when(F.col("v").isNull(), "not_json")
+        F.when(~F.col("is_json"), "not_json")
         .when(obs.isNull(), "no_observations")
         .when(F.size(obs) == 0, "empty")
     )

@@ -10,11 +10,12 @@ step collects a ticker's history into one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stressline.functions.columns import iso_date, numeric_or_null, strip_ws
+from stressline.functions.columns import bound, iso_date, numeric_or_null, strip_ws
 from stressline.session import small_side
 
 PREVIEW_BYTES = 200
@@ -36,6 +37,22 @@ def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Above every bar id, so that the load time decides first.
+_ID_RANGE = Decimal(2**64)
+# Below every delivery of a feed.
+_DOWNLOAD_RANK = Decimal(-(10**37))
+
+
+def delivery_order(loaded_at: Column, bar_id: Column) -> Column:
+    """A number that rises with the load time, then with the bar id.
+
+    Plain numbers let the aggregation hash its keys; structs would make it
+    sort all bars.  A missing load time or id comes first.
+    """
+    time = F.coalesce(F.unix_micros(loaded_at), F.lit(-(10**17))).cast("decimal(38,0)")
+    return (time * F.lit(_ID_RANGE) + F.coalesce(bar_id, F.lit(-(2**62)))).cast("decimal(38,0)")
+
+
 def price_bars_dedup(bars: DataFrame) -> DataFrame:
     """One authoritative bar per (ticker, trade_date).
 
@@ -46,23 +63,11 @@ def price_bars_dedup(bars: DataFrame) -> DataFrame:
     shuffle.
     """
     b = bars.withColumn("ticker", clean_ticker(F.col("ticker"))).filter(F.col("ticker") != "")
-    winner = F.max_by(
-        F.struct("open", "high", "low", "close", "volume", "bar_id", "loaded_at"),
-        F.struct("loaded_at", "bar_id"),
-    )
-    agg = b.groupBy("ticker", "trade_date").agg(winner.alias("w"), F.count(F.lit(1)).alias("n_deliveries"))
-    return agg.select(
-        "ticker",
-        "trade_date",
-        _nan_to_null(F.col("w.open")).alias("open"),
-        _nan_to_null(F.col("w.high")).alias("high"),
-        _nan_to_null(F.col("w.low")).alias("low"),
-        _nan_to_null(F.col("w.close")).alias("close"),
-        F.col("w.volume").alias("volume"),
-        F.col("w.bar_id").alias("bar_id"),
-        F.col("w.loaded_at").alias("loaded_at"),
-        F.col("n_deliveries"),
-    )
+    b = b.withColumn("_order", delivery_order(F.col("loaded_at"), F.col("bar_id")))
+    values = ("open", "high", "low", "close", "volume", "bar_id", "loaded_at")
+    agg = b.groupBy("ticker", "trade_date").agg(*(F.max_by(c, "_order").alias(c) for c in values), F.count(F.lit(1)).alias("n_deliveries"))
+    prices = {c: _nan_to_null(F.col(c)) for c in ("open", "high", "low", "close")}
+    return agg.withColumns(prices)
 
 
 LINE_BREAK = r"\r\n|\n|\r"
@@ -82,66 +87,52 @@ def _header_position(fields: Column, names: tuple[str, ...]) -> Column:
     return pos.cast("int")
 
 
-def _with_payload_id(payloads: DataFrame) -> DataFrame:
-    """Adds ``_id``: equal for copies of one download, distinct otherwise."""
-    ident = F.struct("payload_key", "fetched_at", F.xxhash64("content").alias("h"), F.length("content").alias("n"))
-    return payloads.withColumn("_id", ident)
-
-
-def payload_lines(payloads: DataFrame) -> DataFrame:
-    """_id, i, line: the non-blank lines of every valid UTF-8 download.
-
-    Lines become rows where the download is read, so per-line checks and
-    parsing run as generated code; a byte-order mark is dropped.
-    """
-    text = F.col("content").cast("string")
-    body = F.regexp_replace(text, "^\ufeff", "")
-    valid = payloads.filter(F.is_valid_utf8(text)).select("_id", body.alias("_body"))
-    lines = valid.select("_id", F.posexplode(F.split("_body", LINE_BREAK)).alias("i", "line"))
-    return lines.filter(strip_ws(F.col("line")) != "")
-
-
-def payload_layout(payloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per download: status, n_rows, header line index and field positions.
+def with_layout(payloads: DataFrame) -> DataFrame:
+    """Adds status, n_rows, header_i, date_pos, close_pos and the body's lines.
 
     Order of checks: 'empty' (blank 200-byte preview), 'html', 'unparseable'
     (invalid UTF-8, or a later line with more fields than the header),
-    'no_rows', 'missing_columns', else 'ok'.  The per-download line
-    statistics combine map-side, since a download's lines share a task.
+    'no_rows', 'missing_columns', else 'ok'.  All of it is worked out in the
+    row that holds the body, so no body is shuffled.
     """
-    stats = lines.groupBy("_id").agg(
-        F.min_by("line", "i").alias("_header"),
-        F.min("i").alias("header_i"),
-        F.count(F.lit(1)).alias("_n_lines"),
-        F.max(_field_count(F.col("line"))).alias("_max_fields"),
-    )
+    text = F.col("content").cast("string")
+    body = F.when(F.is_valid_utf8(text), F.regexp_replace(text, "^\ufeff", ""))
+    indexed = F.transform(F.split(body, LINE_BREAK), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
+    lines = F.coalesce(F.filter(indexed, lambda x: strip_ws(x["line"]) != ""), F.array().cast("array<struct<i: int, line: string>>"))
     preview = strip_ws(F.make_valid_utf8(F.substring(F.col("content"), 1, PREVIEW_BYTES).cast("string")))
-    base = payloads.select("_id", preview.alias("_preview"), F.is_valid_utf8(F.col("content").cast("string")).alias("_valid"))
-    d = base.join(stats, "_id", "left")
-    fields = F.transform(F.split(F.col("_header"), ","), lambda f: F.lower(strip_ws(f)))
-    d = d.withColumn("_fields", fields)
-    d = d.withColumn("date_pos", _header_position(F.col("_fields"), DATE_HEADERS))
-    d = d.withColumn("close_pos", _header_position(F.col("_fields"), CLOSE_HEADERS))
-    rest = F.coalesce(F.col("_n_lines"), F.lit(0)) - 1
-    too_wide = F.coalesce(F.col("_max_fields") > _field_count(F.col("_header")), F.lit(False))
+
+    def layout(found: Column) -> Column:
+        header = F.get(found, F.lit(0))
+        fields = F.transform(F.split(header["line"], ","), lambda f: F.lower(strip_ws(f)))
+        return F.struct(
+            header["i"].alias("header_i"),
+            _field_count(header["line"]).alias("n_fields"),
+            F.size(found).alias("n_lines"),
+            F.array_max(F.transform(found, lambda x: _field_count(x["line"]))).alias("max_fields"),
+            _header_position(fields, DATE_HEADERS).alias("date_pos"),
+            _header_position(fields, CLOSE_HEADERS).alias("close_pos"),
+            found.alias("lines"),
+        )
+
+    d = payloads.withColumn("_l", bound(lines, layout)).withColumn("_preview", preview)
+    too_wide = F.coalesce(F.col("_l.max_fields") > F.col("_l.n_fields"), F.lit(False))
+    rest = F.col("_l.n_lines") - 1
     status = (
         F.when(F.col("_preview") == "", "empty")
         .when(F.col("_preview").startswith("<") | F.lower(F.col("_preview")).contains("<html"), "html")
-        .when(~F.col("_valid") | too_wide, "unparseable")
+        .when(~F.is_valid_utf8(text) | too_wide, "unparseable")
         .when(rest <= 0, "no_rows")
-        .when((F.col("date_pos") == 0) | (F.col("close_pos") == 0), "missing_columns")
+        .when((F.col("_l.date_pos") == 0) | (F.col("_l.close_pos") == 0), "missing_columns")
         .otherwise("ok")
     )
     d = d.withColumn("status", status)
     n_rows = F.when(F.col("status").isin("ok", "missing_columns"), rest).otherwise(0).cast("bigint")
-    return d.select("_id", "status", n_rows.alias("n_rows"), "header_i", "date_pos", "close_pos")
+    return d.withColumn("n_rows", n_rows).select(*payloads.columns, "status", "n_rows", "_l.header_i", "_l.date_pos", "_l.close_pos", "_l.lines")
 
 
 def price_payload_triage(payloads: DataFrame) -> DataFrame:
     """One status row per download: payload_key, fetched_at, status, n_rows."""
-    p = _with_payload_id(payloads)
-    layout = payload_layout(p.dropDuplicates(["_id"]), payload_lines(p.dropDuplicates(["_id"])))
-    return p.join(layout, "_id").select("payload_key", "fetched_at", "status", "n_rows")
+    return with_layout(payloads).select("payload_key", "fetched_at", "status", "n_rows")
 
 
 @dataclass
@@ -158,9 +149,9 @@ def price_csv_ingest(payloads: DataFrame, baskets: DataFrame) -> CsvIngest:
     """Parse the latest usable CSV download of every basket ticker.
 
     Downloads are matched to tickers by their key; only the latest download
-    per key counts.  The key table and the latest-download table are
-    configuration-sized and broadcast (behind a size check), so the CSV
-    bodies themselves are never shuffled before they are split into lines.
+    per key counts.  The key table and the latest-download table have a few
+    short columns and are broadcast up to a checked number of rows, so the
+    CSV bodies are not shuffled; beyond it the join shuffles them once.
     """
     tickers = (
         baskets.select(clean_ticker(F.col("ticker")).alias("ticker"))
@@ -181,18 +172,11 @@ def price_csv_ingest(payloads: DataFrame, baskets: DataFrame) -> CsvIngest:
         & (F.length(matched.content) == latest.len),
         "left_semi",
     )
-    # Copies of one download are split once; the per-download layout is a
-    # shuffle output one row per download, which adaptive execution sizes
-    # before it chooses to broadcast it onto the lines.
-    chosen = _with_payload_id(chosen)
-    owners = chosen.select("_id", "ticker", "payload_key").distinct()
-    bodies = chosen.dropDuplicates(["_id"])
-    lines = payload_lines(bodies)
-    layout = payload_layout(bodies, lines)
-    triaged = layout.join(owners, "_id")
+    # Copies of one download give equal lines, which the aggregations below merge.
+    triaged = with_layout(chosen)
     quarantine = triaged.filter(F.col("status") != "ok").select("ticker", "payload_key", "status").distinct()
-    ok = triaged.filter(F.col("status") == "ok").select("_id", "ticker", "header_i", "date_pos", "close_pos")
-    data = lines.join(ok, "_id").filter(F.col("i") > F.col("header_i"))
+    ok = triaged.filter(F.col("status") == "ok").select("ticker", "header_i", "date_pos", "close_pos", F.explode("lines").alias("l"))
+    data = ok.select("ticker", "date_pos", "close_pos", "header_i", "l.i", "l.line").filter(F.col("i") > F.col("header_i"))
     fields = F.split(F.col("line"), ",")
     parsed = data.select(
         "ticker",
@@ -221,28 +205,13 @@ def daily_close_panel(bars: DataFrame, downloads: DataFrame) -> DataFrame:
         clean_ticker(F.col("ticker")).alias("ticker"),
         F.col("trade_date").alias("date"),
         _nan_to_null(F.col("close")).alias("close"),
-        F.lit(1).alias("prio"),
-        F.col("loaded_at"),
-        F.col("bar_id"),
+        delivery_order(F.col("loaded_at"), F.col("bar_id")).alias("rank"),
     ).filter(F.col("ticker") != "")
-    dl = downloads.select(
-        "ticker",
-        "date",
-        "close",
-        F.lit(0).alias("prio"),
-        F.lit(None).cast("timestamp").alias("loaded_at"),
-        F.lit(None).cast("bigint").alias("bar_id"),
-    )
+    dl = downloads.select("ticker", "date", "close", F.lit(_DOWNLOAD_RANK).cast("decimal(38,0)").alias("rank"))
     both = feed.unionByName(dl)
-    agg = both.groupBy("ticker", "date").agg(
-        F.max_by(F.struct("close", "prio"), F.struct("prio", "loaded_at", "bar_id")).alias("w")
-    )
-    return agg.select(
-        "ticker",
-        "date",
-        F.col("w.close").alias("close"),
-        F.when(F.col("w.prio") == 1, "feed").otherwise("download").alias("source"),
-    )
+    agg = both.groupBy("ticker", "date").agg(F.max_by("close", "rank").alias("close"), F.max("rank").alias("rank"))
+    source = F.when(F.col("rank") > _DOWNLOAD_RANK, "feed").otherwise("download")
+    return agg.select("ticker", "date", "close", source.alias("source"))
 
 
 def price_feed_quality(bars: DataFrame) -> DataFrame:

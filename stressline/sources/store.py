@@ -52,6 +52,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def input_state(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and modification times of all files below ``folder``, as text."""
+    fs, p = _fs(spark, folder)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 class TableStore:
     """Named tables under one root, each committed as a whole."""
 

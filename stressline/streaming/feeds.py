@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stressline.operators import text
 from stressline.sources.prices import clean_ticker
+from stressline.sources.store import TableStore
 from stressline.streaming.upsert import KeyedLatestStore, latest_by, run_file_stream
 
 BAR_SCHEMA = (
@@ -63,14 +64,8 @@ def document_store(spark: SparkSession, root: str, lexicon: text.Lexicon, compac
     def reduce(batch: DataFrame) -> DataFrame:
         ok = F.col("http_status") == 200
         counted = text.with_counts(batch.select("doc_url", "cik", "fetched_at", "http_status", "html"), lexicon)
-        hits = {cat: F.col(f"hits_{cat}").cast("double") for cat in lexicon.categories}
-        metrics = text.metric_columns(hits, F.col("word_count").cast("double"))
-        scored = counted.select(
-            "doc_url", "cik", "fetched_at", "http_status", F.length("html").alias("len"), F.xxhash64("html").alias("h"),
-            F.when(ok, F.struct(*metrics)).alias("m"),
-        )
-        order = F.struct("fetched_at", ok.alias("ok"), F.col("len"), F.col("h"))
-        return latest_by(scored, ["doc_url"], order, F.struct("cik", "http_status", "m"))
+        scored = counted.withColumn("m", F.when(ok, F.struct(*text.metric_columns()))).withColumn("o", text.fetch_order())
+        return latest_by(scored.select("doc_url", "cik", "http_status", "m", "o"), ["doc_url"], F.col("o"), F.struct("cik", "http_status", "m"))
 
     return KeyedLatestStore(spark, root, ["doc_url"], reduce, compact_every)
 
@@ -89,7 +84,13 @@ def document_metrics_table(store: KeyedLatestStore) -> tuple[DataFrame, DataFram
 def filing_documents_stream_metrics(
     spark: SparkSession, source: str, lexicon: text.Lexicon, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the document files in ``source``; returns metrics of usable documents."""
+    """Stream the document files in ``source``; returns metrics of usable documents.
+
+    Documents whose latest fetch failed are written to the table ``quarantine``
+    under ``root``.
+    """
     store = document_store(spark, f"{root}/table", lexicon)
     run_file_stream(spark, source, DOCUMENT_SCHEMA, store, f"{root}/checkpoint", max_files_per_trigger)
-    return document_metrics_table(store)[0]
+    metrics, failed = document_metrics_table(store)
+    TableStore(spark, root).write("quarantine", failed)
+    return metrics

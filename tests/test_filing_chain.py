@@ -30,7 +30,7 @@ def test_filing_chain(monitor):
     known = monitor.lookup.rows.filter("known").toPandas()
     eligible = monitor.eligible.toPandas()
     usable = set(monitor.document_text.rows.select("doc_url").toPandas()["doc_url"])
-    metrics = text.text_metrics(monitor.document_text.rows, monitor.lexicon).toPandas().set_index("doc_url")
+    metrics = text.text_metrics(text.with_counts(monitor.document_text.rows, monitor.lexicon)).toPandas().set_index("doc_url")
     sel = []
     for _, k in known.iterrows():
         e = eligible[eligible["cik"] == k["cik"]].sort_values("pos")

@@ -49,5 +49,5 @@ def test_document_stream_equals_batch_metrics(spark, data_root):
     run = tempfile.mkdtemp(prefix="docs-stream-")
     src = _split(docs, f"{run}/src", 3, "fetched_at")
     got = feeds.filing_documents_stream_metrics(spark, src, lexicon, run, max_files_per_trigger=1).toPandas()
-    want = text.text_metrics(filings.filing_document_text(docs).rows, lexicon).toPandas()
+    want = text.text_metrics(text.with_counts(filings.filing_document_text(docs).rows, lexicon)).toPandas()
     assert_frames_close(got, want, ["doc_url"])

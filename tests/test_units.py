@@ -64,7 +64,7 @@ def test_labels_and_sigma_text(spark):
 
 
 def test_term_matching_is_plain_substring(spark):
-    lexicon = text.Lexicon((("ai ", "ai"), ("cost", "efficiency"), ("price pressure", "pricing")))
+    lexicon = text.lexicon_of([("ai ", "ai"), ("cost", "efficiency"), ("price pressure", "pricing")])
     # Made-up filing snippets for the test.
     docs = spark.createDataFrame(
         [
@@ -74,7 +74,7 @@ def test_term_matching_is_plain_substring(spark):
         ],
         "doc_url string, html string",
     )
-    got = text.lexicon_counts(docs, lexicon).toPandas().set_index(["doc_url", "category"])
+    got = text.lexicon_counts(text.with_counts(docs, lexicon)).toPandas().set_index(["doc_url", "category"])
     assert got.loc[("d1", "ai"), "hits"] == 1  # 'shanghai ' yes, 'ai.' no
     assert got.loc[("d1", "efficiency"), "hits"] == 2
     assert got.loc[("d2", "pricing"), "hits"] == 2  # no-break space and newline collapse to a blank
