@@ -49,7 +49,7 @@ def delivery_order(loaded_at: Column, bar_id: Column) -> Column:
     Plain numbers let the aggregation hash its keys; structs would make it
     sort all bars.  A missing load time or id comes first.
     """
-    time = F.coalesce(F.unix_micros(loaded_at), F.lit(-(10**17))).cast("decimal(38,0)")
+    time = F.coalesce(F.unix_micros(loaded_at.cast("timestamp")), F.lit(-(10**17))).cast("decimal(38,0)")
     return (time * F.lit(_ID_RANGE) + F.coalesce(bar_id, F.lit(-(2**62)))).cast("decimal(38,0)")
 
 

@@ -1,5 +1,9 @@
 """Report files round-trip, curated tables are reused or rebuilt, stopped runs resume."""
 
+import datetime
+import glob
+import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -7,7 +11,7 @@ import pytest
 
 from stressline.operators import report
 from stressline.plans import jobs, outputs
-from stressline.plans.monitor import Monitor
+from stressline.plans.monitor import Monitor, Params
 from stressline.sources.store import TableStore
 from stressline.sources.tables import Inputs
 
@@ -49,17 +53,43 @@ def test_curated_refresh_reuses_then_rebuilds(spark, folder):
     assert store.current_version("prices") == committed
 
 
-def test_resumed_run_equals_uninterrupted(spark, folder):
-    whole = jobs.stress_index(spark, folder).toPandas()
-    root = tempfile.mkdtemp(prefix="resume-")
-    # A run stopped after its market stages: only those are committed.
-    stopped = Monitor(Inputs(spark, folder), store=TableStore(spark, root))
-    stopped.market
-    resumed = Monitor(Inputs(spark, folder), store=TableStore(spark, root))
-    got = jobs.resumable_weekly_run(spark, folder, root=root).toPandas()
-    assert_frames_close(got, whole, ["basket_id", "week"], rel=1e-12)
-    resumed.market
-    assert resumed.actions["market_features"] == "reused"
+def test_resumed_run_reuses_stages_until_inputs_change(spark, data_root):
+    folder, root = tempfile.mkdtemp(prefix="inputs-"), tempfile.mkdtemp(prefix="resume-")
+    shutil.copytree(f"{data_root}/sf0.001", folder, dirs_exist_ok=True)
+    first = jobs.resumable_weekly_run(spark, folder, root=root).toPandas()
+    assert len(first) > 0
+    assert_frames_close(first, jobs.stress_index(spark, folder).toPandas(), ["basket_id", "week"], rel=1e-12)
+    [run] = glob.glob(f"{root}/*")
+    versions = sorted(glob.glob(f"{run}/*/v*"))
+    jobs.resumable_weekly_run(spark, folder, root=root)
+    assert sorted(glob.glob(f"{run}/*/v*")) == versions
+    # The same folder with other bars starts a run of its own.
+    bars = spark.read.parquet(f"{data_root}/sf0.001/price_bars.parquet").where("trade_date < '2020-01-01'").toPandas()
+    os.chmod(f"{folder}/price_bars.parquet", 0o644)
+    bars.to_parquet(f"{folder}/price_bars.parquet", coerce_timestamps="us")
+    second = jobs.resumable_weekly_run(spark, folder, root=root).toPandas()
+    assert second["week"].max() < first["week"].max()
+
+
+def test_settings_and_report_date(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    usual = jobs.component_scores(spark, folder).toPandas()
+    short = jobs.component_scores(spark, folder, Params(score_window=30)).toPandas()
+    assert usual["score"].mean() != short["score"].mean()
+    scored = usual.dropna()["week"].sort_values()
+    asof = str(scored.iloc[-len(scored) // 10])[:10]
+    report_rows = jobs.weekly_report_run(spark, folder, asof=asof).toPandas()
+    dated = report_rows[report_rows["status"] == "ok"]["asof"].dropna()
+    assert len(dated) and max(str(d)[:10] for d in dated) <= asof < str(scored.max())[:10]
+
+
+def test_csv_keeps_blanks_and_line_breaks(spark):
+    names = [" b1", "b2 ", "b\n3", 'b"4', "b,5"]
+    columns = [c.split()[0] for c in outputs.TIMESERIES_SCHEMA.split(", ")]
+    rows = [(n, datetime.date(2024, 1, 5), *([0.1] * (len(columns) - 3)), None) for n in names]
+    table = spark.createDataFrame(rows, outputs.TIMESERIES_SCHEMA)
+    back = outputs.write_timeseries_csv(table, tempfile.mkdtemp(prefix="csv-") + "/table")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
 def test_late_data_restatement_matches_two_runs(spark, folder):

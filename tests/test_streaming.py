@@ -5,7 +5,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stressline.operators import text
+from stressline.plans import jobs
 from stressline.sources import filings, prices
+from stressline.sources.store import TableStore
 from stressline.sources.tables import Inputs
 from stressline.streaming import feeds
 
@@ -51,3 +53,22 @@ def test_document_stream_equals_batch_metrics(spark, data_root):
     got = feeds.filing_documents_stream_metrics(spark, src, lexicon, run, max_files_per_trigger=1).toPandas()
     want = text.text_metrics(text.with_counts(filings.filing_document_text(docs).rows, lexicon)).toPandas()
     assert_frames_close(got, want, ["doc_url"])
+
+
+def test_stream_jobs_resume_and_set_failures_aside(spark, data_root):
+    folder, root = tempfile.mkdtemp(prefix="stream-inputs-"), tempfile.mkdtemp(prefix="stream-root-")
+    inputs = Inputs(spark, f"{data_root}/odd")
+    docs, bars = inputs.filing_documents, inputs.price_bars
+    inputs.lexicon_terms.write.parquet(f"{folder}/lexicon_terms.parquet")
+    for frame, name in ((docs.where("length(doc_url) % 2 = 0"), "filing_documents"), (bars.where("bar_id % 2 = 0"), "price_bars")):
+        frame.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    jobs.filing_documents_stream_metrics(spark, folder, f"{root}/docs")
+    jobs.price_bars_stream_upsert(spark, folder, f"{root}/bars")
+    for frame, name in ((docs.where("length(doc_url) % 2 <> 0"), "filing_documents"), (bars.where("bar_id % 2 <> 0"), "price_bars")):
+        frame.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    got = jobs.filing_documents_stream_metrics(spark, folder, f"{root}/docs").toPandas()
+    assert_frames_close(got, jobs.text_metrics(spark, folder).toPandas(), ["doc_url"])
+    failed = TableStore(spark, f"{root}/docs").read("quarantine").toPandas()
+    assert len(failed) > 0
+    assert_frames_close(failed, filings.filing_document_text(docs).quarantine.toPandas(), ["doc_url"])
+    assert_frames_close(jobs.price_bars_stream_upsert(spark, folder, f"{root}/bars").toPandas(), prices.price_bars_dedup(bars).toPandas(), BAR_KEYS)

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stressline.functions.columns import numeric_or_null
 from stressline.functions import clip, component_label, regime_of, sigma_text
 from stressline.operators import composite, scoring, text
 from stressline.plans import jobs
 from stressline.plans.monitor import Monitor
+from stressline.sources.macro import macro_json_ingest
 from stressline.sources.tables import Inputs
 
 from helpers import assert_frames_close
@@ -104,3 +106,32 @@ def test_baskets_are_independent_and_order_free(spark, data_root):
     shuffled = alone_inputs.with_table("price_bars", inputs.price_bars.repartition(7, "bar_id").orderBy(F.rand(3)))
     alone = Monitor(shuffled).index.toPandas()
     assert_frames_close(alone, whole[whole["basket_id"] == one], ["basket_id", "week"], rel=1e-12)
+
+
+def test_numbers_carry_no_type_suffix(spark):
+    texts = ["1.5", " -2 ", "3e2", ".5", "4.", "1.5d", "2f", "0x10", "NaN", "", ".", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in rows.select("i", numeric_or_null(F.col("t")).alias("v")).orderBy("i").collect()]
+    assert got == [1.5, -2.0, 300.0, 0.5, 4.0] + [None] * 7
+
+
+def test_lexicon_of_any_size_counts_its_own_categories(spark):
+    terms = spark.createDataFrame([(f"term{i:05d}", f"c{i % 3}") for i in range(12_000)], "term string, category string")
+    page = spark.createDataFrame([("u", "Term00001 and term00004, <b>term00002</b>")], "doc_url string, html string")
+    got = text.lexicon_counts(text.with_counts(page, text.read_lexicon(terms))).collect()
+    assert {(r.category, r.hits, r.word_count) for r in got} == {("c0", 0, 4), ("c1", 2, 4), ("c2", 1, 4)}
+
+
+def test_macro_downloads_worked_out_by_hand(spark):
+    day = datetime(2024, 1, 2)
+    bodies = {
+        "good": '{"observations": [{"date": "2024-01-01", "value": "1.5"}, {"date": "2024-01-02", "value": "."}, {"date": "x", "value": "2"}]}',
+        "none": '{"observations": []}',
+        "error": '{"error_code": 400}',
+        "broken": '{"observations": [{"date": "2024-01-01"',
+        "blank": "",
+    }
+    frame = spark.createDataFrame([(k, k, day, v) for k, v in bodies.items()], "series_name string, source_id string, fetched_at timestamp, content string")
+    found = macro_json_ingest(frame)
+    assert {(r.series, str(r.date), r.value) for r in found.rows.collect()} == {("good", "2024-01-01", 1.5), ("good", "2024-01-02", None)}
+    assert {(r.series, r.reason) for r in found.skipped.collect()} == {("none", "empty"), ("error", "no_observations"), ("broken", "not_json"), ("blank", "not_json")}
