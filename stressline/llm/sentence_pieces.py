@@ -236,7 +236,8 @@ def encode_text(text: Column, model: bytes, end: bool = True) -> Column:
         last = [m.end_id] if end else []
         return pd.Series([m.encode(t or "") + last for t in texts])
 
-    return ids(text)
+    # Marked so that Spark works it out once, however many columns use the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, model: bytes) -> Column:
