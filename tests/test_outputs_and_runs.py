@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stressline.operators import report
 from stressline.plans import jobs, outputs
@@ -64,11 +65,13 @@ def test_resumed_run_reuses_stages_until_inputs_change(spark, data_root):
     jobs.resumable_weekly_run(spark, folder, root=root)
     assert sorted(glob.glob(f"{run}/*/v*")) == versions
     # The same folder with other bars starts a run of its own.
-    bars = spark.read.parquet(f"{data_root}/sf0.001/price_bars.parquet").where("trade_date < '2020-01-01'").toPandas()
+    bars = spark.read.parquet(f"{data_root}/sf0.001/price_bars.parquet")
+    middle = bars.select(F.percentile_approx(F.unix_date("trade_date"), 0.8)).first()[0]
+    bars.where(F.unix_date("trade_date") < middle).coalesce(1).write.parquet(f"{root}-bars")
     os.chmod(f"{folder}/price_bars.parquet", 0o644)
-    bars.to_parquet(f"{folder}/price_bars.parquet", coerce_timestamps="us")
+    shutil.copyfile(glob.glob(f"{root}-bars/part-*.parquet")[0], f"{folder}/price_bars.parquet")
     second = jobs.resumable_weekly_run(spark, folder, root=root).toPandas()
-    assert second["week"].max() < first["week"].max()
+    assert len(second) < len(first)
 
 
 def test_settings_and_report_date(spark, data_root):
