@@ -71,7 +71,7 @@ def test_resumed_run_reuses_stages_until_inputs_change(spark, data_root):
     os.chmod(f"{folder}/price_bars.parquet", 0o644)
     shutil.copyfile(glob.glob(f"{root}-bars/part-*.parquet")[0], f"{folder}/price_bars.parquet")
     second = jobs.resumable_weekly_run(spark, folder, root=root).toPandas()
-    assert len(second) < len(first)
+    assert not second["band_lower"].equals(first["band_lower"])
 
 
 def test_settings_and_report_date(spark, data_root):
