@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 MERGE_TYPE = 2
+LOWEST = float("-inf")
 
-# Entries kept per Python worker before the store is emptied.
-WORDS_KEPT = 200_000
+# Entries kept per Python worker.  Pairs are forgotten all at once; of the words,
+# those not met since the store was last full.
+WORDS_KEPT = 250_000
 PAIRS_KEPT = 1_000_000
 LONGEST_KEPT = 64
 
@@ -87,17 +89,23 @@ class PieceModel:
             raise ValueError("pieces set by the user are not supported")
         self.prefix = SPACE if normalizer.get(3, 1) else ""
         self.ids = {p: i for i, p in enumerate(self.pieces) if self.types[i] == NORMAL}
-        self.scores = scores
+        self.score_of = {p: scores[i] for p, i in self.ids.items()}
         self.end_id = self.pieces.index("</s>")
         self.byte_ids = [self.pieces.index(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
         self.shown = ["" if t == CONTROL else " ⁇ " if t == UNKNOWN else p.replace(SPACE, " ") for p, t in zip(self.pieces, self.types)]
-        # Where no piece holds a space after another character, no piece reaches
-        # across words, so words are encoded one by one.  A character that no
-        # piece has stands alone.
-        single = "".join(re.escape(p) for p in self.ids if len(p) == 1 and p != SPACE)
-        by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.parts = re.compile(f"{SPACE}+[{single}]*|[{single}]+|." if by_word else f"[{SPACE}{single}]+|.", re.DOTALL)
+        # Texts are encoded part by part, cut where no piece reaches across: before
+        # a space if none holds one after another character, and between letters
+        # and the rest if none mixes them.  A character that no piece has stands alone.
+        letters, others = ("".join(re.escape(p) for p in self.ids if len(p) == 1 and p != SPACE and p.isalpha() == kind) for kind in (True, False))
+        bare = [p.lstrip(SPACE) for p in self.ids]
+        if any(SPACE in p for p in bare):
+            self.parts = re.compile(f"[{SPACE}{letters}{others}]+|.", re.DOTALL)
+        elif any(a.isalpha() != b.isalpha() for p in bare for a, b in zip(p, p[1:])):
+            self.parts = re.compile(f"{SPACE}*[{letters}{others}]+|{SPACE}+|.", re.DOTALL)
+        else:
+            runs = [f"{SPACE}*[{kind}]+" for kind in (letters, others) if kind]
+            self.parts = re.compile("|".join([*runs, f"{SPACE}+", "."]), re.DOTALL)
         self.matches = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.matches.add_word(piece, i)
@@ -105,27 +113,32 @@ class PieceModel:
         self.sizes = list(map(len, self.pieces))
         self.shorter_of: dict[int, int] = {}
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.older_words: dict[str, tuple[int, ...]] = {}
+
+    def merge(self, text: str, border: int = 0) -> list[str]:
+        """Pieces of a short text by joining the best-scoring neighbours, leftmost first.
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces of a short text by joining the best-scoring neighbours, leftmost first."""
-        parts = list(text)
+        None at all if one would reach across ``border``.
+        """
+        parts, score_of = list(text), self.score_of
         while len(parts) > 1:
-            best = None
-            for k in range(len(parts) - 1):
-                i = self.ids.get(parts[k] + parts[k + 1])
-                if i is not None and (best is None or self.scores[i] > best[0]):
-                    best = self.scores[i], k
-            if best is None:
+            scores = [score_of.get(a + b, LOWEST) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == LOWEST:
                 break
-            k = best[1]
+            k = scores.index(best)
+            if k + 1 == border:
+                return []
+            if k < border:
+                border -= 1
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging two neighbouring pieces again leaves them as they are; left -1: none."""
         pair = [self.pieces[i] for i in (left, right) if i >= 0]
-        return self.merge("".join(pair)) == pair
+        return self.merge("".join(pair), len(pair[0])) == pair
 
     def shorter(self, i: int) -> int:
         """Id of the next shorter piece that begins the piece ``i``, or -1."""
@@ -187,10 +200,11 @@ class PieceModel:
         for part in self.parts.findall(self.prefix + text.replace(" ", SPACE)):
             ids = words.get(part)
             if ids is None:
-                ids = self.encode_part(part)
+                ids = self.older_words.get(part) or tuple(self.encode_part(part))
                 if len(part) <= LONGEST_KEPT:
                     if len(words) >= WORDS_KEPT:
-                        words.clear()
+                        self.older_words = words
+                        words = self.words = {}
                     words[part] = ids
             out += ids
         return out
