@@ -8,7 +8,7 @@ trend -> weekly narrative features with gaps set to zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stressline import config
@@ -25,19 +25,20 @@ def eligible_filings(index_rows: DataFrame, public_date: bool = False) -> DataFr
 
     Forms must equal '10-K' or '10-Q' exactly.  The date is the report date
     if given, else the filing date; rows with neither (or an unparseable
-    one) are dropped.  With ``public_date`` the filing date comes first,
+    one) are dropped.  With ``public_date`` only the filing date counts,
     dating each report when it became public.
     """
-    first, second = ("filing_date", "report_date") if public_date else ("report_date", "filing_date")
-    raw = F.coalesce(F.nullif(F.col(first), F.lit("")), F.nullif(F.col(second), F.lit("")))
+    raw = F.nullif(F.col("filing_date"), F.lit(""))
+    if not public_date:
+        raw = F.coalesce(F.nullif(F.col("report_date"), F.lit("")), raw)
     out = index_rows.filter(F.col("form").isin(*config.PERIODIC_FORMS)).select(
         "cik", "pos", "form", iso_date(raw).alias("date"), "doc_url"
     )
     return out.filter(F.col("date").isNotNull())
 
 
-def first_n_filings(known: DataFrame, eligible: DataFrame, usable_docs: DataFrame, n: int = config.FILINGS_PER_TICKER) -> DataFrame:
-    """ticker, pos, slot, date, doc_url: each ticker's first ``n`` usable reports.
+def first_n_filings(known: DataFrame, eligible: DataFrame, usable_docs: DataFrame, n: int | None = config.FILINGS_PER_TICKER) -> DataFrame:
+    """ticker, pos, slot, date, doc_url: each ticker's first ``n`` usable reports, or all with None.
 
     ``known`` holds (ticker, cik) of tickers the directory knows.  Filings
     are taken in index order (newest listed first), not date order; a
@@ -48,7 +49,9 @@ def first_n_filings(known: DataFrame, eligible: DataFrame, usable_docs: DataFram
     cand = cand.join(usable_docs.select("doc_url"), "doc_url", "left_semi")
     w = Window.partitionBy("ticker").orderBy("pos")
     ranked = cand.withColumn("slot", F.row_number().over(w).cast("bigint"))
-    return ranked.filter(F.col("slot") <= n).select("ticker", "pos", "slot", "date", "doc_url")
+    if n is not None:
+        ranked = ranked.filter(F.col("slot") <= n)
+    return ranked.select("ticker", "pos", "slot", "date", "doc_url")
 
 
 def filing_signals(selected: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -56,22 +59,35 @@ def filing_signals(selected: DataFrame, metrics: DataFrame) -> DataFrame:
     return selected.join(metrics.select("doc_url", *METRICS), "doc_url").select("ticker", "pos", "date", *METRICS)
 
 
-def filing_zscore(signals: DataFrame, expanding: bool = False) -> DataFrame:
-    """Standardize three metrics within each ticker's filings (population sd; 0 -> 1).
+def _standardized(c: str, mean: Column, sd: Column) -> Column:
+    return ((F.col(c) - mean) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)).alias(c)
 
-    With ``expanding`` each filing is standardized against the ticker's
-    filings dated on or before it only.
-    """
+
+def filing_zscore(signals: DataFrame) -> DataFrame:
+    """Standardize three metrics within each ticker's filings (population sd; 0 -> 1)."""
     w = Window.partitionBy("ticker")
-    if expanding:
-        w = w.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = []
-    for c in Z_METRICS:
-        sd = F.stddev_pop(c).over(w)
-        cols.append(((F.col(c) - F.avg(c).over(w)) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)).alias(c))
-    return signals.select("ticker", "pos", "date", cols[0], "efficiency_transform_ratio", cols[1], cols[2]).select(
-        "ticker", "pos", "date", *METRICS
+    z = {c: _standardized(c, F.avg(c).over(w), F.stddev_pop(c).over(w)) for c in Z_METRICS}
+    return signals.select("ticker", "pos", "date", *(z.get(c, F.col(c)) for c in METRICS))
+
+
+def filing_zscore_when_public(signals: DataFrame, n: int = config.FILINGS_PER_TICKER) -> DataFrame:
+    """Standardize each filing among the ``n`` newest that were public on its date.
+
+    ``signals`` holds every filing by the date it became public.  Filings of
+    one day see each other, and only the ``n`` newest of them stay, so later
+    filings never change a row.
+    """
+    newest = Window.partitionBy("ticker").orderBy("date", F.desc("pos")).rowsBetween(1 - n, Window.currentRow)
+    day = Window.partitionBy("ticker", "date")
+    stats = F.struct(*(f(c).over(newest).alias(f"{c}_{name}") for c in Z_METRICS for name, f in (("mean", F.avg), ("sd", F.stddev_pop))))
+    known = (
+        signals.withColumn("_stats", stats)
+        .withColumn("_place", F.row_number().over(day.orderBy("pos")))
+        .withColumn("_known", F.min_by("_stats", "pos").over(day))
+        .filter(F.col("_place") <= n)
     )
+    z = {c: _standardized(c, F.col(f"_known.{c}_mean"), F.col(f"_known.{c}_sd")) for c in Z_METRICS}
+    return known.select("ticker", "pos", "date", *(z.get(c, F.col(c)) for c in METRICS))
 
 
 def filing_date_mean(baskets: DataFrame, zscores: DataFrame) -> DataFrame:
@@ -83,18 +99,21 @@ def filing_date_mean(baskets: DataFrame, zscores: DataFrame) -> DataFrame:
     )
 
 
-def weekly_asof_filings(means: DataFrame, stale_days: int = config.FILING_STALE_DAYS) -> DataFrame:
+def weekly_asof_filings(means: DataFrame, stale_days: int = config.FILING_STALE_DAYS, through: Column | None = None) -> DataFrame:
     """basket_id, week, src_date and the four metrics on every Friday.
 
     Fridays run from the week of a basket's first filing date to that of
     its last.  Each takes the latest filing-date row on or before it if at
     most ``stale_days`` old, else NULLs.  Written as a union of spine and
     observations ordered by date (observations first on ties) with the
-    latest observation carried inside a struct.
+    latest observation carried inside a struct.  ``through`` is a Friday
+    up to which every basket's weeks run at least.
     """
     bounds = means.groupBy("basket_id").agg(
         friday_of(F.min("date")).alias("first_week"), friday_of(F.max("date")).alias("last_week")
     )
+    if through is not None:
+        bounds = bounds.withColumn("last_week", F.greatest("last_week", through))
     spine = week_spine(bounds).select(
         "basket_id", F.col("week").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast(
             "struct<d:date,ai_density:double,efficiency_transform_ratio:double,pricing_pressure:double,risk_language:double>"

@@ -528,9 +528,9 @@ def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
     Closes are taken as first released: a bar counts only if it was loaded
     by the end of its own week (Friday, 24:00 UTC), so later corrections and
     late deliveries never revise a week.  CSV downloads, fetched after every
-    week, are left out.  Scores winsorize with quantiles of the past only,
-    filings are dated when they became public and standardized against
-    earlier filings of the company.  Macro series carry no release times
+    week, are left out.  Scores winsorize with quantiles of the past only.
+    A company's filings are the newest that were public by each week, and
+    are standardized among themselves.  Macro series carry no release times
     and are taken as of their observation dates.
     """
     inputs = Inputs(spark, folder)

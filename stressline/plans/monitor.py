@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressline import config
+from stressline.functions.columns import friday_of
 from stressline.operators import backtest, baskets, composite, divergence, macro, market, narrative, panel, report, scoring, text, weekly
 from stressline.session import new_run_folder
 from stressline.sources import filings, prices
@@ -38,8 +39,8 @@ class Params:
     signal_threshold: float = config.SIGNAL_THRESHOLD
     signal_lookback: int = config.SIGNAL_LOOKBACK_ROWS
     point_in_time: bool = False
-    """Score each week only from what was known then: expanding quantiles,
-    filings dated when public and standardized against earlier filings."""
+    """Score each week only from what was known then: expanding quantiles, and
+    the newest filings that were public by then."""
 
 
 @dataclass
@@ -169,7 +170,8 @@ class Monitor:
     @cached_property
     def selected_filings(self) -> DataFrame:
         known = self.lookup.rows.filter("known").select("ticker", "cik")
-        return narrative.first_n_filings(known, self.eligible, self.document_metrics, self.params.filings_per_ticker)
+        n = None if self.params.point_in_time else self.params.filings_per_ticker
+        return narrative.first_n_filings(known, self.eligible, self.document_metrics, n)
 
     @cached_property
     def filing_signals(self) -> DataFrame:
@@ -179,7 +181,9 @@ class Monitor:
 
     @cached_property
     def filing_zscores(self) -> DataFrame:
-        return narrative.filing_zscore(self.filing_signals, expanding=self.params.point_in_time)
+        if self.params.point_in_time:
+            return narrative.filing_zscore_when_public(self.filing_signals, self.params.filings_per_ticker)
+        return narrative.filing_zscore(self.filing_signals)
 
     @cached_property
     def filing_means(self) -> DataFrame:
@@ -187,7 +191,9 @@ class Monitor:
 
     @cached_property
     def weekly_filings(self) -> DataFrame:
-        return narrative.weekly_asof_filings(self.filing_means)
+        # Weeks up to the last priced one, so that a later filing adds no week before it.
+        through = self.xs.select(friday_of(F.max("date"))).scalar() if self.params.point_in_time else None
+        return narrative.weekly_asof_filings(self.filing_means, through=through)
 
     @cached_property
     def narrative(self) -> DataFrame:

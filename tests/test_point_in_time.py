@@ -10,7 +10,7 @@ from stressline.sources.tables import Inputs
 
 from helpers import assert_frames_close
 
-CUT = date(2018, 6, 29)  # a Friday
+CUT = date(2025, 6, 27)  # a Friday
 
 
 def _pit_index(inputs):
@@ -20,10 +20,15 @@ def _pit_index(inputs):
     return Monitor(pit, params=Params(point_in_time=True)).index
 
 
-def test_earlier_weeks_ignore_later_bars(spark, data_root):
+def test_earlier_weeks_ignore_later_bars_and_filings(spark, data_root):
     inputs = Inputs(spark, f"{data_root}/sf0.01")
     full = jobs.point_in_time_index(spark, f"{data_root}/sf0.01").filter(F.col("week") <= F.lit(CUT))
     cut = inputs.with_table("price_bars", inputs.price_bars.filter(F.col("trade_date") <= F.lit(CUT)))
+    public = Monitor(inputs, params=Params(point_in_time=True)).eligible
+    assert public.filter(F.col("date") <= F.lit(CUT)).count() > 0
+    later = public.filter(F.col("date") > F.lit(CUT)).select("doc_url")
+    assert later.count() > 0
+    cut = cut.with_table("filing_documents", inputs.filing_documents.join(later, "doc_url", "left_anti"))
     early = _pit_index(cut).filter(F.col("week") <= F.lit(CUT))
     got, want = full.toPandas(), early.toPandas()
     assert len(got) > 100
