@@ -35,8 +35,11 @@ GROUP = 4096
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
-    """Majority of each bit over the XXH64 hashes of all word shingles, as a signed number."""
-    words = text.split()
+    """Majority of each bit over the XXH64 hashes of all word shingles, as a signed number.
+
+    A-Z count as a-z; words are what stands between ASCII blanks.
+    """
+    words = text.lower().split()
     if not words:
         return 0
     size = min(shingle, len(words))

@@ -11,7 +11,8 @@ from stressline.llm.contamination import contaminated_words
 
 
 def direct_fingerprint(text):
-    words = (text or "").encode().split()
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    words = [w.encode() for w in words]
     runs = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
     hashes = [xxhash.xxh64_intdigest(r, 42) for r in runs]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
@@ -48,7 +49,7 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
         for _ in range(k % 3):
             words[rng.randrange(90)] = "x"
         texts.append(" ".join(words))
-    texts += ["", None, " \n", "one two", "one  two", "é ü"]
+    texts += ["", None, " \n", "one two", "one  two", "One TWO", "é ü", "É Ü"]
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(0, texts[0], 7)]
     got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string, fingerprint int")).collect()
     prints = [direct_fingerprint(t) for t in texts]
