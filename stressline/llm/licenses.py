@@ -156,9 +156,13 @@ def resolved(found: list[Place]) -> list[Place]:
     """``found`` without places inside another of higher priority, or of the same one and longer."""
     order = sorted(found, key=lambda p: (-p.rule.priority, p.first - p.end, p.first))
     stay: list[Place] = []
+    # By word, the places that stay and hold it: at most one a rule, however long the text.
+    over: dict[int, list[Place]] = {}
     for place in order:
-        if not any(other.first <= place.first and place.end <= other.end and other.rule.label != place.rule.label for other in stay):
+        if not any(place.end <= other.end and other.rule.label != place.rule.label for other in over.get(place.first, ())):
             stay.append(place)
+            for word in range(place.first, place.end):
+                over.setdefault(word, []).append(place)
     return stay
 
 
@@ -172,9 +176,12 @@ def scan(text: bytes | None) -> tuple[int, int, int | None, int | None, str, str
     starts = [p.first for p in phrases]
     own = {p.rule.label for p in phrases}
     labels = own | {p.rule.label for p in stay}
+    certainty: dict[str, float] = {}
+    for p in found:
+        certainty[p.rule.label] = max(p.rule.certainty, certainty.get(p.rule.label, 0.0))
     doubt = 1.0
-    for label in labels:
-        doubt *= 1 - max((p.rule.certainty for p in found if p.rule.label == label), default=0)
+    for label in sorted(labels):
+        doubt *= 1 - certainty[label]
     return len(words), len(phrases), min(starts, default=None), max(starts, default=None), ",".join(sorted(own)), ",".join(sorted(labels)), 1 - doubt
 
 

@@ -37,9 +37,10 @@ LOOKALIKES |= dict.fromkeys("­​‌‍⁠﻿", "")
 
 _word = "|".join(DIGIT_WORDS)
 _name = r"[A-Za-z0-9-]"
+# Blanks before a bracket are tried from the first one only, so that long runs of them cost no search.
 _DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<={_name})\s+at\s+(?={_name}+(?:\s+dot\s+|\s*[\[({{<]\s*dot)))"
-    rf"|(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<={_name})\s+dot\s+(?={_name}))"
+    rf"(?P<at>(?:(?<!\s)\s+)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<={_name})\s+at\s+(?={_name}+(?:\s+dot\s+|\s*[\[({{<]\s*dot)))"
+    rf"|(?P<dot>(?:(?<!\s)\s+)?[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<={_name})\s+dot\s+(?={_name}))"
     rf"|(?P<digits>\b(?:plus[\s-]+)?(?:{_word})(?:[\s-]+(?:{_word})){{6,}}\b)"
     rf"|(?P<looks>[{re.escape(''.join(LOOKALIKES))}])",
     re.IGNORECASE,
@@ -143,10 +144,13 @@ def disguised_spans(text: str, plain: list[tuple[int, str, int]]) -> list[tuple[
     if not disguised(text):
         return []
     copy = Normalised(text)
+    # Plain spans of one kind never overlap, so only the first that ends later can overlap a new one.
+    known = {kind: [(s, e) for s, k, e in plain if k == kind] for kind in KINDS}
     found = []
     for start, kind, end in plain_spans(copy.text):
         first, last = copy.source(start, end)
-        if not any(k == kind and s < last and first < e for s, k, e in plain):
+        at = bisect_right(known[kind], first, key=lambda span: span[1])
+        if at == len(known[kind]) or known[kind][at][0] >= last:
             found.append((first, kind, last))
     return found
 
