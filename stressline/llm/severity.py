@@ -55,7 +55,7 @@ def sample_labels(labels: DataFrame, id_column: str, label_column: str, size: in
     return of_class(1).unionAll(of_class(0))
 
 
-def _fit(held: np.ndarray, grades: np.ndarray, n_grades: int, rounds: int = 400, penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def _fit(held: np.ndarray, grades: np.ndarray, n_grades: int, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by adaptive gradient steps."""
     n, m = held.shape
     state = np.concatenate([np.zeros(m), [1.0], np.zeros(n_grades - 2)])
