@@ -530,8 +530,8 @@ def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
     late deliveries never revise a week.  CSV downloads, fetched after every
     week, are left out.  Scores winsorize with quantiles of the past only.
     A company's filings are the newest that were public by each week, and
-    are standardized among themselves.  Macro series carry no release times
-    and are taken as of their observation dates.
+    are standardized among themselves.  Macro values count from the day of
+    their release, and revisions from theirs.
     """
     inputs = Inputs(spark, folder)
     week_end = F.date_add(F.next_day(F.date_sub(F.col("trade_date"), 1), "FRI"), 1).cast("timestamp")

@@ -23,7 +23,7 @@ from stressline.functions.columns import friday_of
 from stressline.operators import backtest, baskets, composite, divergence, macro, market, narrative, panel, report, scoring, text, weekly
 from stressline.session import new_run_folder
 from stressline.sources import filings, prices
-from stressline.sources.macro import macro_json_ingest
+from stressline.sources.macro import macro_json_ingest, macro_values_when_public
 from stressline.sources.store import TableStore
 from stressline.sources.tables import Inputs
 
@@ -40,7 +40,7 @@ class Params:
     signal_lookback: int = config.SIGNAL_LOOKBACK_ROWS
     point_in_time: bool = False
     """Score each week only from what was known then: expanding quantiles, and
-    the newest filings that were public by then."""
+    the newest filings and macro values that were public by then."""
 
 
 @dataclass
@@ -127,6 +127,8 @@ class Monitor:
     @cached_property
     def macro_rows(self) -> DataFrame:
         """series, date, value: the curated macro table."""
+        if self.params.point_in_time:
+            return self._stage("macro", lambda: macro_values_when_public(self.inputs.macro_releases))
         return self._stage("macro", lambda: self.macro_ingest.rows)
 
     @cached_property

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stressline.functions.columns import iso_date, numeric_or_null
@@ -55,3 +55,25 @@ def macro_json_ingest(payloads: DataFrame) -> MacroIngest:
     ).filter(F.col("date").isNotNull())
     rows = cells.groupBy("series", "date").agg(F.max_by("value", "pos").alias("value"))
     return MacroIngest(rows=rows, skipped=skipped)
+
+
+def macro_values_when_public(releases: DataFrame) -> DataFrame:
+    """series, date, value: the newest observation of each series that was public on a day.
+
+    A release counts from the day it came out, if no later observation was
+    public by then; missing values are no news.  As a release may fall on a day
+    without trading, its value also stands on the following days, up to the
+    next one or a week.  Rows without a series, a date or a release time are
+    left out.  Releases are reduced to one row per series and day first.
+    """
+    day = F.to_date("released_at")
+    news = releases.select(
+        F.col("series_name").alias("series"), "obs_date", "released_at", "release_id", day.alias("day"), numeric_or_null(F.col("value")).alias("value")
+    ).dropna(subset=["series", "obs_date", "day", "value"])
+    newest = F.struct("obs_date", "released_at", "release_id")
+    daily = news.groupBy("series", "day").agg(F.max("obs_date").alias("obs_date"), F.max_by("value", newest).alias("value"))
+    by_day = Window.partitionBy("series").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = daily.withColumn("latest", F.max("obs_date").over(so_far)).where("obs_date = latest")
+    until = F.least(F.date_add("day", 6), F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.date_add("day", 6)))
+    return current.withColumn("until", until).select("series", F.explode(F.sequence("day", "until")).alias("date"), "value")

@@ -74,6 +74,10 @@ class Inputs:
     def macro_payloads(self) -> DataFrame:
         return self.table("macro_payloads")
 
+    @property
+    def macro_releases(self) -> DataFrame:
+        return self.table("macro_releases")
+
     @property
     def directory_payloads(self) -> DataFrame:
         return self.table("directory_payloads")

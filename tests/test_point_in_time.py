@@ -20,7 +20,7 @@ def _pit_index(inputs):
     return Monitor(pit, params=Params(point_in_time=True)).index
 
 
-def test_earlier_weeks_ignore_later_bars_and_filings(spark, data_root):
+def test_earlier_weeks_ignore_later_bars_filings_and_releases(spark, data_root):
     inputs = Inputs(spark, f"{data_root}/sf0.01")
     full = jobs.point_in_time_index(spark, f"{data_root}/sf0.01").filter(F.col("week") <= F.lit(CUT))
     cut = inputs.with_table("price_bars", inputs.price_bars.filter(F.col("trade_date") <= F.lit(CUT)))
@@ -29,6 +29,7 @@ def test_earlier_weeks_ignore_later_bars_and_filings(spark, data_root):
     later = public.filter(F.col("date") > F.lit(CUT)).select("doc_url")
     assert later.count() > 0
     cut = cut.with_table("filing_documents", inputs.filing_documents.join(later, "doc_url", "left_anti"))
+    cut = cut.with_table("macro_releases", inputs.macro_releases.filter(F.to_date("released_at") <= F.lit(CUT)))
     early = _pit_index(cut).filter(F.col("week") <= F.lit(CUT))
     got, want = full.toPandas(), early.toPandas()
     assert len(got) > 100
