@@ -126,7 +126,8 @@ def spanning_links(values: np.ndarray, bits: int = MAX_BITS) -> list[tuple[int,
     while len(rest):
         root, front, rest = int(rest[0]), [rest[0]], rest[1:]
         while front and len(rest):
-            close = np.bitwise_count(rest ^ front.pop()) <= bits
+            # Of a signed number, the bits of its absolute value would be counted.
+            close = np.bitwise_count((rest ^ front.pop()).view(np.uint64)) <= bits
             if close.any():
                 front += list(rest[close])
                 links += [(root, int(v)) for v in rest[close]]

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import xxhash
 
 from stressline.llm import simhash
@@ -60,6 +61,17 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert simhash.near_duplicates(none).collect() == []
 
 
+def test_crowded_fingerprints_may_differ_in_the_top_bit():
+    rng = random.Random(5)
+    centres = [rng.getrandbits(64) for _ in range(4)]
+    near = [c ^ 1 << 63 ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) for c in centres for _ in range(15)]
+    far = [centres[0] ^ 0xF << 60]  # four bits, but one in the absolute value
+    prints = np.array(centres + near + far, np.uint64).view(np.int64)
+    nodes = sorted(set(prints.tolist()))
+    want = direct_components(nodes, lambda a, b: ((a ^ b) % 2**64).bit_count() <= 3)
+    assert {n: n for n in nodes} | {b: a for a, b in simhash.spanning_links(prints)} == want
+
+
 def test_contaminated_words_match_a_direct_search(spark):
     rng = random.Random(4)
     words = ["Aa", "b2", "é", "É", "d", "e"]
