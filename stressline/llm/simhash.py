@@ -13,6 +13,7 @@ segments misses nothing.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     n = len(words) - size + 1
     ones = np.zeros(64, np.int64)
     for _ in range(0, n, BLOCK):
-        hashes = b"".join([xxhash.xxh64_digest(b" ".join(r), SEED) for r, _ in zip(runs, range(BLOCK))])
+        hashes = b"".join([xxhash.xxh64_digest(b" ".join(r), SEED) for r in islice(runs, BLOCK)])
         ones += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > n).view(">i8")[0])
 

@@ -72,6 +72,14 @@ def test_crowded_fingerprints_may_differ_in_the_top_bit():
     assert {n: n for n in nodes} | {b: a for a, b in simhash.spanning_links(prints)} == want
 
 
+def test_long_texts_count_whole(monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK", 4)  # so that short texts have several blocks
+    rng = random.Random(6)
+    for size in range(60):
+        text = " ".join(rng.choices("abcdefghijklmnop", k=size))
+        assert simhash.fingerprint(text.encode()) % 2**64 == direct_fingerprint(text)
+
+
 def test_contaminated_words_match_a_direct_search(spark):
     rng = random.Random(4)
     words = ["Aa", "b2", "é", "É", "d", "e"]
