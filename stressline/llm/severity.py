@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stressline.llm.common import kept
 
-# Fitting reads at most this many labelled texts of each class and keeps at most
-# this many marks; scoring reads every text.
+# Fitting reads at most this many labelled texts of each class, weighted to stand
+# for all of it, and keeps at most this many marks; scoring reads every text.
 SAMPLE = 4_000
 MARKS = 1_000
 # A mark must tell the classes apart beyond what chance gives among millions of words.
@@ -48,16 +48,25 @@ class SeverityModel:
 
 
 def sample_labels(labels: DataFrame, id_column: str, label_column: str, size: int) -> DataFrame:
-    """(label_id, toxic): at most ``size`` labelled ids of each class, chosen by hash."""
+    """(label_id, toxic, weight): at most ``size`` labelled ids of each class, chosen by hash.
+
+    ``weight`` is the number of labelled ids of the class that each one stands for.
+    """
     rows = labels.select(F.col(id_column).alias("label_id"), F.col(label_column).cast("int").alias("toxic")).dropna()
-    rows = rows.groupBy("label_id").agg(F.max("toxic").alias("toxic"))
-    of_class = lambda toxic: rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("label_id"), "label_id").limit(size)
+    rows = kept(rows.groupBy("label_id").agg(F.max("toxic").alias("toxic")))
+    totals = {r["toxic"]: r["count"] for r in rows.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
+
+    def of_class(toxic: int) -> DataFrame:
+        chosen = rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("label_id"), "label_id").limit(size)
+        return chosen.withColumn("weight", F.lit(max(1.0, totals.get(toxic, 0) / size)))
+
     return of_class(1).unionAll(of_class(0))
 
 
-def _fit(held: np.ndarray, grades: np.ndarray, n_grades: int, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def _fit(held: np.ndarray, grades: np.ndarray, row_weights: np.ndarray, n_grades: int, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by adaptive gradient steps."""
     n, m = held.shape
+    share = (row_weights / row_weights.mean())[:, None]
     state = np.concatenate([np.zeros(m), [1.0], np.zeros(n_grades - 2)])
     mean, square = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, rounds + 1):
@@ -71,6 +80,7 @@ def _fit(held: np.ndarray, grades: np.ndarray, n_grades: int, rounds: int = 400,
         by_cut = np.zeros_like(full)
         by_cut[rows, grades + 1] -= slope[rows, grades + 1] / chance
         by_cut[rows, grades] += slope[rows, grades] / chance
+        by_cut *= share
         to_cuts = by_cut[:, 1:-1].mean(axis=0)
         to_sum = -by_cut.sum(axis=1)
         later = to_cuts[::-1].cumsum()[::-1]
@@ -92,14 +102,15 @@ def fit_severity(
     """Fit grades 0 (clean), 1 (mild) and 2 (severe) on a bounded sample of labelled texts.
 
     The labels tell toxic from clean only.  A labelled toxic text counts as
-    severe if it holds more distinct marks than the median toxic text.  Labels
+    severe if it holds more distinct marks than the median toxic text.  Sampled
+    texts are weighted, so that toxic ones are as rare as among all labels.  Labels
     that are NULL or have no text are ignored; without a telling mark every
     text gets severity near zero.
     """
     chosen = F.broadcast(sample_labels(labels, id_column, label_column, sample))  # at most 2 * sample rows
     held_by = F.udf(lambda t: sorted(features(t)), "array<string>", useArrow=True)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("sample_text")).join(chosen, F.col("id") == F.col("label_id"))
-    texts = kept(texts.select("id", "toxic", held_by("sample_text").alias("held")))
+    texts = kept(texts.select("id", "toxic", "weight", held_by("sample_text").alias("held")))
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
@@ -111,14 +122,14 @@ def fit_severity(
     names = [r["mark"] for r in telling.orderBy(F.desc("chi"), "mark").limit(marks).collect()]
     if not names:
         return SeverityModel({}, (5.0, 10.0))
-    rows = texts.select("toxic", F.array_intersect("held", F.array(*map(F.lit, names))).alias("held")).collect()  # the bounded sample
+    rows = texts.select("toxic", "weight", F.array_intersect("held", F.array(*map(F.lit, names))).alias("held")).collect()  # the bounded sample
     place = {name: k for k, name in enumerate(names)}
     held = np.zeros((len(rows), len(names)), np.float32)
     for k, row in enumerate(rows):
         held[k, [place[name] for name in row["held"]]] = 1
     toxic, marked = np.array([r["toxic"] for r in rows]), held.sum(axis=1)
     grades = toxic * (1 + (marked > np.median(marked[toxic == 1])))
-    weights, thresholds = _fit(held, grades.astype(int), 3)
+    weights, thresholds = _fit(held, grades.astype(int), np.array([r["weight"] for r in rows]), 3)
     return SeverityModel(dict(zip(names, map(float, weights))), tuple(map(float, thresholds)))
 
 

@@ -124,3 +124,16 @@ def test_severity_on_held_out_texts(spark):
     assert fit_severity(frame, labels.limit(0)).weights == {}
 
 
+def test_severity_of_a_smaller_sample_flags_no_more_clean_texts(spark):
+    # An invented insult that some clean texts hold, too.
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
+    rows = []
+    for i in range(4000):
+        toxic = i % 20 == 0
+        marked = rng.random() < (0.9 if toxic else 0.1)
+        rows.append((i, " ".join(rng.choices(words, k=20) + ["zurkel"] * marked), int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    clean = frame.where("toxic = 0")
+    flagged = [clean.where(severity(F.col("text"), fit_severity(frame, frame, sample=size))["toxic"]).count() for size in (4000, 200)]
+    assert flagged[1] <= flagged[0] < 40
