@@ -1,11 +1,13 @@
-"""Quality rules whose cutoffs are fixed by risk control on labelled texts.
-
-A rule rejects a text whose measure lies above a cutoff.  Cutoffs come from
-labelled good texts, for each stratum on its own: the strictest one is taken
-for which an exact binomial test excludes that more than the allowed share of
-good texts is rejected.  Tighter cutoffs reject more, so walking from lenient to
-strict up to the first failed test needs no correction; the error level is
-divided by the number of such walks, one per rule and stratum.
+"""A quality score whose cutoffs are fixed by risk control on labelled texts.
+
+The score tells how far a text's worst measure lies beyond what is usual.  Texts
+above a cutoff are rejected.  Cutoffs come from labelled good texts, for each
+stratum on its own: the strictest one is taken for which an exact binomial test
+excludes that more than the allowed share of good texts is rejected.  Tighter
+cutoffs reject more, so walking from lenient to strict up to the first failed
+test needs no correction; the error level is divided by the number of such
+walks, one per stratum.  One score for all measures needs far fewer labels than
+a cutoff for each: about 440 good texts a stratum if there are four.
 """
 
 from __future__ import annotations
@@ -21,18 +23,19 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# At most this share of a stratum's good texts may be rejected by all rules
-# together, but for one chance in twenty that any bound fails.
+# At most this share of a stratum's good texts may be rejected, but for one
+# chance in twenty that any stratum's bound fails.
 FALSE_REJECTIONS = 0.01
 ERROR_LEVEL = 0.05
 STEPS = 200
 
-# Shares between 0 and 1; the larger, the worse the text.
+# Shares, the larger the worse, each divided by the most that plain prose usually
+# has.  These units come from no labels, as the test of the cutoffs requires.
 MEASURES = {
-    "symbols": "n_symbols / greatest(word_chars, 1)",
-    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
-    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
-    "capitals": "n_capitals / greatest(word_chars, 1)",
+    "symbols": "n_symbols / greatest(word_chars, 1) / 0.1D",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1) / 0.3D",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1) / 0.2D",
+    "capitals": "n_capitals / greatest(word_chars, 1) / 0.3D",
 }
 
 
@@ -82,22 +85,19 @@ def _at_most(k: Column, n: Column, share: float) -> Column:
 
 
 def cutoffs(good: DataFrame, false_rejections: float = FALSE_REJECTIONS, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest safe cutoff of each rule.
+    """(stratum, cutoff): the strictest safe cutoff of each stratum.
 
-    ``good`` has a row per labelled good text: its stratum and the measures.
-    Rules without a safe cutoff, as with few labels, have no row.
+    ``good`` has a row per labelled good text: its ``stratum`` and ``score``.
+    Strata without a safe cutoff, as with few labels, have no row.
     """
-    strata = good.select("stratum").distinct().count()
-    share = false_rejections / len(MEASURES)
-    level = error_level / (len(MEASURES) * max(strata, 1))
-    each = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.ceil(F.col(rule) * STEPS).cast("int").alias("step")) for rule in MEASURES)))
-    steps = good.select("stratum", each.alias("m")).groupBy("stratum", "m.rule", "m.step").count()
-    # A cutoff at a step rejects what lies on later steps; those are few hundred rows a rule.
-    rule = Window.partitionBy("stratum", "rule")
-    later = F.coalesce(F.sum("count").over(rule.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    tested = steps.withColumn("n", F.sum("count").over(rule)).withColumn("rejected", later)
-    safe = F.when(F.col("rejected") <= F.col("n") * share, _at_most(F.col("rejected"), F.col("n"), share) <= level)
-    return tested.where(safe).groupBy("stratum", "rule").agg((F.min("step") / STEPS).alias("cutoff"))
+    level = error_level / max(good.select("stratum").distinct().count(), 1)
+    steps = good.groupBy("stratum", F.ceil(F.col("score") * STEPS).cast("int").alias("step")).count()
+    # A cutoff at a step rejects what lies on later steps; those are few thousand rows a stratum.
+    stratum = Window.partitionBy("stratum")
+    later = F.coalesce(F.sum("count").over(stratum.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tested = steps.withColumn("n", F.sum("count").over(stratum)).withColumn("rejected", later)
+    safe = F.when(F.col("rejected") <= F.col("n") * false_rejections, _at_most(F.col("rejected"), F.col("n"), false_rejections) <= level)
+    return tested.where(safe).groupBy("stratum").agg((F.min("step") / STEPS).alias("cutoff"))
 
 
 def judge_quality(
@@ -111,22 +111,19 @@ def judge_quality(
     """Counts, ``base_failed`` and ``kept`` for every row of ``documents``.
 
     A text fails at once with fewer than 50 words or if more than half of its
-    words lie in repeated windows.  The others are kept unless a measure lies
-    above its cutoff in their stratum; NULL is a stratum of its own.  An id that
-    is labelled twice is good only if all its labels say so.  Documents without
+    words lie in repeated windows.  The others are kept unless their score lies
+    above their stratum's cutoff; NULL is a stratum of its own, and a stratum
+    with too few labels has no cutoff.  An id that is labelled twice is good
+    only if all its labels say so.  Documents without
     an id or label are judged but teach nothing.  Other columns are ignored.
     """
     text = F.col(text_column)
     counts = documents.select(F.col(id_column).alias("id"), F.col(stratum_column).cast("string").alias("stratum"), *(c.alias(n) for n, c in text_counts(text).items()))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    counts = kept(counts.withColumn("base_failed", failed).withColumns({rule: F.expr(measure) for rule, measure in MEASURES.items()}))
+    counts = kept(counts.withColumn("base_failed", failed).withColumn("score", F.greatest(*map(F.expr, MEASURES.values()))))
     good = labels.groupBy(F.col(id_column).alias("good_id")).agg(F.min(label_column).alias("good")).where("good = 1")
-    limits = cutoffs(counts.where("NOT base_failed").join(good, F.col("id") == F.col("good_id")).select("stratum", *MEASURES))
-    limits = limits.groupBy(F.col("stratum").alias("of")).agg(*(F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"most_{r}") for r in MEASURES))
-    judged = counts.join(small(kept(limits)), F.col("stratum").eqNullSafe(F.col("of")), "left")
-    above = [F.coalesce(F.col(r) > F.col(f"most_{r}"), F.lit(False)) for r in MEASURES]
-    rejected = above[0]
-    for more in above[1:]:
-        rejected = rejected | more
+    limits = cutoffs(counts.where("NOT base_failed").join(good, F.col("id") == F.col("good_id")).select("stratum", "score"))
+    judged = counts.join(small(kept(limits.withColumnRenamed("stratum", "of"))), F.col("stratum").eqNullSafe(F.col("of")), "left")
+    rejected = F.coalesce(F.col("score") > F.col("cutoff"), F.lit(False))
     shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(F.col("id").alias(id_column), *shown, (~(F.col("base_failed") | rejected)).alias("kept"))

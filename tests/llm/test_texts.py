@@ -102,6 +102,15 @@ def test_quality_counts_and_safe_cutoffs(spark):
     assert few.kept
 
 
+def test_quality_cutoffs_with_few_labels(spark):
+    rng = random.Random(10)
+    fine = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    rows = [(1000 * k + i, fine() if i < 450 else fine().replace(" ", " ### "), lang) for k, lang in enumerate(["de", "en", "es", "fr"]) for i in range(460)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 1000 < 450)) for i, _, _ in rows], "doc_id int, quality int")
+    assert {r.doc_id for r in judge_quality(frame, labels).where("kept").collect()} == {i for i, _, _ in rows if i % 1000 < 450}
+
+
 def test_severity_on_held_out_texts(spark):
     # Invented insults and filler words.
     rng = random.Random(9)
