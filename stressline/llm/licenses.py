@@ -93,7 +93,7 @@ STATEMENTS = [
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
 # A text without any of these holds no statement.
-SIGNS = re.compile(r"licen[sc]|reserved|copyright|public domain|spdx|permission|redistribut|proprietary|unauthori|reproduced|no part|cc ?by|cc ?0|gpl|gfdl|mpl|epl|cddl|eupl|osl|afl|odbl|odc|pddl|creative commons")
+SIGNS = re.compile(r"licen[sc]|reserved|copyright|public domain|spdx|permission|redistribut|proprietary|unauthori|reproduced|no part|cc ?by|cc ?0|cc zero|wtfpl|gpl|gfdl|mpl|epl|cddl|eupl|osl|afl|odbl|odc|pddl|creative commons")
 
 
 @dataclass(frozen=True)

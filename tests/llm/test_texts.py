@@ -57,6 +57,14 @@ def test_licence_statements(spark):
     assert [tuple(r) for r in rows] == [(0, 0, None, None, "", "", 0.0)] * 2 + [(2, 0, None, None, "", "", 0.0)]
 
 
+def test_short_licence_names_alone_are_found():
+    names = "gpl lgpl agpl gfdl mpl epl cddl eupl osl afl odbl pddl wtfpl cc0".split()
+    for text, label in [(n, n) for n in names] + [("cc zero", "cc0"), ("odc by", "odc-by"), ("cc by nc", "cc-by-nc"), ("the unlicence", "unlicense")]:
+        assert label in scan(text.encode())[5].split(","), text
+    shown = "mit license|no rights reserved|is in the public domain|proprietary and confidential|unauthorised copying|no part of this|may not be reproduced"
+    assert all(scan(text.encode())[5] for text in shown.split("|"))
+
+
 def test_personal_data_plain_and_disguised(spark):
     # All addresses and numbers here are made up for the test.
     text = "é a.b@mail.example.com_x@c.de, 10.0.0.255 999.1.1.1, 4111 1111 1111 1111 +1 (555) 010-9999."
