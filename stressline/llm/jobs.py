@@ -14,15 +14,26 @@ from stressline.llm.common import read
 from stressline.llm.contamination import contaminated_words
 from stressline.llm.licenses import licence_statements
 from stressline.llm.line_runs import without_repeated_runs
+from stressline.llm.periodic_runs import collapse_runs
 from stressline.llm.personal_data import KINDS, personal_spans
 from stressline.llm.piece_counts import count_pieces
 from stressline.llm.quality import judge_quality
 from stressline.llm.sentence_pieces import load, read_model
 from stressline.llm.severity import fit_severity, severity
 from stressline.llm.simhash import near_duplicates
+from stressline.llm.url_rules import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Which pages to take: host, beginning of the path, verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
 
 def _model_path(tokenizer_folder: str | None) -> str:
     return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
@@ -110,3 +121,28 @@ def greedy_piece_counts(spark: SparkSession, folder: str, tokenizer_folder: str
     """Number of greedy word pieces in each document."""
     model = read_model(_model_path(tokenizer_folder))
     return read(spark, folder, "documents").select("doc_id", count_pieces(F.col("text"), model).alias("n_pieces"))
+
+
+def repeated_phrases(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the longest, and digests of all and of the collapsed text."""
+    found = documents.select("doc_id", collapse_runs(F.col("text")).alias("r")).select("doc_id", "r.*")
+    runs = F.arrays_zip("starts", "lengths", "periods")
+    # The longest comes first, then the least start, then the least period.
+    longest = F.array_min(F.transform(runs, lambda r: F.struct((-r["lengths"]).alias("back"), r["starts"].alias("start"), r["periods"].alias("period"))))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("starts", "lengths", "periods"))), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("starts").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.back")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.back DIV longest.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and path of each page's URL, the rule that decides on it and the verdict."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
