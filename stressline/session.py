@@ -14,6 +14,10 @@ BROADCAST_ROW_LIMIT = 200_000
 
 WORK_DIR_CONF = "spark.stressline.workDir"
 
+# Python workers take whole texts; a batch of many rows may hold no more than this.
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stressline") -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE on, no UI."""
@@ -37,11 +41,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC and make sure checkpoints have a home.
 
-    All dates in the inputs are UTC calendar dates.  The checkpoint folder is
+    Batches sent to Python workers are bounded by bytes, so that a worker's
+    memory doesn't follow the length of the texts.  All dates in the inputs are UTC calendar dates.  The checkpoint folder is
     taken from the session (``spark.checkpoint.dir``); only a local session
     without one gets a fresh temporary folder.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
