@@ -53,4 +53,4 @@ def small(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    return prepare(spark).read.parquet(f"{folder.rstrip('/')}/{table}.parquet")

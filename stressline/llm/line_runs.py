@@ -28,36 +28,42 @@ from stressline.llm.common import kept
 MIN_WORDS = 50
 
 
+# Lines that are sent back to Spark together, unless one text has more.
+LINES_AT_ONCE = 1 << 15
+
+
 def _line_table(min_words: int):
     """Function that turns batches of (id, text) into a row per line that has words."""
 
+    def of_text(text: bytes) -> list[np.ndarray] | None:
+        found = [line for line in text.split(b"\n") if line and not line.isspace()]
+        if not found:
+            return None
+        n = len(found)
+        words = np.array([len(line.split()) for line in found], np.int64)
+        upto = np.concatenate([[0], np.cumsum(words)])
+        # Lines of the shortest run of enough words that begins, and that ends, at each line.
+        ahead = np.searchsorted(upto, upto[:-1] + min_words) - np.arange(n)
+        back = np.arange(1, n + 1) - np.searchsorted(upto, upto[1:] - min_words, "right") + 1
+        hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(line) for line in found]), np.int64).reshape(-1, 2)
+        whole = np.full(n, np.array(xxhash.xxh64_intdigest(text), np.uint64).view(np.int64))
+        short = [np.arange(n), words, np.where(ahead + np.arange(n) <= n, ahead, 0), np.where(upto[1:] >= min_words, back, 0)]
+        return [whole, *(c.astype(np.int32) for c in short), hashes[:, 0], hashes[:, 1]]
+
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            places, parts, total = [], [], 0
             for at in range(batch.num_rows):
-                text = batch.column(1)[at].as_py()
-                found = [line for line in (text or b"").split(b"\n") if not line.isspace() and line]
-                if not found:
-                    continue
-                n = len(found)
-                words = np.array([len(line.split()) for line in found], np.int64)
-                upto = np.concatenate([[0], np.cumsum(words)])
-                # Lines of the shortest run of enough words that begins, and that ends, at each line.
-                ahead = np.searchsorted(upto, upto[:-1] + min_words) - np.arange(n)
-                back = np.arange(1, n + 1) - np.searchsorted(upto, upto[1:] - min_words, "right") + 1
-                hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(line) for line in found]), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(np.full(n, at))),
-                        pa.array(np.full(n, np.array(xxhash.xxh64_intdigest(text), np.uint64).view(np.int64))),
-                        pa.array(np.arange(n, dtype=np.int32)),
-                        pa.array(words.astype(np.int32)),
-                        pa.array(np.where(ahead + np.arange(n) <= n, ahead, 0).astype(np.int32)),
-                        pa.array(np.where(upto[1:] >= min_words, back, 0).astype(np.int32)),
-                        pa.array(np.ascontiguousarray(hashes[:, 0])),
-                        pa.array(np.ascontiguousarray(hashes[:, 1])),
-                    ],
-                    names=["id", "print", "at", "words", "ahead", "back", "high", "low"],
-                )
+                part = of_text(batch.column(1)[at].as_py() or b"")
+                if part:
+                    places.append(np.full(len(part[0]), at))
+                    parts.append(part)
+                    total += len(part[0])
+                if parts and (total >= LINES_AT_ONCE or at == batch.num_rows - 1):
+                    columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
+                    ids = batch.column(0).take(pa.array(np.concatenate(places)))
+                    yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "print", "at", "words", "ahead", "back", "high", "low"])
+                    places, parts, total = [], [], 0
 
     return lines
 
@@ -118,9 +124,12 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, id_column: s
         runs = runs.withColumn("place", F.expr(place)).join(ranks, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("print") == F.col("of_print")) & (F.col("place") == F.col("at")))
         runs = runs.withColumn(side, F.col("ranks")[F.col("level")]).drop("of_id", "of_print", "at", "ranks", "place")
     runs = kept(runs)
-    interval = ["size", "left", "right"]
-    earliest = runs.groupBy(*interval).agg(F.count("*").alias("members"), F.min(F.struct(*of_document, "start")).alias("earliest")).where("members > 1")
-    return runs.join(earliest, interval).where(F.struct(*of_document, "start") > F.col("earliest")).select(*of_document, "start", "size")
+    # Only the earliest of each interval are gathered, so however many copies a run has, they
+    # never meet in one task: what is not the earliest of its interval is a copy.
+    earliest = runs.groupBy("size", "left", "right").agg(F.min(F.struct(*of_document, "start")).alias("first"))
+    firsts = earliest.select(F.col("first.id").alias("of_id"), F.col("first.print").alias("of_print"), F.col("first.start").alias("of_start"), F.col("size").alias("of_size"))
+    own = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("print") == F.col("of_print")) & (F.col("start") == F.col("of_start")) & (F.col("size") == F.col("of_size"))
+    return runs.join(firsts, own, "left_anti").select(*of_document, "start", "size")
 
 
 def without_repeated_runs(

@@ -25,10 +25,10 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 MERGE_TYPE = 2
 LOWEST = float("-inf")
 
-# Entries kept per Python worker.  Pairs are forgotten all at once; of the words,
+# Entries kept per Python worker, some 50 MB when full.  Pairs are forgotten all at once; of the words,
 # those not met since the store was last full.
-WORDS_KEPT = 250_000
-PAIRS_KEPT = 1_000_000
+WORDS_KEPT = 50_000
+PAIRS_KEPT = 200_000
 LONGEST_KEPT = 64
 
 EACH_BYTE = "each-byte"

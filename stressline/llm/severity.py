@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from stressline.llm.common import kept
 
 # Fitting reads at most this many labelled texts of each class, weighted to stand
-# for all of it, and keeps at most this many marks; scoring reads every text.
+# for all of it; scoring reads every text.
 SAMPLE = 4_000
-MARKS = 1_000
 # A mark must tell the classes apart beyond what chance gives among millions of words.
 LEAST_CHI_SQUARE = 30.0
 
@@ -97,12 +96,12 @@ def fit_severity(
     text_column: str = "text",
     label_column: str = "toxic",
     sample: int = SAMPLE,
-    marks: int = MARKS,
 ) -> SeverityModel:
     """Fit grades 0 (clean), 1 (mild) and 2 (severe) on a bounded sample of labelled texts.
 
-    The labels tell toxic from clean only.  A labelled toxic text counts as
-    severe if it holds more distinct marks than the median toxic text.  Sampled
+    The labels tell toxic from clean only, so the upper grade is derived: a labelled
+    toxic text counts as severe if it holds more distinct marks than the median
+    toxic text.  A severity above 1 thus means much marked language.  Sampled
     texts are weighted, so that toxic ones are as rare as among all labels.  Labels
     that are NULL or have no text are ignored; without a telling mark every
     text gets severity near zero.
@@ -119,7 +118,7 @@ def fit_severity(
     n = bad + good
     chi = F.expr(f"{n}D * power(a * {good}D - b * {bad}D, 2) / ((a + b) * ({n}D - a - b + 0.5) * {bad}D * {good}D)")
     telling = counts.where(F.col("a") * good > F.col("b") * bad * 5).withColumn("chi", chi).where(F.col("chi") >= LEAST_CHI_SQUARE)
-    names = [r["mark"] for r in telling.orderBy(F.desc("chi"), "mark").limit(marks).collect()]
+    names = [r["mark"] for r in telling.orderBy(F.desc("chi"), "mark").collect()]  # of the bounded sample
     if not names:
         return SeverityModel({}, (5.0, 10.0))
     rows = texts.select("toxic", "weight", F.array_intersect("held", F.array(*map(F.lit, names))).alias("held")).collect()  # the bounded sample

@@ -64,31 +64,38 @@ def fingerprints(text: Column, shingle: int = SHINGLE) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _codewords() -> np.ndarray:
-    """For each 23-bit word, the number of the codeword within three bits of it."""
+def _remainders() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Remainders of the lower 12 and the upper 11 bits of a word, and the wrong bits by remainder.
+
+    The remainder of a word is that of its two parts together, and it tells which
+    three bits at most differ from the codeword.
+    """
     generator, width = 0b101011100011, 23
 
     def remainder(word: np.ndarray) -> np.ndarray:
-        word = word.copy()
         for bit in range(width - 1, 10, -1):
-            word ^= np.where(word >> bit & 1, generator << (bit - 11), 0)
+            word = word ^ np.where(word >> bit & 1, generator << (bit - 11), 0)
         return word
 
     errors = [0]
     for _ in range(3):
         errors += [e | 1 << b for e in errors for b in range(width) if not e >> b & 1]
         errors = list(dict.fromkeys(errors))
-    wrong = np.zeros(1 << 11, np.int64)
     patterns = np.array(errors, np.int64)
+    wrong = np.zeros(1 << 11, np.int64)
     wrong[remainder(patterns)] = patterns
-    words = np.arange(1 << width, dtype=np.int64)
-    return ((words ^ wrong[remainder(words)]) >> 11).astype(np.int16)
+    return remainder(np.arange(1 << 12)), remainder(np.arange(1 << 11) << 12), wrong
+
+
+def _codewords(words: np.ndarray) -> np.ndarray:
+    """For each 23-bit word, the number of the codeword within three bits of it."""
+    lower, upper, wrong = _remainders()
+    return (words ^ wrong[lower[words & 0xFFF] ^ upper[words >> 12]]) >> 11
 
 
 def _near(words: np.ndarray, width: int) -> np.ndarray:
     """Codeword numbers of each word and of all words one bit away, one row per word."""
-    table = _codewords()
-    return np.stack([table[words], *(table[words ^ (1 << b)] for b in range(width))], axis=1).astype(np.int64)
+    return _codewords(words[:, None] ^ np.array([0, *(1 << b for b in range(width))]))
 
 
 def _segments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +109,7 @@ def _key(pair: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def filed_keys(values: pd.Series) -> pd.Series:
     """The three keys, one per pair of segments, under which a fingerprint is filed."""
-    table = _codewords()
-    a, b, c = (table[s].astype(np.int64) for s in _segments(values.to_numpy(np.int64)))
+    a, b, c = (_codewords(s) for s in _segments(values.to_numpy(np.int64)))
     return pd.Series(list(np.stack([_key(0, a, b), _key(1, a, c), _key(2, b, c)], axis=1)))
 
 
