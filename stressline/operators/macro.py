@@ -40,18 +40,24 @@ def macro_features(calendar: DataFrame, macro: DataFrame, drawdown: DataFrame) -
     per-date macro table is as long as the series calendar, so it is
     broadcast behind a size check.
     """
-    wide = macro.filter(F.col("series").isin(config.SPREAD_SERIES, config.VOL_SERIES)).groupBy("date").agg(
+    has_spread = macro.select(F.max(F.col("series") == config.SPREAD_SERIES)).scalar()
+    base = calendar.join(macro_by_date(macro), "date", "left").withColumn("_has_spread", has_spread)
+    return carried_macro(base, drawdown)
+
+
+def macro_by_date(macro: DataFrame, *keys: str) -> DataFrame:
+    """keys, date, _hy, _vix: the spread and the volatility index side by side."""
+    return macro.filter(F.col("series").isin(config.SPREAD_SERIES, config.VOL_SERIES)).groupBy(*keys, "date").agg(
         F.max(F.when(F.col("series") == config.SPREAD_SERIES, F.col("value"))).alias("_hy"),
         F.max(F.when(F.col("series") == config.VOL_SERIES, F.col("value"))).alias("_vix"),
     )
-    has_spread = macro.select(F.max(F.col("series") == config.SPREAD_SERIES)).scalar()
-    base = calendar.join(wide, "date", "left").join(drawdown, ["basket_id", "date"], "left")
+
+
+def carried_macro(base: DataFrame, drawdown: DataFrame) -> DataFrame:
+    """Calendar rows with _hy, _vix and _has_spread, each value carried forward."""
     w = Window.partitionBy("basket_id").orderBy("date")
-    spread_src = F.when(F.coalesce(has_spread, F.lit(False)), F.col("_hy")).otherwise(F.col("drawdown"))
-    return base.select(
-        "basket_id",
-        "date",
-        ffill(spread_src, w).alias("hy_spread"),
-        ffill(F.col("_vix"), w).alias("vix"),
-        (~F.coalesce(has_spread, F.lit(False))).alias("used_fallback"),
+    has_spread = F.coalesce("_has_spread", F.lit(False))
+    spread = F.when(has_spread, F.col("_hy")).otherwise(F.col("drawdown"))
+    return base.join(drawdown, ["basket_id", "date"], "left").select(
+        "basket_id", "date", ffill(spread, w).alias("hy_spread"), ffill(F.col("_vix"), w).alias("vix"), (~has_spread).alias("used_fallback")
     )

@@ -92,7 +92,11 @@ def filing_zscore_when_public(signals: DataFrame, n: int = config.FILINGS_PER_TI
 
 def filing_date_mean(baskets: DataFrame, zscores: DataFrame) -> DataFrame:
     """basket_id, date, the four metric means and n_filings per filing date."""
-    members = listed_members(baskets)
+    return member_date_mean(listed_members(baskets), zscores)
+
+
+def member_date_mean(members: DataFrame, zscores: DataFrame) -> DataFrame:
+    """Like :func:`filing_date_mean`, for members given as (basket_id, ticker)."""
     j = members.join(zscores, "ticker")
     return j.groupBy("basket_id", "date").agg(
         *[F.avg(c).alias(c) for c in METRICS], F.count(F.lit(1)).cast("bigint").alias("n_filings")

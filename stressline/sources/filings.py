@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stressline.functions.columns import bound
+
 DIRECTORY_SCHEMA = "map<string, struct<ticker: string, cik_str: string>>"
 INDEX_SCHEMA = (
     "struct<filings: struct<recent: struct<form: array<string>, accessionNumber: array<string>, "
@@ -37,45 +39,44 @@ def _unpadded(cik):
     return F.coalesce(as_number.cast("string"), F.regexp_replace(cik, "^0+(?=.)", ""))
 
 
-def filing_index_ingest(indexes: DataFrame) -> DataFrame:
-    """One row per listed filing of each company's latest index download.
+def listed_filings(indexes: DataFrame) -> DataFrame:
+    """One row per filing of every index download: cik, fetched_at and the columns below.
 
-    Columns: cik, pos, form, accession, primary_document, report_date,
-    filing_date, doc_url.  Positions stop at the shortest of the five
-    arrays (a missing array counts as empty); pos 0 is the newest filing.
+    Each body is parsed once, where it is read; only its filings go on.  Positions
+    stop at the shortest of the five arrays, and a missing array counts as empty.
     """
-    latest = indexes.groupBy("cik").agg(F.max("fetched_at").alias("fetched_at"))
-    chosen = indexes.join(latest, ["cik", "fetched_at"], "left_semi").dropDuplicates(["cik", "fetched_at"])
-    recent = F.from_json("content", INDEX_SCHEMA).getField("filings").getField("recent")
-    parsed = chosen.select("cik", recent.alias("r"))
-    sizes = [F.coalesce(F.size(F.col(f"r.{a}")), F.lit(0)) for a in INDEX_ARRAYS]
-    sizes = [F.when(F.col(f"r.{a}").isNull(), F.lit(0)).otherwise(s) for a, s in zip(INDEX_ARRAYS, sizes)]
-    parsed = parsed.withColumn("_n", F.least(*sizes))
-    rows = parsed.filter(F.col("_n") > 0).select(
-        "cik", "r", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("pos")
-    )
+    recent = F.from_json("content", INDEX_SCHEMA)["filings"]["recent"]
 
-    def at(name: str):
-        return F.get(F.col(f"r.{name}"), F.col("pos"))
+    def filings(r):
+        n = F.least(*(F.when(r[a].isNull(), F.lit(0)).otherwise(F.size(r[a])) for a in INDEX_ARRAYS))
+        return F.slice(F.arrays_zip(*(r[a].alias(a) for a in INDEX_ARRAYS)), F.lit(1), n)
 
-    out = rows.select(
+    rows = indexes.select("cik", "fetched_at", F.posexplode(bound(recent, filings)).alias("pos", "f"))
+    form, accession, document, report_date, filing_date = (F.col("f")[a] for a in INDEX_ARRAYS)
+    doc_url = F.concat(F.lit("archives/data/"), _unpadded(F.col("cik")), F.lit("/"), F.replace(accession, F.lit("-"), F.lit("")), F.lit("/"), document)
+    return rows.select(
         "cik",
+        "fetched_at",
         F.col("pos").cast("bigint").alias("pos"),
-        at("form").alias("form"),
-        at("accessionNumber").alias("accession"),
-        at("primaryDocument").alias("primary_document"),
-        at("reportDate").alias("report_date"),
-        at("filingDate").alias("filing_date"),
+        form.alias("form"),
+        accession.alias("accession"),
+        document.alias("primary_document"),
+        report_date.alias("report_date"),
+        filing_date.alias("filing_date"),
+        doc_url.alias("doc_url"),
     )
-    doc_url = F.concat(
-        F.lit("archives/data/"),
-        _unpadded(F.col("cik")),
-        F.lit("/"),
-        F.replace(F.col("accession"), F.lit("-"), F.lit("")),
-        F.lit("/"),
-        F.col("primary_document"),
-    )
-    return out.withColumn("doc_url", doc_url)
+
+
+def filing_index_ingest(indexes: DataFrame) -> DataFrame:
+    """One row per listed filing of each company's latest index download.
+
+    Columns: cik, pos, form, accession, primary_document, report_date,
+    filing_date, doc_url; pos 0 is the newest filing.  Filings of older downloads
+    and copies are dropped after parsing, so no body is shuffled.
+    """
+    latest = indexes.groupBy("cik").agg(F.max("fetched_at").alias("fetched_at"))
+    rows = listed_filings(indexes).join(latest, ["cik", "fetched_at"], "left_semi")
+    return rows.dropDuplicates(["cik", "pos"]).drop("fetched_at")
 
 
 def _latest_fetch_order():

@@ -26,34 +26,22 @@ def macro_json_ingest(payloads: DataFrame) -> MacroIngest:
     Values that are not numeric (the '.' marker, empty, NaN) become NULL;
     unparseable dates are dropped; a repeated date keeps its last
     observation.  Series are named by ``series_name``, not the provider id.
-    The latest-download choice is a keyed aggregation; each body is parsed
-    and exploded where it is read.
+    Each body is parsed and exploded where it is read; observations of older
+    downloads are dropped afterwards, so that no body is shuffled.
     """
-    latest = payloads.groupBy("series_name").agg(F.max("fetched_at").alias("fetched_at"))
-    chosen = payloads.join(latest, ["series_name", "fetched_at"], "left_semi").dropDuplicates(["series_name", "fetched_at"])
-    parsed = chosen.select(
-        F.col("series_name").alias("series"),
-        F.col("content"),
-        F.from_json("content", OBSERVATIONS_SCHEMA).alias("j"),
-        F.get_json_object("content", "$").isNotNull().alias("is_json"),
-    )
-    obs = F.col("j.observations")
+    latest = payloads.groupBy("series_name").agg(F.max("fetched_at").alias("fetched_at")).withColumnRenamed("series_name", "series")
+    obs = F.from_json("content", OBSERVATIONS_SCHEMA)["observations"]
     reason = (
-        F.when(~F.col("is_json"), "not_json")
+        F.when(F.get_json_object("content", "$").isNull(), "not_json")
         .when(obs.isNull(), "no_observations")
         .when(F.size(obs) == 0, "empty")
     )
-    flagged = parsed.withColumn("reason", reason)
-    skipped = flagged.filter(F.col("reason").isNotNull()).select("series", "reason")
-    good = flagged.filter(F.col("reason").isNull())
-    cells = good.select("series", F.posexplode(obs).alias("pos", "o"))
-    cells = cells.select(
-        "series",
-        "pos",
-        iso_date(F.col("o.date")).alias("date"),
-        numeric_or_null(F.col("o.value")).alias("value"),
-    ).filter(F.col("date").isNotNull())
-    rows = cells.groupBy("series", "date").agg(F.max_by("value", "pos").alias("value"))
+    current = lambda rows: rows.join(latest, ["series", "fetched_at"], "left_semi")
+    named = [F.col("series_name").alias("series"), "fetched_at"]
+    skipped = current(payloads.select(*named, reason.alias("reason")).filter(F.col("reason").isNotNull())).select("series", "reason").distinct()
+    cells = payloads.select(*named, F.posexplode(obs).alias("pos", "o"))
+    cells = cells.select("series", "fetched_at", "pos", iso_date(F.col("o.date")).alias("date"), numeric_or_null(F.col("o.value")).alias("value"))
+    rows = current(cells.filter(F.col("date").isNotNull())).groupBy("series", "date").agg(F.max_by("value", "pos").alias("value"))
     return MacroIngest(rows=rows, skipped=skipped)
 
 

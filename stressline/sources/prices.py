@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stressline.functions.columns import bound, iso_date, numeric_or_null, strip_ws
-from stressline.session import small_side
 
 PREVIEW_BYTES = 200
 DATE_HEADERS = ("date", "data")
@@ -145,45 +144,46 @@ class CsvIngest:
     """ticker, dropped_lines: data lines dropped for an unparseable date."""
 
 
+def download_versions(payloads: DataFrame, baskets: DataFrame) -> DataFrame:
+    """ticker, payload_key, version, status of every download of a basket ticker.
+
+    ``version`` rises with the time of the download, then its length.
+    """
+    tickers = baskets.select(clean_ticker(F.col("ticker")).alias("ticker")).filter(F.col("ticker") != "").distinct()
+    triaged = with_layout(payloads).select("payload_key", _version().alias("version"), "status")
+    return triaged.join(tickers.withColumn("payload_key", download_key(F.col("ticker"))), "payload_key").distinct()
+
+
+def _version() -> Column:
+    return F.struct("fetched_at", F.length("content").alias("len"))
+
+
+def download_lines(payloads: DataFrame) -> DataFrame:
+    """payload_key, version, line_pos, date, close of every data line of usable downloads."""
+    ok = with_layout(payloads).filter(F.col("status") == "ok")
+    lines = ok.select("payload_key", _version().alias("version"), "header_i", "date_pos", "close_pos", F.explode("lines").alias("l")).filter(F.col("l.i") > F.col("header_i"))
+    fields = F.split(F.col("l.line"), ",")
+    return lines.select(
+        "payload_key",
+        "version",
+        F.col("l.i").alias("line_pos"),
+        iso_date(F.get(fields, F.col("date_pos") - 1)).alias("date"),
+        numeric_or_null(F.get(fields, F.col("close_pos") - 1)).alias("close"),
+    )
+
+
 def price_csv_ingest(payloads: DataFrame, baskets: DataFrame) -> CsvIngest:
     """Parse the latest usable CSV download of every basket ticker.
 
     Downloads are matched to tickers by their key; only the latest download
-    per key counts.  The key table and the latest-download table have a few
-    short columns and are broadcast up to a checked number of rows, so the
-    CSV bodies are not shuffled; beyond it the join shuffles them once.
+    per key counts.  Every body is parsed where it is read, and older downloads
+    are dropped by their parsed lines, so that no body is shuffled.
     """
-    tickers = (
-        baskets.select(clean_ticker(F.col("ticker")).alias("ticker"))
-        .filter(F.col("ticker") != "")
-        .distinct()
-        .withColumn("payload_key", download_key(F.col("ticker")))
-    )
-    tickers = small_side(tickers)
-    matched = payloads.join(tickers, "payload_key")
-    latest = matched.groupBy("payload_key").agg(
-        F.max(F.struct("fetched_at", F.length("content").alias("len"))).alias("m")
-    )
-    latest = latest.select("payload_key", F.col("m.fetched_at").alias("fetched_at"), F.col("m.len").alias("len"))
-    chosen = matched.join(
-        small_side(latest),
-        (matched.payload_key == latest.payload_key)
-        & (matched.fetched_at == latest.fetched_at)
-        & (F.length(matched.content) == latest.len),
-        "left_semi",
-    )
+    versions = download_versions(payloads, baskets)
+    latest = versions.groupBy("ticker", "payload_key").agg(F.max("version").alias("version"))
+    quarantine = versions.join(latest, ["ticker", "payload_key", "version"], "left_semi").filter(F.col("status") != "ok").select("ticker", "payload_key", "status")
     # Copies of one download give equal lines, which the aggregations below merge.
-    triaged = with_layout(chosen)
-    quarantine = triaged.filter(F.col("status") != "ok").select("ticker", "payload_key", "status").distinct()
-    ok = triaged.filter(F.col("status") == "ok").select("ticker", "header_i", "date_pos", "close_pos", F.explode("lines").alias("l"))
-    data = ok.select("ticker", "date_pos", "close_pos", "header_i", "l.i", "l.line").filter(F.col("i") > F.col("header_i"))
-    fields = F.split(F.col("line"), ",")
-    parsed = data.select(
-        "ticker",
-        F.col("i").alias("line_pos"),
-        iso_date(F.get(fields, F.col("date_pos") - 1)).alias("date"),
-        numeric_or_null(F.get(fields, F.col("close_pos") - 1)).alias("close"),
-    )
+    parsed = download_lines(payloads).join(latest, ["payload_key", "version"])
     dropped = parsed.groupBy("ticker").agg(F.count_distinct(F.when(F.col("date").isNull(), F.col("line_pos"))).cast("bigint").alias("dropped_lines"))
     rows = (
         parsed.filter(F.col("date").isNotNull())

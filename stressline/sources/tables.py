@@ -86,6 +86,10 @@ class Inputs:
     def filing_index_payloads(self) -> DataFrame:
         return self.table("filing_index_payloads")
 
+    @property
+    def filing_index_snapshots(self) -> DataFrame:
+        return self.table("filing_index_snapshots")
+
     @property
     def filing_documents(self) -> DataFrame:
         return self.table("filing_documents")
