@@ -10,7 +10,9 @@ values (a few flags).
 
 from __future__ import annotations
 
+import datetime
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from stressline.operators import backtest, baskets, composite, divergence, market, narrative, panel, report, scoring, text, weekly
 from stressline.plans.monitor import Monitor, Params, coverage_check as _coverage
 from stressline.plans import outputs
+from stressline.plans.dated_runs import DatedRuns, month_end_fridays
 from stressline.session import new_run_folder, shared_root
 from stressline.sources import filings, prices
 from stressline.sources.store import TableStore, input_state
@@ -522,6 +525,14 @@ def late_data_restatement(spark: SparkSession, folder: str, cutoff: str = LATE_C
     return outputs.restatement(a, b)
 
 
+def index_revision_history(spark: SparkSession, folder: str, run_dates: Sequence[datetime.date] = month_end_fridays(2026)) -> DataFrame:
+    """Every week's index as each past run published it, and its change since the run before.
+
+    A run sees only what was known by the end of its date.
+    """
+    return DatedRuns(Inputs(spark, folder), run_dates=run_dates).revisions
+
+
 def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly index per basket from what was known at each week's end.
 
