@@ -77,6 +77,7 @@ LEXICON_CATEGORIES = ("ai", "efficiency", "transform", "pricing", "risk")
 SIGNAL_THRESHOLD = 70.0
 SIGNAL_LOOKBACK_ROWS = 30
 EVENT_QUANTILE = 0.1
+OUTCOME_WEEKS = 13
 SWEEP_THRESHOLDS = tuple(float(t) for t in range(50, 95, 5))
 
 # Report.

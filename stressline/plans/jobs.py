@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stressline.operators import backtest, baskets, composite, divergence, market, narrative, panel, report, scoring, text, weekly
+from stressline.operators import backtest, baskets, composite, divergence, market, narrative, outcomes, panel, report, scoring, text, weekly, wording
 from stressline.plans.monitor import Monitor, Params, coverage_check as _coverage
-from stressline.plans import outputs
+from stressline.plans import comparisons, outputs
 from stressline.plans.dated_runs import DatedRuns, month_end_fridays
 from stressline.session import new_run_folder, shared_root
 from stressline.sources import filings, prices
@@ -29,6 +29,7 @@ from stressline.streaming import feeds
 
 LATE_CUTOFF = "2026-12-01 00:00:00"
 ASOF_DATE = "2024-06-28"
+REPORT_DATE = "2026-06-26"
 
 
 def _monitor(spark: SparkSession, folder: str, **kw) -> Monitor:
@@ -163,6 +164,12 @@ def narrative_features(spark: SparkSession, folder: str) -> DataFrame:
     return _monitor(spark, folder).narrative
 
 
+def filing_language_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each report's wording changed from the company's previous one of its form."""
+    m = _monitor(spark, folder)
+    return wording.filing_language_change(m.eligible, m.inputs.filing_documents)
+
+
 # ---- baskets and prices -----------------------------------------------------------
 
 def ticker_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +404,17 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.threshold_sweep(m.index, m.events)
 
 
+def stress_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how soon stress in one component is followed by stress in another."""
+    return outcomes.stress_propagation(_monitor(spark, folder).scores)
+
+
+def regime_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns and deepest losses of each basket in the 13 weeks after weeks of each regime."""
+    m = _monitor(spark, folder)
+    return outcomes.regime_outcomes(m.index, m.growth)
+
+
 # ---- report ----------------------------------------------------------------------
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -525,6 +543,22 @@ def late_data_restatement(spark: SparkSession, folder: str, cutoff: str = LATE_C
     return outputs.restatement(a, b)
 
 
+def asof_report_run(spark: SparkSession, folder: str, asof: str = REPORT_DATE) -> DataFrame:
+    """Whole report as of a past date, with every output file; one row per basket with weeks by then."""
+    store = TableStore(spark, new_run_folder(spark, "report"))
+    return outputs.WeeklyRun(_monitor(spark, folder, store=store)).report_until(asof)
+
+
+def settings_comparison(spark: SparkSession, folder: str, settings: Mapping[str, comparisons.Setting] = comparisons.SETTINGS) -> DataFrame:
+    """Every basket's weekly index under several user settings, and how far each shifts it."""
+    return comparisons.settings_comparison(_monitor(spark, folder), settings)
+
+
+def member_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each basket's latest index against that of the basket without one of its members."""
+    return comparisons.member_influence(_monitor(spark, folder))
+
+
 def index_revision_history(spark: SparkSession, folder: str, run_dates: Sequence[datetime.date] = month_end_fridays(2026)) -> DataFrame:
     """Every week's index as each past run published it, and its change since the run before.
 

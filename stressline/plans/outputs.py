@@ -127,7 +127,8 @@ class WeeklyRun:
         summ, _ = self.store.build("summary", lambda: report.summary(report.latest_snapshot(index, components)))
         movers = lambda: report.top_movers(report.delta_sigma(components))
         expl, _ = self.store.build("explanation", lambda: report.explanation(index, components, movers(), summ))
-        self.store.build("chart_range", lambda: report.since_or_all(index))
+        chart, _ = self.store.build("chart_range", lambda: report.since_or_all(index))
+        self.store.build("chart_components", lambda: components.join(chart, ["basket_id", "week"], "left_semi"))
         write_summary_json(summ, f"{root}/report/summary")
         write_history_json(index, f"{root}/report/history")
         write_timeseries_csv(report.timeseries_table(index, components), f"{root}/report/timeseries")
@@ -143,3 +144,19 @@ class WeeklyRun:
             F.when(ok, F.col("regime")).alias("regime"),
             F.when(ok, F.size("triggers")).cast("int").alias("n_triggers"),
         )
+
+    def report_until(self, asof: str) -> DataFrame:
+        """Write the report of the weeks up to ``asof``; one row per basket that has any.
+
+        basket_id, week, index, regime, n_weeks, top_mover, containment, callout and
+        triggers, all of the latest week kept.
+        """
+        self.report(asof)
+        kept = self.monitor.index.filter(F.col("week") <= F.lit(asof).cast("date"))
+        weeks = kept.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_weeks"))
+        summ = self.store.read("summary").select("basket_id", "index", "regime")
+        why = self.store.read("explanation").select(
+            "basket_id", "week", F.get("movers", F.lit(0))["name"].alias("top_mover"), "containment", "callout", "triggers"
+        )
+        joined = weeks.join(summ, "basket_id").join(why, "basket_id")
+        return joined.select("basket_id", "week", "index", "regime", "n_weeks", "top_mover", "containment", "callout", "triggers")

@@ -107,3 +107,25 @@ def test_late_data_restatement_matches_two_runs(spark, folder):
     want = diff[["basket_id", "week", "index_before", "index_after"]]
     got = jobs.late_data_restatement(spark, folder).toPandas()
     assert_frames_close(got, want, ["basket_id", "week"], rel=1e-12)
+
+
+def test_report_of_a_past_date_holds_only_its_weeks(spark, data_root):
+    folder, asof = f"{data_root}/odd", "2026-06-26"
+    got = jobs.asof_report_run(spark, folder, asof).toPandas().set_index("basket_id")
+    m = Monitor(Inputs(spark, folder))
+    until = F.col("week") <= F.lit(asof).cast("date")
+    index, scores = m.index.filter(until), m.scores.filter(until)
+    kept = index.toPandas().sort_values("week")
+    latest = kept.groupby("basket_id").last()
+    assert sorted(got.index) == sorted(latest.index) and len(got) > 0
+    assert (got["n_weeks"] == kept.groupby("basket_id").size().reindex(got.index)).all()
+    movers = report.top_movers(report.delta_sigma(scores)).filter("rank = 1").toPandas().set_index("basket_id")["name"]
+    rules = {
+        "containment": report.containment(index, scores).toPandas().set_index(["basket_id", "week"])["fires"],
+        "callout": report.sector_callout(index, scores).toPandas().set_index(["basket_id", "week"])["fires"],
+        "triggers": report.stress_triggers(index, scores).toPandas().set_index(["basket_id", "week"])["triggers"],
+    }
+    for basket, row in got.iterrows():
+        assert (row["week"], row["index"], row["regime"]) == tuple(latest.loc[basket, ["week", "index", "regime"]])
+        assert row["top_mover"] == movers.get(basket)
+        assert all(list(row[k]) == list(v[basket, row["week"]]) if k == "triggers" else row[k] == v[basket, row["week"]] for k, v in rules.items())
