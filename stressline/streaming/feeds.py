@@ -1,7 +1,7 @@
 """Streaming upkeep of the curated latest-bar table and of filing metrics.
 
-Both read their raw table as a file stream and keep a keyed table current
-with :class:`KeyedLatestStore`: bars keyed by (ticker, trade_date) under
+Both read their raw table as a file stream and keep a keyed table current,
+one partition per micro-batch: bars keyed by (ticker, trade_date) under
 the dedup order (latest load, then larger bar id), documents keyed by
 doc_url under the latest-fetch order.  Documents are reduced to their
 four metrics inside the micro-batch, so no text is stored or shuffled.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stressline.operators import text
 from stressline.sources.prices import clean_ticker
 from stressline.sources.store import TableStore
-from stressline.streaming.upsert import KeyedLatestStore, latest_by, run_file_stream
+from stressline.streaming.upsert import current_rows, latest_by, run_file_stream
 
 BAR_SCHEMA = (
     "bar_id bigint, ticker string, trade_date date, open double, high double, low double, "
@@ -36,49 +36,13 @@ def reduce_bars(batch: DataFrame) -> DataFrame:
     return latest_by(b, ["ticker", "trade_date"], F.struct("loaded_at", "bar_id"), values)
 
 
-def bar_store(spark: SparkSession, root: str, compact_every: int = 20) -> KeyedLatestStore:
-    return KeyedLatestStore(spark, root, ["ticker", "trade_date"], reduce_bars, compact_every)
-
-
-def latest_bars(store: KeyedLatestStore) -> DataFrame:
-    """The curated table in the columns of the batch dedup job."""
-    m = store.merged()
-    if m is None:
-        return store.spark.createDataFrame([], BAR_SCHEMA.replace("feed string, ", "") + ", n_deliveries bigint").select(
-            "ticker", "trade_date", "open", "high", "low", "close", "volume", "bar_id", "loaded_at", "n_deliveries"
-        )
-    return m.select(
-        "ticker", "trade_date", *[F.col(f"w.{c}").alias(c) for c in ("open", "high", "low", "close", "volume", "bar_id", "loaded_at")],
-        F.col("n").alias("n_deliveries"),
-    )
-
-
 def price_bars_stream_upsert(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the bar files in ``source`` into the curated table under ``root``."""
-    store = bar_store(spark, f"{root}/table")
-    run_file_stream(spark, source, BAR_SCHEMA, store, f"{root}/checkpoint", max_files_per_trigger)
-    return latest_bars(store)
-
-
-def document_store(spark: SparkSession, root: str, lexicon: text.Lexicon, compact_every: int = 20) -> KeyedLatestStore:
-    def reduce(batch: DataFrame) -> DataFrame:
-        ok = F.col("http_status") == 200
-        counted = text.with_counts(batch.select("doc_url", "cik", "fetched_at", "http_status", "html"), lexicon)
-        scored = counted.withColumn("m", F.when(ok, F.struct(*text.metric_columns()))).withColumn("o", text.fetch_order())
-        return latest_by(scored.select("doc_url", "cik", "http_status", "m", "o"), ["doc_url"], F.col("o"), F.struct("cik", "http_status", "m"))
-
-    return KeyedLatestStore(spark, root, ["doc_url"], reduce, compact_every)
-
+    """Stream the bar files in ``source`` into the table under ``root``.
 
-def document_metrics_table(store: KeyedLatestStore) -> tuple[DataFrame, DataFrame]:
-    """(metrics of usable documents, quarantine of documents whose latest fetch failed)."""
-    m = store.merged()
-    if m is None:
-        empty = store.spark.createDataFrame([], "doc_url string, ai_density double, efficiency_transform_ratio double, pricing_pressure double, risk_language double")
-        return empty, store.spark.createDataFrame([], "doc_url string, cik string, http_status int")
-    good = m.filter(F.col("w.http_status") == 200).select("doc_url", *[F.col(f"w.m.{c}").alias(c) for c in text.METRICS])
-    bad = m.filter(F.col("w.http_status") != 200).select("doc_url", F.col("w.cik").alias("cik"), F.col("w.http_status").alias("http_status"))
-    return good, bad
+    Returns the current table in the columns of the batch dedup job.
+    """
+    run_file_stream(spark, source, BAR_SCHEMA, reduce_bars, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger)
+    return current_rows(spark, f"{root}/table", ["ticker", "trade_date"]).select("ticker", "trade_date", "w.*", F.col("n").alias("n_deliveries"))
 
 
 def filing_documents_stream_metrics(
@@ -89,8 +53,14 @@ def filing_documents_stream_metrics(
     Documents whose latest fetch failed are written to the table ``quarantine``
     under ``root``.
     """
-    store = document_store(spark, f"{root}/table", lexicon)
-    run_file_stream(spark, source, DOCUMENT_SCHEMA, store, f"{root}/checkpoint", max_files_per_trigger)
-    metrics, failed = document_metrics_table(store)
-    TableStore(spark, root).write("quarantine", failed)
-    return metrics
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        ok = F.col("http_status") == 200
+        counted = text.with_counts(batch.select("doc_url", "cik", "fetched_at", "http_status", "html"), lexicon)
+        scored = counted.withColumn("m", F.when(ok, F.struct(*text.metric_columns()))).withColumn("o", text.fetch_order())
+        return latest_by(scored.select("doc_url", "cik", "http_status", "m", "o"), ["doc_url"], F.col("o"), F.struct("cik", "http_status", "m"))
+
+    run_file_stream(spark, source, DOCUMENT_SCHEMA, reduce, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger)
+    documents = current_rows(spark, f"{root}/table", ["doc_url"]).select("doc_url", "w.*")
+    TableStore(spark, root).write("quarantine", documents.filter("http_status <> 200").select("doc_url", "cik", "http_status"))
+    return documents.filter("http_status = 200").select("doc_url", "m.*")

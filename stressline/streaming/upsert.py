@@ -1,105 +1,23 @@
 """Keyed latest-row tables kept current from Structured Streaming micro-batches.
 
-Each micro-batch is reduced to one row per key (the winning row under a
-fixed order, plus a delivery count) and written as a committed delta
-folder named by its batch id.  A replayed batch id finds its commit and
-changes nothing, so a restart that re-runs the last batch neither loses
-nor double counts rows.  The current table is the keyed merge of the
-newest compacted base and the deltas after it: ``max_by`` on the order
-and a sum of counts, both partially aggregated before the shuffle.  Every
-``compact_every`` batches the merge is written as a new base, so reads
-stay proportional to the table, not to the number of batches.
-
-Because the winner is chosen by the order alone, a late or re-delivered
-row replaces the stored one exactly when it wins that order, whatever
-batch it arrives in.
+Each micro-batch is reduced to one row per key, the winner under a fixed order with
+a count of deliveries, and overwrites the partition of its batch id.  Spark runs a
+batch again under the same id and with the same files, so a replay after a restart
+writes what was there before.  The current table is one aggregation over all
+partitions.
+
+Because the winner is chosen by the order alone, a late or re-delivered row replaces
+the stored one exactly when it wins that order, whatever batch it arrives in.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stressline.sources.store import is_file, list_names, touch
-
-DELTA = "d"
-BASE = "b"
-
-
-class KeyedLatestStore:
-    """A table with one row per key, merged from per-batch deltas.
-
-    ``reduce`` turns a micro-batch into (keys..., o, w, n): ``o`` the order
-    struct, ``w`` the winning row's values and ``n`` the rows it stands for.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: list[str],
-        reduce: Callable[[DataFrame], DataFrame],
-        compact_every: int = 20,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.reduce = reduce
-        self.compact_every = compact_every
-
-    # ---- layout -------------------------------------------------------------
-    def _commits(self) -> list[tuple[str, int, str]]:
-        """(kind, batch id, folder name) of every committed delta and base."""
-        out = []
-        for name in list_names(self.spark, f"{self.root}/_commits"):
-            kind, batch, _ = name.split("-", 2)
-            out.append((kind, int(batch), name))
-        return out
-
-    def committed(self, batch_id: int) -> bool:
-        return any(k == DELTA and b == batch_id for k, b, _ in self._commits())
-
-    def _write(self, kind: str, batch_id: int, df: DataFrame) -> None:
-        name = f"{kind}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}")
-        touch(self.spark, f"{self.root}/_commits/{name}")
-
-    # ---- reads ----------------------------------------------------------------
-    def _parts(self) -> list[str]:
-        commits = self._commits()
-        bases = sorted((b, n) for k, b, n in commits if k == BASE)
-        since = bases[-1][0] if bases else -1
-        parts = [bases[-1][1]] if bases else []
-        seen: set[int] = set()
-        for k, b, n in sorted(commits, key=lambda c: (c[1], c[2])):
-            if k == DELTA and b > since and b not in seen:
-                seen.add(b)
-                parts.append(n)
-        return parts
-
-    def merged(self) -> DataFrame | None:
-        """keys..., o, w, n: one row per key over base and later deltas."""
-        parts = self._parts()
-        if not parts:
-            return None
-        rows = self.spark.read.parquet(*[f"{self.root}/data/{p}" for p in parts])
-        return rows.groupBy(*self.keys).agg(
-            F.max_by("w", "o").alias("w"), F.max("o").alias("o"), F.sum("n").cast("bigint").alias("n")
-        )
-
-    # ---- the micro-batch sink -----------------------------------------------------
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; a batch id that is already committed is skipped."""
-        if self.committed(batch_id):
-            return
-        self._write(DELTA, batch_id, self.reduce(batch))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            merged = self.merged()
-            if merged is not None:
-                self._write(BASE, batch_id, merged.select(*self.keys, "o", "w", "n"))
+from stressline.sources.store import is_file
 
 
 def latest_by(batch: DataFrame, keys: list[str], order: Column, values: Column) -> DataFrame:
@@ -109,19 +27,31 @@ def latest_by(batch: DataFrame, keys: list[str], order: Column, values: Column)
     )
 
 
+def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """keys..., w, n: the winning row of every key over all batches so far."""
+    rows = spark.read.parquet(table)
+    return rows.groupBy(*keys).agg(F.max_by("w", "o").alias("w"), F.sum("n").cast("bigint").alias("n"))
+
+
 def run_file_stream(
     spark: SparkSession,
     source: str,
     schema: str,
-    store: KeyedLatestStore,
+    reduce: Callable[[DataFrame], DataFrame],
+    table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Consume every Parquet file now in ``source`` into ``store``, then stop.
+    """Consume every Parquet file now in ``source`` into ``table``, then stop.
 
-    The checkpoint records which files each batch took, so a later call
-    with the same checkpoint picks up only files added since.
+    ``reduce`` turns a micro-batch into the rows of :func:`latest_by`.  The
+    checkpoint records which files each batch took, so a later call with the same
+    checkpoint picks up only files added since.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -131,10 +61,5 @@ def run_file_stream(
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         stream = reader.parquet(source)
-    q = (
-        stream.writeStream.foreachBatch(store.apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()

@@ -1,5 +1,7 @@
 """Streamed upkeep equals the batch jobs, across batches, restarts and replays."""
 
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -23,25 +25,23 @@ def _split(df, folder, parts, order):
 
 
 def test_bar_stream_equals_dedup_with_restart_and_replay(spark, data_root):
-    inputs = Inputs(spark, f"{data_root}/odd")
-    bars = inputs.price_bars
+    bars = Inputs(spark, f"{data_root}/odd").price_bars
     run = tempfile.mkdtemp(prefix="bars-stream-")
     cut = bars.select(F.percentile_approx("loaded_at", 0.6)).first()[0]
-    early = _split(bars.filter(F.col("loaded_at") <= F.lit(cut)), f"{run}/src", 4, "loaded_at")
-    store = feeds.bar_store(spark, f"{run}/table", compact_every=3)
-    from stressline.streaming.upsert import run_file_stream
-
-    run_file_stream(spark, early, feeds.BAR_SCHEMA, store, f"{run}/ckpt", max_files_per_trigger=1)
+    source = _split(bars.filter(F.col("loaded_at") <= F.lit(cut)), f"{run}/src", 4, "loaded_at")
+    feeds.price_bars_stream_upsert(spark, source, run, max_files_per_trigger=1)
     # Later deliveries arrive as new files; the restarted stream takes only those.
-    bars.filter(F.col("loaded_at") > F.lit(cut)).repartition(3).write.mode("append").parquet(early)
-    run_file_stream(spark, early, feeds.BAR_SCHEMA, store, f"{run}/ckpt", max_files_per_trigger=2)
-    before = feeds.latest_bars(store).toPandas()
-    # A batch re-run after a restart keeps its id and changes nothing.
-    store.apply(bars.limit(50), 0)
-    after = feeds.latest_bars(store).toPandas()
+    bars.filter(F.col("loaded_at") > F.lit(cut)).repartition(3).write.mode("append").parquet(source)
     want = prices.price_bars_dedup(bars).toPandas()
-    assert_frames_close(before, want, BAR_KEYS)
-    assert_frames_close(after, want, BAR_KEYS)
+    assert_frames_close(feeds.price_bars_stream_upsert(spark, source, run, max_files_per_trigger=2).toPandas(), want, BAR_KEYS)
+    # Without its mark the last batch counts as stopped half-way, and is run again.
+    done = sorted(glob.glob(f"{run}/checkpoint/commits/[0-9]*"), key=lambda path: int(os.path.basename(path)))
+    written = os.stat(f"{run}/table/batch_id={len(done) - 1}/_SUCCESS").st_mtime_ns
+    assert len(done) == 6
+    os.remove(done[-1])
+    os.remove(f"{run}/checkpoint/commits/.{len(done) - 1}.crc")
+    assert_frames_close(feeds.price_bars_stream_upsert(spark, source, run).toPandas(), want, BAR_KEYS)
+    assert os.stat(f"{run}/table/batch_id={len(done) - 1}/_SUCCESS").st_mtime_ns > written
 
 
 def test_document_stream_equals_batch_metrics(spark, data_root):
