@@ -67,9 +67,9 @@ def member_frames(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION
     return m.select("basket_id", "bucket", "ticker", "date", valid.alias("valid"), "mu", "sd", "vals")
 
 
-def _crowding_values(returns: DataFrame, xs: DataFrame, n: int) -> DataFrame:
-    frames = member_frames(returns, xs, n).filter("valid")
-    cells = frames.select("basket_id", "date", "mu", "sd", F.posexplode("vals").alias("pos", "v"))
+def crowding_of(frames: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
+    """basket_id, date, ai_crowding_corr of every date with a valid frame of :func:`member_frames`."""
+    cells = frames.filter("valid").select("basket_id", "date", "mu", "sd", F.posexplode("vals").alias("pos", "v"))
     z = (F.col("v") - F.col("mu")) / F.col("sd")
     # The partial average runs inside each (basket, bucket) partition, so a
     # bucket's members collapse to one row per (date, frame row) before the
@@ -86,13 +86,13 @@ def crowding(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION_WIND
     NULL when no member is valid.  Partial aggregation on (basket, date,
     frame row) keeps the shuffle at ``n`` rows per date and map task.
     """
-    crowd = _crowding_values(returns, xs, n)
+    crowd = crowding_of(member_frames(returns, xs, n), n)
     return member_dates(xs).select("basket_id", "date").join(crowd, ["basket_id", "date"], "left")
 
 
 def divergence_features(returns: DataFrame, xs: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
     """basket_id, date, ai_dispersion, ai_crowding_corr on member dates."""
-    crowd = _crowding_values(returns, xs, n)
+    crowd = crowding_of(member_frames(returns, xs, n), n)
     return member_dates(xs).join(crowd, ["basket_id", "date"], "left").select(
         "basket_id", "date", "ai_dispersion", "ai_crowding_corr"
     )

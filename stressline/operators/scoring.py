@@ -9,8 +9,12 @@ from the sorted frame array (at most ``window`` doubles per row).
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stressline import config
 from stressline.functions.columns import clip, finite_or_null, median_of_sorted, past_rows
@@ -65,12 +69,41 @@ def winsorize(
     The quantiles cover the whole history, or with ``expanding`` only the
     rows up to and including the current week (no look-ahead).
     """
-    frame = _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow) if expanding else _series()
-    q = F.percentile(F.col("value"), F.array(F.lit(q_low), F.lit(q_high))).over(frame)
-    d = panel.withColumn("_q", q)
+    if expanding:
+        return _clipped_by_past(panel, q_low, q_high)
+    d = panel.withColumn("_q", F.percentile(F.col("value"), F.array(F.lit(q_low), F.lit(q_high))).over(_series()))
     return d.withColumn("clipped", clip(F.col("value"), F.get("_q", 0), F.get("_q", 1))).drop("_q")
 
 
+def _clipped_by_past(panel: DataFrame, q_low: float, q_high: float) -> DataFrame:
+    """Clip each value to the quantiles of its series so far.
+
+    The values met so far stay in order, each new one being put in its place, so a
+    week costs no new sort of all weeks before it.
+    """
+
+    def clip_series(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("week")
+        held: list[float] = []
+
+        def quantile(q: float) -> float:
+            place = q * (len(held) - 1)
+            low = int(place)
+            return held[low] + (place - low) * (held[min(low + 1, len(held) - 1)] - held[low])
+
+        clipped = []
+        for value in rows["value"]:
+            if pd.isna(value):
+                clipped.append(None)
+                continue
+            insort(held, value)
+            clipped.append(min(max(value, quantile(q_low)), quantile(q_high)))
+        return rows.assign(clipped=pd.Series(clipped, index=rows.index, dtype="float64"))
+
+    schema = StructType([*panel.schema.fields, StructField("clipped", DoubleType())])
+    return panel.groupBy(*KEYS).applyInPandas(clip_series, schema)
+
+
 def with_robust_z(d: DataFrame, x: str, window: int, out: str = "z") -> DataFrame:
     """Adds the trailing robust z-score of column ``x`` over ``window`` rows.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stressline.operators import backtest, baskets, composite, divergence, market, narrative, outcomes, panel, report, scoring, text, weekly, wording
 from stressline.plans.monitor import Monitor, Params, coverage_check as _coverage
 from stressline.plans import comparisons, outputs
-from stressline.plans.dated_runs import DatedRuns, month_end_fridays
+from stressline.plans.dated_runs import DatedRuns, PointInTime, month_end_fridays
 from stressline.session import new_run_folder, shared_root
 from stressline.sources import filings, prices
 from stressline.sources.store import TableStore, input_state
@@ -568,22 +568,15 @@ def index_revision_history(spark: SparkSession, folder: str, run_dates: Sequence
 
 
 def point_in_time_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly index per basket from what was known at each week's end.
-
-    Closes are taken as first released: a bar counts only if it was loaded
-    by the end of its own week (Friday, 24:00 UTC), so later corrections and
-    late deliveries never revise a week.  CSV downloads, fetched after every
-    week, are left out.  Scores winsorize with quantiles of the past only.
-    A company's filings are the newest that were public by each week, and
-    are standardized among themselves.  Macro values count from the day of
-    their release, and revisions from theirs.
+    """Weekly index per basket from what was known at each week's end (Friday, 24:00 UTC).
+
+    Late bars, corrections and CSV downloads count from the week in which they
+    arrived and never revise an earlier one.  Scores winsorize with quantiles of
+    the past only.  A company's filings are the newest that were public by each
+    week, and are standardized among themselves.  Macro values count from the day
+    of their release, and revisions from theirs.
     """
-    inputs = Inputs(spark, folder)
-    week_end = F.date_add(F.next_day(F.date_sub(F.col("trade_date"), 1), "FRI"), 1).cast("timestamp")
-    bars = inputs.price_bars.filter(F.col("loaded_at") < week_end)
-    no_downloads = inputs.price_payloads.limit(0)
-    pit = inputs.with_table("price_bars", bars).with_table("price_payloads", no_downloads)
-    m = Monitor(pit, params=Params(point_in_time=True))
+    m = PointInTime(Inputs(spark, folder), params=Params(point_in_time=True))
     return m.index.select("basket_id", "week", "index", "band_lower", "band_upper", "regime")
 
 

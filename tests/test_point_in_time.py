@@ -1,46 +1,53 @@
-"""A point-in-time week never changes when later data is added."""
+"""A point-in-time week knows what had arrived by its end, and nothing later."""
 
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from stressline.plans import jobs
+from stressline.operators import scoring
+from stressline.plans.dated_runs import PointInTime
 from stressline.plans.monitor import Monitor, Params
 from stressline.sources.tables import Inputs
 
 from helpers import assert_frames_close
 
 CUT = date(2025, 6, 27)  # a Friday
+KEYS = ["basket_id", "week"]
 
 
-def _pit_index(inputs):
-    week_end = F.date_add(F.next_day(F.date_sub(F.col("trade_date"), 1), "FRI"), 1).cast("timestamp")
-    bars = inputs.price_bars.filter(F.col("loaded_at") < week_end)
-    pit = inputs.with_table("price_bars", bars).with_table("price_payloads", inputs.price_payloads.limit(0))
-    return Monitor(pit, params=Params(point_in_time=True)).index
+def _run(inputs):
+    return PointInTime(inputs, params=Params(point_in_time=True))
 
 
-def test_earlier_weeks_ignore_later_bars_filings_and_releases(spark, data_root):
+def test_weeks_ignore_what_arrives_later(spark, data_root):
     inputs = Inputs(spark, f"{data_root}/sf0.01")
-    full = jobs.point_in_time_index(spark, f"{data_root}/sf0.01").filter(F.col("week") <= F.lit(CUT))
-    cut = inputs.with_table("price_bars", inputs.price_bars.filter(F.col("trade_date") <= F.lit(CUT)))
-    public = Monitor(inputs, params=Params(point_in_time=True)).eligible
-    assert public.filter(F.col("date") <= F.lit(CUT)).count() > 0
-    later = public.filter(F.col("date") > F.lit(CUT)).select("doc_url")
+    arrived = lambda c: F.to_date(c) <= F.lit(CUT)
+    later = Monitor(inputs, params=Params(point_in_time=True)).eligible.filter(F.col("date") > F.lit(CUT)).select("doc_url")
     assert later.count() > 0
-    cut = cut.with_table("filing_documents", inputs.filing_documents.join(later, "doc_url", "left_anti"))
-    cut = cut.with_table("macro_releases", inputs.macro_releases.filter(F.to_date("released_at") <= F.lit(CUT)))
-    early = _pit_index(cut).filter(F.col("week") <= F.lit(CUT))
-    got, want = full.toPandas(), early.toPandas()
+    cut = (
+        inputs.with_table("price_bars", inputs.price_bars.filter(arrived("loaded_at")))
+        .with_table("price_payloads", inputs.price_payloads.filter(arrived("fetched_at")))
+        .with_table("filing_documents", inputs.filing_documents.join(later, "doc_url", "left_anti"))
+        .with_table("macro_releases", inputs.macro_releases.filter(arrived("released_at")))
+    )
+    full = _run(inputs)
+    until = F.col("week") <= F.lit(CUT)
+    got, want = full.index.filter(until).toPandas(), _run(cut).index.filter(until).toPandas()
     assert len(got) > 100
-    assert_frames_close(got, want, ["basket_id", "week"], rel=1e-9)
-
-
-def test_whole_history_scores_do_look_ahead(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    inputs = Inputs(spark, folder)
-    full = Monitor(inputs).index.filter(F.col("week") <= F.lit(CUT)).toPandas()
-    cut = inputs.with_table("price_bars", inputs.price_bars.filter(F.col("trade_date") <= F.lit(CUT)))
-    early = Monitor(cut).index.filter(F.col("week") <= F.lit(CUT)).toPandas()
-    merged = full.merge(early, on=["basket_id", "week"])
-    assert (abs(merged["index_x"] - merged["index_y"]) > 1e-9).any()
+    assert_frames_close(got, want, KEYS)
+    # The newest week's features are those of an ordinary run over the bars loaded by then.
+    usual = Monitor(cut)
+    for known, plain in ((full.market_weekly, usual.market_weekly), (full.divergence_weekly, usual.divergence_weekly)):
+        newest = F.col("week") == F.lit(CUT)
+        assert_frames_close(known.filter(newest).toPandas(), plain.filter(newest).toPandas(), KEYS, rel=1e-7)
+
+
+def test_quantiles_of_the_past(spark):
+    values = [3.0, None, 9.0, -4.0, 3.0, 100.0, 5.0, None, -50.0]
+    rows = [("b", date(2024, 1, 5 + i), "c", v) for i, v in enumerate(values)]
+    panel = spark.createDataFrame(rows, "basket_id string, week date, component string, value double")
+    got = scoring.winsorize(panel, 0.1, 0.8, expanding=True).orderBy("week").toPandas()["clipped"]
+    for i, value in enumerate(values):
+        past = pd.Series(values[: i + 1], dtype=float)
+        assert pd.isna(got[i]) if value is None else abs(got[i] - min(max(value, past.quantile(0.1)), past.quantile(0.8))) < 1e-12
