@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stressline.operators.text import clean_text, fetch_order
+from stressline.operators.text import clean_text, fetch_order, usable_fetches
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -21,13 +21,6 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return counts.join(latest, ["doc_url", "fetch"]).select("doc_url", "word", F.expr("total DIV copies").alias("n"))
 
 
-def usable_fetches(documents: DataFrame) -> DataFrame:
-    """doc_url, fetch, copies of each document's latest fetch, if it succeeded."""
-    copies = documents.groupBy("doc_url", fetch_order().alias("fetch")).agg(F.count(F.lit(1)).alias("copies"))
-    latest = copies.groupBy("doc_url").agg(F.max(F.struct("fetch", "copies")).alias("l"))
-    return latest.select("doc_url", "l.fetch", "l.copies").filter("fetch.ok")
-
-
 def filing_language_change(eligible: DataFrame, documents: DataFrame) -> DataFrame:
     """cik, pos, form, date, prev_pos, similarity, n_new_words of every eligible report with text.
 

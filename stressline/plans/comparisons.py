@@ -36,13 +36,6 @@ SETTINGS = {
 }
 
 
-def _with_stages(monitor: Monitor, source: Monitor, names: tuple[str, ...]) -> Monitor:
-    """``monitor`` with the named stages of ``source`` in place of its own."""
-    for name in names:
-        setattr(monitor, name, getattr(source, name))
-    return monitor
-
-
 def _stored(monitor: Monitor, *names: str) -> None:
     """Write stages that several runs read, so that none works them out again."""
     for name in names:
@@ -58,25 +51,24 @@ def settings_comparison(monitor: Monitor, settings: Mapping[str, Setting] = SETT
     daily features, those with equal numbers of filings also the weekly inputs, and
     those with equal scoring parameters the scores.
     """
-    _stored(monitor, "market_weekly", "divergence_weekly", "macro_weekly", "document_metrics")
+    _stored(monitor, "market_weekly", "divergence_weekly", "macro_weekly")
     panels: dict[int, Monitor] = {}
     scored: dict[Params, Monitor] = {}
 
     def run_of(params: Params) -> Monitor:
         if params.filings_per_ticker not in panels:
-            panel = dataclasses.replace(monitor, params=params)
-            shared = ("market_weekly", "divergence_weekly", "macro_weekly", "document_metrics", "lookup", "eligible")
-            panels[params.filings_per_ticker] = _with_stages(panel, monitor, shared)
+            panel = dataclasses.replace(monitor, params=params).with_stages_of(monitor, "market_weekly", "divergence_weekly", "macro_weekly", "lookup", "eligible")
             _stored(panel, "feature_panel")
+            panels[params.filings_per_ticker] = panel
         if params not in scored:
-            scored[params] = _with_stages(dataclasses.replace(monitor, params=params), panels[params.filings_per_ticker], ("feature_panel",))
+            scored[params] = dataclasses.replace(monitor, params=params).with_stages_of(panels[params.filings_per_ticker], "feature_panel")
         return scored[params]
 
     def index_of(setting: Setting) -> DataFrame:
         run = run_of(setting.params)
         if setting.equal_weights:
             weights = monitor.inputs.component_weights.withColumn("weight", F.lit(1.0))
-            run = _with_stages(dataclasses.replace(run, inputs=monitor.inputs.with_table("component_weights", weights)), run, ("scored",))
+            run = dataclasses.replace(run, inputs=monitor.inputs.with_table("component_weights", weights)).with_stages_of(run, "scored")
         return run.index
 
     rows = [index_of(s).select(F.lit(name).alias("setting"), "basket_id", "week", "index", "regime") for name, s in settings.items()]
@@ -111,7 +103,7 @@ def member_influence(monitor: Monitor) -> DataFrame:
     latest = monitor.index.groupBy("basket_id").agg(F.max("week").alias("week"), F.max_by("index", "week").alias("index"))
     members = members.join(latest, "basket_id").select("basket_id", "ticker", "week", "index")
     entries = without_each_ticker(monitor.inputs.baskets, members)
-    reduced = _with_stages(dataclasses.replace(monitor, inputs=monitor.inputs.with_table("baskets", entries), store=None), monitor, OF_TICKERS)
+    reduced = dataclasses.replace(monitor, inputs=monitor.inputs.with_table("baskets", entries), store=None).with_stages_of(monitor, *OF_TICKERS)
     lacking = reduced.index.select("basket_id.basket_id", F.col("basket_id.without").alias("ticker"), "week", F.col("index").alias("index_without"))
     joined = members.join(lacking, ["basket_id", "ticker", "week"], "left")
     return joined.select("basket_id", "ticker", "week", "index", "index_without", (F.col("index") - F.col("index_without")).alias("influence"))

@@ -61,9 +61,8 @@ def price_bars_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_close_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The curated close per (ticker, date), written clustered by ticker and read back."""
-    m = _monitor(spark, folder)
     store = TableStore(spark, new_run_folder(spark, "curated"))
-    return store.write("prices", m.close_panel, cluster_by=["ticker", "date"])
+    return _monitor(spark, folder, store=store, stored=frozenset({"prices"})).close_panel
 
 
 def macro_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,9 +321,8 @@ def logistic_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_scores(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """The ten weekly component scores per basket, written as a component table."""
-    m = _monitor(spark, folder, params=params)
     store = TableStore(spark, new_run_folder(spark, "components"))
-    return store.write("components", m.scores, cluster_by=["basket_id", "component", "week"])
+    return _monitor(spark, folder, params=params, store=store, stored=frozenset({"scored"})).scores
 
 
 def weighted_composite(spark: SparkSession, folder: str) -> DataFrame:
@@ -538,9 +536,10 @@ def late_data_restatement(spark: SparkSession, folder: str, cutoff: str = LATE_C
     """Weekly index values that change once bars loaded after ``cutoff`` count."""
     inputs = Inputs(spark, folder)
     before = inputs.with_table("price_bars", inputs.price_bars.filter(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp")))
-    a = Monitor(before).index
-    b = Monitor(inputs).index
-    return outputs.restatement(a, b)
+    full = Monitor(inputs)
+    # Only the bars differ: downloads, macro values and filings are shared.
+    early = Monitor(before).with_stages_of(full, "csv", "macro_rows", "filing_zscores", "narrative")
+    return outputs.restatement(early.index, full.index)
 
 
 def asof_report_run(spark: SparkSession, folder: str, asof: str = REPORT_DATE) -> DataFrame:

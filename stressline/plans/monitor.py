@@ -65,6 +65,12 @@ class Monitor:
         self.actions: dict[str, str] = {}
         self._scratch: TableStore | None = None
 
+    def with_stages_of(self, other: Monitor, *names: str) -> Monitor:
+        """This run with the named stages of another in place of its own."""
+        for name in names:
+            setattr(self, name, getattr(other, name))
+        return self
+
     def _stage(self, name: str, make: Callable[[], DataFrame], cluster_by: list[str] | None = None) -> DataFrame:
         """Commit a stage that later stages fork from, and read it back.
 
@@ -164,16 +170,22 @@ class Monitor:
     def document_text(self) -> filings.DocumentText:
         return filings.filing_document_text(self.inputs.filing_documents)
 
-    @cached_property
-    def document_metrics(self) -> DataFrame:
-        """Metrics of usable documents, computed before any text is shuffled."""
-        return self._stage("document_metrics", lambda: text.document_metrics(self.inputs.filing_documents, self.lexicon))
-
     @cached_property
     def selected_filings(self) -> DataFrame:
+        """The filings to score, chosen from short columns alone.
+
+        Stored, so that Spark knows how small the table is when it meets the documents.
+        """
         known = self.lookup.rows.filter("known").select("ticker", "cik")
         n = None if self.params.point_in_time else self.params.filings_per_ticker
-        return narrative.first_n_filings(known, self.eligible, self.document_metrics, n)
+        usable = text.usable_fetches(self.inputs.filing_documents)
+        return self._stage("selected_filings", lambda: narrative.first_n_filings(known, self.eligible, usable, n))
+
+    @cached_property
+    def document_metrics(self) -> DataFrame:
+        """Metrics of the selected filings' documents, computed where the text is read."""
+        chosen = self.selected_filings.select("doc_url").distinct()
+        return text.document_metrics(self.inputs.filing_documents.join(chosen, "doc_url", "left_semi"), self.lexicon)
 
     @cached_property
     def filing_signals(self) -> DataFrame:

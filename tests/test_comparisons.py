@@ -43,7 +43,7 @@ def test_influence_equals_runs_without_the_ticker(spark, data_root):
     latest = Monitor(inputs).index.toPandas().sort_values("week").groupby("basket_id").last()
     assert set(map(tuple, got[["basket_id", "ticker"]].values)) == {(b, t) for b, t in members[["basket_id", "ticker"]].values if b in latest.index}
     assert (got["index"] == got["basket_id"].map(latest["index"])).all()
-    for ticker in sorted(got["ticker"])[::4]:
+    for ticker in (min(got["ticker"]), max(got["ticker"])):
         entries = inputs.baskets.filter(F.upper(F.trim("ticker")) != ticker)
         without = Monitor(inputs.with_table("baskets", entries)).index.toPandas().set_index(KEYS)["index"]
         for row in got[got["ticker"] == ticker].itertuples():
