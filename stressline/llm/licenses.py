@@ -3,8 +3,8 @@
 A rule is a pattern over a text's words in lower case with single blanks
 between them.  Keywords decide first which rules are tried at all.  Where
 places overlap, a place inside another one of at least the same priority is
-suppressed, so that "gnu general public license version 3" is not also an
-unversioned licence.
+suppressed, so that a "lesser general public license" is not also a general one.
+A version is named beside its licence, as in "gpl,gpl-3".
 """
 
 from __future__ import annotations
@@ -37,12 +37,12 @@ FAMILIES = [
     ("bsd", r"bsd (?:style )?licen[sc]e", ("bsd",)),
     ("isc", r"isc licen[sc]e", ("isc",)),
     ("zlib", r"zlib(?: libpng)? licen[sc]e", ("zlib",)),
-    ("mpl", r"(?:mozilla public licen[sc]e|mpl)", ("mozilla", "mpl")),
-    ("epl", r"(?:eclipse public licen[sc]e|epl)", ("eclipse", "epl")),
+    ("mpl", r"mozilla public licen[sc]e", ("mozilla",)),
+    ("epl", r"eclipse public licen[sc]e", ("eclipse",)),
     ("cddl", r"(?:common development and distribution licen[sc]e|cddl)", ("development", "cddl")),
     ("eupl", r"(?:european union public licen[sc]e|eupl)", ("european", "eupl")),
-    ("osl", r"(?:open software licen[sc]e|osl)", ("open", "osl")),
-    ("afl", r"(?:academic free licen[sc]e|afl)", ("academic", "afl")),
+    ("osl", r"open software licen[sc]e", ("open",)),
+    ("afl", r"academic free licen[sc]e", ("academic",)),
     ("artistic", r"artistic licen[sc]e", ("artistic",)),
     ("bsl", r"boost software licen[sc]e", ("boost",)),
     ("busl", r"business source licen[sc]e", ("business",)),
@@ -66,10 +66,28 @@ FAMILIES = [
     ("cc0", r"(?:cc0|cc zero|creative commons zero)", ("cc0", "zero")),
 ]
 
+# label, identifier: names that also mean other things, so that they count only beside the word licence
+IDENTIFIERS = [
+    ("mit", "mit"),
+    ("apache", "apache"),
+    ("bsd", "bsd"),
+    ("isc", "isc"),
+    ("zlib", "zlib"),
+    ("mpl", "mpl"),
+    ("epl", "epl"),
+    ("osl", "osl"),
+    ("afl", "afl"),
+    ("psf", "psf"),
+    ("ofl", "ofl"),
+    ("artistic", "artistic"),
+    ("unlicense", "unlicense"),
+]
+BESIDE = r"(?:licen[sc]e(?:d|s)?(?: identifier)?(?: is)?(?: under)?(?: the)? {name}(?: [0-9]{{1,2}}){{0,2}}|{name}(?: [0-9]{{1,2}}){{0,2}} licen[sc]ed?)"
+
 # How a text refers to a licence: name of the form, pattern around the licence's name, priority, certainty
 FORMS = [
     ("tag", r"spdx licen[sc]e identifier {name}", 5, 1.0),
-    ("version", r"{name}(?: \(?v(?:ersion)? ?| version | v| )(?:[0-9]+)(?: [0-9])?(?: (?:or|only)(?: any)?(?: later)?(?: version)?)?(?: international| unported)?", 4, 0.95),
+    ("version", r"{name}(?: \(?v(?:ersion)? ?| version | v| )(?P<version>[0-9]{{1,2}})(?: (?P<minor>[0-9]))?(?: (?:or|only)(?: any)?(?: later)?(?: version)?)?(?: international| unported)?", 4, 0.95),
     ("grant", r"(?:licen[sc]ed|released|distributed|published|available|made available|redistribute(?: it)?) under (?:the |an? )?(?:terms of (?:the )?)?{name}", 3, 0.9),
     ("terms", r"(?:subject to|terms of|conditions of|governed by|see|copy of) (?:the |an? )?{name}", 2, 0.8),
     ("header", r"{name} (?:copyright|permission is hereby granted|terms and conditions|preamble)", 2, 0.8),
@@ -78,6 +96,9 @@ FORMS = [
 
 # label, pattern, words of which one must be there, priority, certainty
 STATEMENTS = [
+    ("apache", r"apache 2 0", ("apache",), 4, 0.9),
+    ("bsd-3-clause", r"bsd 3 clause", ("bsd",), 4, 0.9),
+    ("bsd-2-clause", r"bsd 2 clause", ("bsd",), 4, 0.9),
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", ("permission",), 5, 0.95),
     ("isc", r"permission to use copy modify and or distribute this software for any purpose", ("permission",), 5, 0.95),
     ("bsd", r"redistribution and use in source and binary forms with or without modification", ("redistribution",), 5, 0.95),
@@ -93,7 +114,7 @@ STATEMENTS = [
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
 # A text without any of these holds no statement.
-SIGNS = re.compile(r"licen[sc]|reserved|copyright|public domain|spdx|permission|redistribut|proprietary|unauthori|reproduced|no part|cc ?by|cc ?0|cc zero|wtfpl|gpl|gfdl|mpl|epl|cddl|eupl|osl|afl|odbl|odc|pddl|creative commons")
+SIGNS = re.compile(r"licen[sc]|reserved|copyright|public domain|spdx|permission|redistribut|proprietary|unauthori|reproduced|no part|apache 2|bsd [23]|cc ?by|cc ?0|cc zero|wtfpl|gpl|gfdl|mpl|epl|cddl|eupl|osl|afl|odbl|odc|pddl|creative commons")
 
 
 @dataclass(frozen=True)
@@ -108,11 +129,25 @@ class Rule:
 
 @dataclass(frozen=True)
 class Place:
-    """A rule's match: words from ``first`` up to ``end``."""
+    """A rule's match: words from ``first`` up to ``end``, and the version named there."""
 
     rule: Rule = field(repr=False)
     first: int
     end: int
+    version: str = ""
+
+    @property
+    def label(self) -> str:
+        return self.rule.label + self.version
+
+
+def _version(m: re.Match) -> str:
+    """The version in a match, as in '-3' or '-2.1'; empty without one."""
+    groups = m.groupdict()
+    if not groups.get("version"):
+        return ""
+    minor = groups["minor"] or "0"
+    return f"-{groups['version']}" + (f".{minor}" if minor != "0" else "")
 
 
 def _whole_words(pattern: str) -> re.Pattern:
@@ -125,6 +160,7 @@ def rules() -> tuple[Rule, ...]:
     found = [Rule(label, _whole_words(phrase), (phrase.split()[0],), 1, 0.5, True) for label, phrase in PHRASES]
     found += [Rule(label, _whole_words(pattern), words, priority, certainty) for label, pattern, words, priority, certainty in STATEMENTS]
     found += [Rule(label, _whole_words(form.format(name=name)), words, priority, certainty) for label, name, words in FAMILIES for _, form, priority, certainty in FORMS]
+    found += [Rule(label, _whole_words(BESIDE.format(name=name)), (name,), 4, 0.9) for label, name in IDENTIFIERS]
     return tuple(found)
 
 
@@ -149,7 +185,7 @@ def places(words: list[str]) -> Iterator[Place]:
         starts.append(starts[-1] + len(word) + 1)
     for rule in tried:
         for m in rule.pattern.finditer(text):
-            yield Place(rule, bisect_left(starts, m.start()), bisect_left(starts, m.end()))
+            yield Place(rule, bisect_left(starts, m.start()), bisect_left(starts, m.end()), _version(m))
 
 
 def resolved(found: list[Place]) -> list[Place]:
@@ -175,10 +211,10 @@ def scan(text: bytes | None) -> tuple[int, int, int | None, int | None, str, str
     stay = resolved(found)
     starts = [p.first for p in phrases]
     own = {p.rule.label for p in phrases}
-    labels = own | {p.rule.label for p in stay}
+    labels = own | {p.label for p in stay}
     certainty: dict[str, float] = {}
     for p in found:
-        certainty[p.rule.label] = max(p.rule.certainty, certainty.get(p.rule.label, 0.0))
+        certainty[p.label] = max(p.rule.certainty, certainty.get(p.label, 0.0))
     doubt = 1.0
     for label in sorted(labels):
         doubt *= 1 - certainty[label]
