@@ -38,8 +38,10 @@ LOOKALIKES |= dict.fromkeys("­​‌‍⁠﻿", "")
 _word = "|".join(DIGIT_WORDS)
 _name = r"[A-Za-z0-9-]"
 # Blanks before a bracket are tried from the first one only, so that long runs of them cost no search.
+_part = rf"(?:{_word})(?:[\s-]+(?:{_word})){{0,2}}"
 _DISGUISE = re.compile(
-    rf"(?P<at>(?:(?<!\s)\s+)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<={_name})\s+at\s+(?={_name}+(?:\s+dot\s+|\s*[\[({{<]\s*dot)))"
+    rf"(?P<address>\b{_part}(?:\s+dot\s+{_part}){{3}}\b)"
+    rf"|(?P<at>(?:(?<!\s)\s+)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<={_name})\s+at\s+(?={_name}+(?:\s+dot\s+|\s*[\[({{<]\s*dot)))"
     rf"|(?P<dot>(?:(?<!\s)\s+)?[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<={_name})\s+dot\s+(?={_name}))"
     rf"|(?P<digits>\b(?:plus[\s-]+)?(?:{_word})(?:[\s-]+(?:{_word})){{6,}}\b)"
     rf"|(?P<looks>[{re.escape(''.join(LOOKALIKES))}])",
@@ -126,9 +128,9 @@ class Normalised:
             return "@"
         if m["dot"]:
             return "."
-        if m["digits"]:
-            words = re.split(r"[\s-]+", m[0].lower())
-            return "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
+        if m["digits"] or m["address"]:
+            signs = DIGIT_WORDS | {"plus": "+", "dot": "."}
+            return "".join(signs[w] for w in re.split(r"[\s-]+", m[0].lower()))
         return LOOKALIKES.get(m[0], m[0])
 
     def source(self, start: int, end: int) -> tuple[int, int]:
