@@ -43,6 +43,10 @@ class PieceCounter:
                 self.cut[node] = 1
                 continue
             before, c = from_node[node]
+            if not before:
+                # A character that only longer pieces have stands for its bytes.
+                self.cut[node] = len(c.encode())
+                continue
             at, cut = self.rest[before], self.cut[before]
             while (at, c) not in self.edges:
                 at, cut = self.rest[at], cut + self.cut[at]
