@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stressline.llm.licenses import licence_statements, rules, scan
 from stressline.llm.personal_data import disguised_spans, personal_spans, plain_spans
-from stressline.llm.piece_counts import count_pieces
+from stressline.llm.piece_counts import PieceCounter, count_pieces
 from stressline.llm.quality import judge_quality
 from stressline.llm.sentence_pieces import decode_ids, encode_text, load, read_model
 from stressline.llm.severity import fit_severity, severity
@@ -50,21 +50,48 @@ def test_greedy_counts_equal_longest_match(spark, piece_model_path):
 def test_licence_statements(spark):
     assert len(rules()) > 200
     text = "CC-BY, see below.\nLicensed under the GNU General Public License, version 3. All rights  reserved; all rights reserved"
-    assert scan(text.encode())[:6] == (19, 4, 0, 16, "cc-by,gpl,reserved", "cc-by,gpl,reserved")
+    assert scan(text.encode())[:6] == (19, 4, 0, 16, "cc-by,gpl,reserved", "cc-by,gpl,gpl-3,reserved")
     # A longer name of higher rank hides the shorter one inside it, but not a plain phrase.
-    assert scan(b"GNU Lesser General Public License v2.1")[4:6] == ("gpl", "gpl,lgpl")
+    assert scan(b"GNU Lesser General Public License v2.1")[4:6] == ("gpl", "gpl,lgpl,lgpl-2.1")
     rows = spark.createDataFrame([(None,), ("",), ("plain words",)], "text string").select(licence_statements(F.col("text")).alias("s")).select("s.*").collect()
     assert [tuple(r) for r in rows] == [(0, 0, None, None, "", "", 0.0)] * 2 + [(2, 0, None, None, "", "", 0.0)]
 
 
 def test_short_licence_names_alone_are_found():
-    names = "gpl lgpl agpl gfdl mpl epl cddl eupl osl afl odbl pddl wtfpl cc0".split()
+    names = "gpl lgpl agpl gfdl cddl eupl odbl pddl wtfpl cc0".split()
     for text, label in [(n, n) for n in names] + [("cc zero", "cc0"), ("odc by", "odc-by"), ("cc by nc", "cc-by-nc"), ("the unlicence", "unlicense")]:
         assert label in scan(text.encode())[5].split(","), text
     shown = "mit license|no rights reserved|is in the public domain|proprietary and confidential|unauthorised copying|no part of this|may not be reproduced"
     assert all(scan(text.encode())[5] for text in shown.split("|"))
 
 
+def test_identifiers_count_beside_a_licence_word():
+    labels = lambda text: scan(text.encode())[5]
+    shown = {"SPDX-License-Identifier: MIT": "mit", "license: Apache-2.0": "apache", "BSD-3-Clause": "bsd-3-clause", "Apache-2.0": "apache", "the MPL 2.0 license": "mpl", "GPL-2.0-only": "gpl,gpl-2"}
+    assert {text: labels(text) for text in shown} == shown
+    for name in ("mpl", "epl", "osl", "afl"):
+        assert labels(f"license: {name}") == labels(f"{name} licence") == name
+    for text in ("The AFL season", "EPL match report", "OSL airport", "import matplotlib as mpl", "MIT opened a lab"):
+        assert labels(text) == ""
+
+
+def test_plain_phrases_equal_a_search_for_their_words():
+    rng = random.Random(9)
+    parts = ["CC", "by", "cc by", "General", "general public license", "public", "license", "all rights", "reserved", "é", "-", "\n", ".", "mit", "gpl 3"]
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    for _ in range(500):
+        text = " ".join(rng.choices(parts, k=rng.randrange(20)))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        at = [(i, label) for label, phrase in phrases.items() for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
+        starts = [i for i, _ in at]
+        assert scan(text.encode())[:5] == (len(words), len(at), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in at})))
+
+
+def test_piece_counts_of_characters_without_a_piece():
+    counter = PieceCounter(["ab", "b"])
+    assert [counter.count(text) for text in ("ab", "ac", "aab", "éb", "")] == [1, 2, 2, 3, 0]
+
+
 def test_personal_data_plain_and_disguised(spark):
     # All addresses and numbers here are made up for the test.
     text = "é a.b@mail.example.com_x@c.de, 10.0.0.255 999.1.1.1, 4111 1111 1111 1111 +1 (555) 010-9999."
@@ -73,6 +100,7 @@ def test_personal_data_plain_and_disguised(spark):
         ("mail jo [at] example [dot] com now", "jo [at] example [dot] com"),
         ("mail jo at example dot com now", "jo at example dot com"),
         ("mail jо＠example.com", "jо＠example.com"),
+        ("host one nine two dot one six eight dot one dot one now", "one nine two dot one six eight dot one dot one"),
         ("call plus one five five five zero one zero nine nine nine now", "plus one five five five zero one zero nine nine nine"),
     ]:
         assert [disguise[s:e] for s, _, e in disguised_spans(disguise, plain_spans(disguise))] == [shown]
