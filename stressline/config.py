@@ -78,6 +78,8 @@ SIGNAL_THRESHOLD = 70.0
 SIGNAL_LOOKBACK_ROWS = 30
 EVENT_QUANTILE = 0.1
 OUTCOME_WEEKS = 13
+EPISODES = 10
+EPISODE_COMPONENTS = 5
 SWEEP_THRESHOLDS = tuple(float(t) for t in range(50, 95, 5))
 
 # Report.

@@ -118,3 +118,44 @@ def signal_metrics(
 def threshold_sweep(index: DataFrame, events: DataFrame, thresholds: tuple[float, ...] = config.SWEEP_THRESHOLDS) -> DataFrame:
     """signal_metrics of every basket at every threshold (50, 55, ..., 90)."""
     return signal_metrics(index, events, thresholds=thresholds)
+
+
+def signal_significance(
+    index: DataFrame,
+    events: DataFrame,
+    threshold: float = config.SIGNAL_THRESHOLD,
+    lookback: int = config.SIGNAL_LOOKBACK_ROWS,
+) -> DataFrame:
+    """basket_id, n_shifts, recall, chance_recall, p_value: is the index better than chance?
+
+    The backtest is repeated with the index moved around the basket's weeks by every
+    possible number of rows.  ``p_value`` is the share of these shifts, none included,
+    that find at least as many stress days.  A week is known by how many rows back,
+    around the end if need be, the last signal lies, so a shift only looks at another
+    place of that list.  Work per basket is its weeks squared.
+    """
+    basket = Window.partitionBy("basket_id")
+    by_week = basket.orderBy("week")
+    weeks = index.select("basket_id", "week", (F.row_number().over(by_week) - 1).alias("place"), F.count(F.lit(1)).over(basket).alias("n"), (F.col("index") >= threshold).alias("signal"))
+    signal = F.max(F.when(F.col("signal"), F.col("place")))
+    weeks = weeks.withColumn("since", F.col("place") - F.coalesce(signal.over(by_week), signal.over(basket) - F.col("n")))
+    lists = F.sort_array(F.collect_list(F.struct("place", "week", "since")))
+    rows = weeks.groupBy("basket_id", "n").agg(lists["week"].alias("weeks"), lists["since"].alias("since"))
+
+    days = events.filter("is_event").select("basket_id", "date")
+    # Rows of the index up to the day, of which the last few count.
+    upto = F.size(F.filter("weeks", lambda week: week <= F.col("date")))
+    placed = days.join(rows.select("basket_id", "weeks"), "basket_id").groupBy("basket_id", upto.alias("upto")).agg(F.count(F.lit(1)).alias("days"))
+    moved = placed.join(rows.select("basket_id", "n", "since"), "basket_id").select("basket_id", "n", "upto", "days", F.posexplode("since").alias("at", "since"))
+    found = moved.filter(F.col("since") < F.least(F.lit(lookback), F.col("upto")))
+    hits = found.groupBy("basket_id", F.pmod(F.col("at") + 1 - F.col("upto"), F.col("n")).alias("shift")).agg(F.sum("days").alias("hits"))
+    hits = hits.groupBy("basket_id").agg(F.max(F.when(F.col("shift") == 0, F.col("hits"))).alias("own"), F.sum("hits").alias("total"), F.collect_list("hits").alias("all"))
+
+    joined = days.groupBy("basket_id").agg(F.count(F.lit(1)).alias("events")).join(rows.select("basket_id", "n"), "basket_id").join(hits, "basket_id", "left")
+    return joined.select(
+        "basket_id",
+        F.col("n").alias("n_shifts"),
+        (F.coalesce("own", F.lit(0)) / F.col("events")).alias("recall"),
+        (F.coalesce("total", F.lit(0)) / F.col("events") / F.col("n")).alias("chance_recall"),
+        F.when(F.col("own").isNull(), 1.0).otherwise(F.size(F.filter("all", lambda h: h >= F.col("own"))) / F.col("n")).alias("p_value"),
+    )

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stressline import config
 from stressline.operators.baskets import benchmark_of, loaded_tickers
 
 
@@ -123,3 +124,32 @@ def last_trading_date(panel: DataFrame, returns: DataFrame) -> DataFrame:
     return t.select(F.lit("ticker").alias("scope"), F.col("ticker").alias("id"), "last_date").unionByName(
         b.select(F.lit("basket").alias("scope"), F.col("basket_id").alias("id"), "last_date")
     )
+
+
+def basket_candidates(universe: DataFrame, panel: DataFrame, xs: DataFrame, n: int = 10, rows: int = config.TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """basket_id, rank, ticker, corr, n_dates: the outside tickers that move most like each basket.
+
+    Returns are compared over the last ``rows`` dates of the basket's calendar, of which
+    half must have both.  Benchmarks and context tickers of any basket are no candidates.
+    Baskets mostly share their dates, so returns are formed once per pair of
+    neighbouring dates, and stay with their ticker while they meet the baskets.
+    """
+    by_date = Window.partitionBy("basket_id").orderBy("date")
+    dated = xs.filter("has_member").select("basket_id", "date", "member_return", F.lag("date").over(by_date).alias("before"))
+    newest = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("date")))
+    frame = dated.withColumn("place", newest).filter((F.col("place") <= rows) & F.col("member_return").isNotNull() & F.col("before").isNotNull()).drop("place")
+
+    excluded = universe.filter("role <> 'member'").select("ticker").distinct()
+    closes = panel.filter("close IS NOT NULL").select("ticker", "date", "close").join(excluded, "ticker", "left_anti")
+    steps = closes.join(frame.select("date", "before").distinct(), "date")
+    earlier = closes.select("ticker", F.col("date").alias("before"), F.col("close").alias("start"))
+    returns = steps.join(earlier, ["ticker", "before"]).select("ticker", "date", "before", (F.try_divide("close", "start") - 1).alias("ret")).filter("ret IS NOT NULL")
+
+    both = returns.join(frame, ["date", "before"]).groupBy("basket_id", "ticker").agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.try_divide(F.covar_pop("ret", "member_return"), F.stddev_pop("ret") * F.stddev_pop("member_return")).alias("corr"),
+        ((F.min("ret") < F.max("ret")) & (F.min("member_return") < F.max("member_return"))).alias("varies"),
+    )
+    outside = both.filter((F.col("n_dates") >= rows // 2) & F.col("varies")).join(universe.select("basket_id", "ticker"), ["basket_id", "ticker"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("corr"), "ticker"))
+    return outside.withColumn("rank", rank).filter(F.col("rank") <= n).select("basket_id", "rank", "ticker", "corr", "n_dates")

@@ -1,12 +1,18 @@
-"""How much a report's wording changed from the company's previous one."""
+"""Changes of wording: between a company's reports, and spreading among companies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stressline.functions.columns import UNICODE_WS
 from stressline.operators.text import clean_text, fetch_order, usable_fetches
 
+# Two neighbouring words; it takes up no text, so the second word also begins a pair.
+WORD_PAIR = r"(?<!\p{L})(?=(\p{L}++ \p{L}++))"
+TAG = "<[^>]*+>"
+ENTITY = r"&[\p{L}\p{Nd}#]++;"
+
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """doc_url, word, n: the words of every document whose latest fetch succeeded.
@@ -53,3 +59,27 @@ def filing_language_change(eligible: DataFrame, documents: DataFrame) -> DataFra
         (F.col("product") / (F.col("length") * F.col("prev_length"))).alias("similarity"),
         F.when(F.col("prev_pos").isNotNull(), F.coalesce("new", F.lit(0))).cast("bigint").alias("n_new_words"),
     )
+
+
+def spreading_phrases(eligible: DataFrame, documents: DataFrame, lexicon_terms: DataFrame, n: int = 200) -> DataFrame:
+    """phrase, n_new, n_using, known: the ``n`` phrases that most companies have newly taken up.
+
+    A phrase is two neighbouring words, tags and entities aside.  ``n_using`` companies
+    have it in their latest report and ``n_new`` of these in no earlier one; companies
+    with a single report don't count.  ``known`` tells whether the lexicon has a term in
+    it.  Each document becomes its distinct phrases where it is read.
+    """
+    company = Window.partitionBy("cik")
+    reports = eligible.select("cik", "pos", "date", "doc_url").join(usable_fetches(documents), "doc_url")
+    newest = F.row_number().over(company.orderBy(F.desc("date"), "pos")) == 1
+    reports = reports.select("cik", "doc_url", "fetch", newest.alias("newest"), F.count(F.lit(1)).over(company).alias("reports")).filter("reports > 1").drop("reports")
+
+    text = F.regexp_replace(F.regexp_replace(F.lower("html"), TAG, " "), ENTITY, " ")
+    pairs = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, UNICODE_WS, " "), F.lit(WORD_PAIR), F.lit(1)))
+    found = documents.filter("http_status = 200").select("doc_url", fetch_order().alias("fetch"), pairs.alias("phrases"))
+    used = found.join(reports, ["doc_url", "fetch"]).select("cik", "newest", F.explode("phrases").alias("phrase"))
+    by_company = used.groupBy("cik", "phrase").agg(F.max("newest").alias("using"), F.min("newest").alias("new")).filter("using")
+    counts = by_company.groupBy("phrase").agg(F.count_if("new").alias("n_new"), F.count(F.lit(1)).alias("n_using"))
+    top = counts.filter("n_new > 0").orderBy(F.desc("n_new"), F.desc("n_using"), "phrase").limit(n)
+    top = top.withColumn("terms", lexicon_terms.agg(F.collect_set("term")).scalar())
+    return top.select("phrase", "n_new", "n_using", F.exists("terms", lambda t: F.contains(F.concat("phrase", F.lit(" ")), t)).alias("known"))

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stressline.operators import backtest, baskets, composite, divergence, market, narrative, outcomes, panel, report, scoring, text, weekly, wording
+from stressline.operators import backtest, baskets, composite, divergence, episodes, market, narrative, outcomes, panel, reaction, report, scoring, text, weekly, weight_fit, wording
 from stressline.plans.monitor import Monitor, Params, coverage_check as _coverage
 from stressline.plans import comparisons, outputs
 from stressline.plans.dated_runs import DatedRuns, PointInTime, month_end_fridays
@@ -169,6 +169,12 @@ def filing_language_change(spark: SparkSession, folder: str) -> DataFrame:
     return wording.filing_language_change(m.eligible, m.inputs.filing_documents)
 
 
+def spreading_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that most companies have newly taken up in their latest reports."""
+    m = _monitor(spark, folder)
+    return wording.spreading_phrases(m.eligible, m.inputs.filing_documents, m.inputs.lexicon_terms)
+
+
 # ---- baskets and prices -----------------------------------------------------------
 
 def ticker_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +194,12 @@ def basket_config_check(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.basket_config_check(m.inputs.baskets, m.close_panel)
 
 
+def basket_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The tickers outside each basket whose returns move most like the basket's."""
+    m = _monitor(spark, folder)
+    return panel.basket_candidates(m.universe, m.close_panel, m.xs)
+
+
 def price_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Validation counts of the bar feed per ticker."""
     return prices.price_feed_quality(Inputs(spark, folder).price_bars)
@@ -413,6 +425,29 @@ def regime_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.regime_outcomes(m.index, m.growth)
 
 
+def signal_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each basket's index caught stress better than the same index shifted in time."""
+    m = _monitor(spark, folder)
+    return backtest.signal_significance(m.index, m.events)
+
+
+def fitted_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Component weights learned from past stress, tested on later weeks against the hand-set ones."""
+    m = _monitor(spark, folder)
+    return weight_fit.fitted_weights(m.scores, m.events, m.inputs.component_weights)
+
+
+def similar_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The past weeks, of any basket, most like each basket's latest, and the index after them."""
+    m = _monitor(spark, folder)
+    return episodes.similar_episodes(m.index, m.scores)
+
+
+def report_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    """How share prices moved after reports became public, by strength of each language metric."""
+    return reaction.reaction_levels(_monitor(spark, folder).report_cases)
+
+
 # ---- report ----------------------------------------------------------------------
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

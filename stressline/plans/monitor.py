@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stressline import config
 from stressline.functions.columns import friday_of
-from stressline.operators import backtest, baskets, composite, divergence, macro, market, narrative, panel, report, scoring, text, weekly
+from stressline.operators import backtest, baskets, composite, divergence, macro, market, narrative, panel, reaction, report, scoring, text, weekly
 from stressline.session import new_run_folder
 from stressline.sources import filings, prices
 from stressline.sources.macro import macro_json_ingest, macro_values_when_public
@@ -213,6 +213,13 @@ class Monitor:
     def narrative(self) -> DataFrame:
         return narrative.narrative_features(self.weekly_filings)
 
+    @cached_property
+    def report_cases(self) -> DataFrame:
+        """Every public report with its language metrics and the share's return after it."""
+        metrics = text.document_metrics(self.inputs.filing_documents, self.lexicon)
+        reports = reaction.public_reports(self.index_rows, self.eligible, metrics, self.directory)
+        return self._stage("report_cases", lambda: reaction.report_cases(reports, self.close_panel, self.universe))
+
     # ---- weekly panel and scores -------------------------------------------
     @cached_property
     def market_weekly(self) -> DataFrame:
