@@ -3,21 +3,24 @@
 Every series is keyed by (basket_id, component).  The whole-history
 quantiles and the trailing robust statistics are windows over the same
 partitioning, so one shuffle serves the whole scoring pass.  A weekly
-series is a few thousand rows at most; the rolling median and MAD come
-from the sorted frame array (at most ``window`` doubles per row).
+series is a few thousand rows at most; the rolling median and MAD of all
+its rows come from one array of frames (``window`` doubles per row).
 """
 
 from __future__ import annotations
 
 from bisect import insort
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stressline import config
-from stressline.functions.columns import clip, finite_or_null, median_of_sorted, past_rows
+from stressline.functions.columns import clip, finite_or_null
 
 KEYS = ("basket_id", "component")
 
@@ -26,10 +29,6 @@ def _series() -> Window:
     return Window.partitionBy(*KEYS)
 
 
-def _ordered() -> Window:
-    return Window.partitionBy(*KEYS).orderBy("week")
-
-
 def series_quantiles(panel: DataFrame, q_low: float = config.WINSOR_QUANTILES[0], q_high: float = config.WINSOR_QUANTILES[1]) -> DataFrame:
     """basket_id, component, q_low, q_high, n: exact interpolated quantiles."""
     v = F.col("value")
@@ -111,22 +110,53 @@ def with_robust_z(d: DataFrame, x: str, window: int, out: str = "z") -> DataFram
     1.4826 * MAD, or the population deviation when MAD is 0; a zero scale
     gives z = 0 even when the current value is NULL.
 
-    The sorted frame, its median and the MAD are separate projections so
-    each is evaluated once per row; a single nested expression would
-    re-sort the frame for every place it is referenced.
+    A series' frames are sorted together where the series lies, in one pass.
     """
     if window < 10:
         raise ValueError("window must be at least 10 rows")
-    w = past_rows(_ordered(), window)
-    d = d.withColumn("_a", F.sort_array(F.collect_list(F.col(x)).over(w))).withColumn(
-        "_sd", F.stddev_pop(F.col(x)).over(w)
-    )
-    d = d.withColumn("_m", median_of_sorted(F.col("_a")))
-    d = d.withColumn("_dev", F.sort_array(F.transform("_a", lambda v: F.abs(v - F.col("_m")))))
-    d = d.withColumn("_mad", median_of_sorted(F.col("_dev")))
-    scale = F.when(F.col("_mad") > 0, F.col("_mad") * config.MAD_SCALE).otherwise(F.col("_sd"))
-    z = F.when(scale == 0, F.lit(0.0)).otherwise((F.col(x) - F.col("_m")) / scale)
-    return d.withColumn(out, F.when(F.size("_a") >= max(10, window // 4), z)).drop("_a", "_sd", "_m", "_dev", "_mad")
+    schema = StructType([*d.schema.fields, StructField(out, DoubleType())])
+    return d.groupBy(*KEYS).applyInArrow(_robust_z(x, window, out), schema)
+
+
+def _robust_z(x: str, window: int, out: str):
+    def score(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows["week"]))
+        missing, values = rows[x].is_null().to_numpy(), rows[x].to_numpy()
+        # Missing values sort last, so the first n of a sorted frame are its n values.
+        padded = np.concatenate([np.full(window - 1, np.nan), values])
+        frames = np.lib.stride_tricks.sliding_window_view(padded, window)
+        absent = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.ones(window - 1, bool), missing]), window)
+        n = window - absent.sum(axis=1)
+        with np.errstate(all="ignore"):
+            median = _medians(frames, n)
+            mad = _medians(np.abs(frames - median[:, None]), n)
+            scale = mad * config.MAD_SCALE
+            flat = np.flatnonzero(mad <= 0)
+            scale[flat] = _deviations(frames[flat], absent[flat])
+            z = np.where(scale == 0, 0.0, (values - median) / scale)
+        unknown = (n < max(10, window // 4)) | (missing & (scale != 0))
+        return rows.append_column(out, pa.array(z, pa.float64(), mask=unknown))
+
+    return score
+
+
+def _medians(frames: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Median of the ``n`` values of each frame."""
+    ordered, row, mid = np.sort(frames, axis=1), np.arange(len(frames)), n // 2
+    upper = ordered[row, np.minimum(mid, frames.shape[1] - 1)]
+    return np.where(n % 2 == 1, upper, (ordered[row, mid - 1] + upper) / 2)
+
+
+def _deviations(frames: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """Population deviation of each frame, its values taken up one by one; exactly 0 where all are equal."""
+    n, mean, squares = np.zeros((3, len(frames)))
+    for x, has in zip(frames.T, ~missing.T):
+        n += has
+        apart = np.where(has, x - mean, 0.0)
+        step = apart / np.maximum(n, 1)
+        mean += step
+        squares += apart * (apart - step)
+    return np.sqrt(squares / n)
 
 
 def logistic(z: F.Column) -> F.Column:
