@@ -10,12 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stressline.operators import baskets
+from stressline.operators import basket_days, baskets, panel
 from stressline.plans.monitor import Monitor, Params
 from stressline.sources.prices import clean_ticker
 
 # Stages that no basket definition changes, as long as the same tickers are listed.
-OF_TICKERS = ("close_panel", "macro_rows", "filing_zscores")
+OF_TICKERS = ("listed_closes", "macro_rows", "filing_zscores")
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,16 @@ def without_each_ticker(entries: DataFrame, removed: DataFrame) -> DataFrame:
     return rows.withColumn("basket_id", F.struct("basket_id", "without")).drop("without")
 
 
+def _days_without(monitor: Monitor, reduced: Monitor) -> DataFrame:
+    """The cross-section of every reduced basket, formed where its whole basket's closes lie."""
+    if monitor.large_baskets is None:
+        return basket_days.basket_days(monitor.basket_closes, each_without=True)
+    small = basket_days.basket_days(monitor.basket_closes.join(monitor.large_baskets, "basket_id", "left_anti"), each_without=True)
+    large = monitor.large_baskets.withColumnRenamed("basket_id", "large")
+    closes = reduced.basket_closes.join(large, F.col("basket_id.basket_id") == F.col("large"), "left_semi")
+    return small.unionByName(basket_days.large_basket_days(reduced._stage("large_returns", lambda: panel.returns_of(closes))))
+
+
 def member_influence(monitor: Monitor) -> DataFrame:
     """basket_id, ticker, week, index, index_without, influence per priced basket member.
 
@@ -96,14 +106,16 @@ def member_influence(monitor: Monitor) -> DataFrame:
 
     The reduced baskets are scored like any others, all in one pass: a basket's
     calendar, benchmark and windows follow from its entries, and a ticker that alone
-    traded on some day changes all three.  Closes, macro values and standardized
+    traded on some day changes all three.  Closes are sent once per basket, not once
+    per ticker that it may lack.  Closes, macro values and standardized
     filings don't depend on baskets and are taken from the full run.
     """
-    members = baskets.available_members(monitor.universe, monitor.close_panel)
+    members = baskets.available_members(monitor.universe, monitor.listed_closes)
     latest = monitor.index.groupBy("basket_id").agg(F.max("week").alias("week"), F.max_by("index", "week").alias("index"))
     members = members.join(latest, "basket_id").select("basket_id", "ticker", "week", "index")
     entries = without_each_ticker(monitor.inputs.baskets, members)
     reduced = dataclasses.replace(monitor, inputs=monitor.inputs.with_table("baskets", entries), store=None).with_stages_of(monitor, *OF_TICKERS)
+    reduced.xs = reduced._stage("cross_section", lambda: _days_without(monitor, reduced))
     lacking = reduced.index.select("basket_id.basket_id", F.col("basket_id.without").alias("ticker"), "week", F.col("index").alias("index_without"))
     joined = members.join(lacking, ["basket_id", "ticker", "week"], "left")
     return joined.select("basket_id", "ticker", "week", "index", "index_without", (F.col("index") - F.col("index_without")).alias("influence"))
