@@ -55,10 +55,16 @@ def macro_by_date(macro: DataFrame, *keys: str) -> DataFrame:
 
 
 def carried_macro(base: DataFrame, drawdown: DataFrame) -> DataFrame:
-    """Calendar rows with _hy, _vix and _has_spread, each value carried forward."""
+    """Calendar rows with _hy, _vix and _has_spread, each value carried forward.
+
+    Both sides have a row per basket and date at most.  They meet where the values are
+    carried forward, so the calendar is sent once.
+    """
+    days = base.select("basket_id", "date", "_hy", "_vix", F.coalesce("_has_spread", F.lit(False)).alias("_has_spread"), F.lit(None).cast("double").alias("drawdown"))
+    stand_in = drawdown.select("basket_id", "date", *(F.lit(None).cast(kind).alias(c) for c, kind in days.dtypes[2:5]), "drawdown")
+    both = days.unionByName(stand_in).repartition("basket_id").groupBy("basket_id", "date")
+    # Only calendar rows tell whether there is a spread.
+    joined = both.agg(*(F.max(c).alias(c) for c in days.columns[2:])).filter(F.col("_has_spread").isNotNull())
     w = Window.partitionBy("basket_id").orderBy("date")
-    has_spread = F.coalesce("_has_spread", F.lit(False))
-    spread = F.when(has_spread, F.col("_hy")).otherwise(F.col("drawdown"))
-    return base.join(drawdown, ["basket_id", "date"], "left").select(
-        "basket_id", "date", ffill(spread, w).alias("hy_spread"), ffill(F.col("_vix"), w).alias("vix"), (~has_spread).alias("used_fallback")
-    )
+    spread = F.when(F.col("_has_spread"), F.col("_hy")).otherwise(F.col("drawdown"))
+    return joined.select("basket_id", "date", ffill(spread, w).alias("hy_spread"), ffill(F.col("_vix"), w).alias("vix"), (~F.col("_has_spread")).alias("used_fallback"))
