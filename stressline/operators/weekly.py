@@ -1,8 +1,8 @@
 """Weekly resampling and the ten weekly component inputs.
 
 A date's week is the Friday on or after it.  Each column takes the value
-of its latest non-NULL date within the week; empty weeks are created from
-a per-basket spine and carried forward.  The panel then lines the daily
+of its latest non-NULL date within the week; empty weeks between a basket's
+first and last carry the values before them.  The panel then lines the daily
 sources up on the market weeks and carries narrative features at most 13
 market weeks.
 """
@@ -30,14 +30,19 @@ def week_spine(bounds: DataFrame) -> DataFrame:
 
 
 def weekly_last_wide(daily: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """basket_id, week and each column resampled to Friday weeks (wide)."""
-    d = daily.withColumn("week", friday_of(F.col("date")))
+    """basket_id, week and each column resampled to Friday weeks (wide).
+
+    A week without dates repeats the one before it, so each week is spread over the
+    empty ones that follow, and the daily rows are read once.
+    """
+    d = daily.filter(F.col("date").isNotNull()).withColumn("week", friday_of(F.col("date")))
     last = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in columns]
-    weekly = d.groupBy("basket_id", "week").agg(*last)
-    bounds = d.groupBy("basket_id").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
-    full = week_spine(bounds).join(weekly, ["basket_id", "week"], "left")
     w = Window.partitionBy("basket_id").orderBy("week")
-    return full.select("basket_id", "week", *[ffill(F.col(c), w).alias(c) for c in columns])
+    filled = d.groupBy("basket_id", "week").agg(*last).select(
+        "basket_id", "week", F.lead("week").over(w).alias("_next"), *[ffill(F.col(c), w).alias(c) for c in columns]
+    )
+    until = F.coalesce(F.date_sub("_next", 7), F.col("week"))
+    return filled.select("basket_id", F.explode(F.sequence("week", until, F.expr("INTERVAL 7 DAYS"))).alias("week"), *columns)
 
 
 def to_long(wide: DataFrame, source: str, columns: tuple[str, ...]) -> DataFrame:
@@ -86,15 +91,12 @@ def feature_panel_wide(market_w: DataFrame, divergence_w: DataFrame, macro_w: Da
     )
 
 
-def ordinal_of(component) -> F.Column:
-    """1-based position of a component in the fixed component order."""
-    lookup = F.create_map(*[x for i, c in enumerate(config.COMPONENTS, 1) for x in (F.lit(c), F.lit(i))])
-    return lookup[component]
-
-
 def feature_panel_long(wide: DataFrame) -> DataFrame:
-    """basket_id, week, component, ordinal, value: one row per component and week."""
-    long = wide.unpivot(["basket_id", "week"], list(config.COMPONENTS), "component", "value")
-    return long.select(
-        "basket_id", "week", "component", ordinal_of(F.col("component")).cast("int").alias("ordinal"), F.col("value").cast("double")
-    )
+    """basket_id, week, component, ordinal, value: one row per component and week.
+
+    A basket's weeks are brought together before they are made ten times as many.
+    Its series then stay in one place while they are scored and stored, and whoever sums up a
+    week's components does most of it before a shuffle.
+    """
+    cells = [F.struct(F.lit(c).alias("component"), F.lit(i).alias("ordinal"), F.col(c).cast("double").alias("value")) for i, c in enumerate(config.COMPONENTS, 1)]
+    return wide.repartition("basket_id").select("basket_id", "week", F.inline(F.array(*cells)))

@@ -51,7 +51,7 @@ def settings_comparison(monitor: Monitor, settings: Mapping[str, Setting] = SETT
     daily features, those with equal numbers of filings also the weekly inputs, and
     those with equal scoring parameters the scores.
     """
-    _stored(monitor, "market_weekly", "divergence_weekly", "macro_weekly")
+    _stored(monitor, "divergence_weekly", "macro_weekly")
     panels: dict[int, Monitor] = {}
     scored: dict[Params, Monitor] = {}
 
@@ -68,7 +68,7 @@ def settings_comparison(monitor: Monitor, settings: Mapping[str, Setting] = SETT
         run = run_of(setting.params)
         if setting.equal_weights:
             weights = monitor.inputs.component_weights.withColumn("weight", F.lit(1.0))
-            run = dataclasses.replace(run, inputs=monitor.inputs.with_table("component_weights", weights)).with_stages_of(run, "scored")
+            run = dataclasses.replace(run, inputs=monitor.inputs.with_table("component_weights", weights)).with_stages_of(run, "scores")
         return run.index
 
     rows = [index_of(s).select(F.lit(name).alias("setting"), "basket_id", "week", "index", "regime") for name, s in settings.items()]

@@ -333,7 +333,7 @@ def logistic_score(spark: SparkSession, folder: str) -> DataFrame:
 def component_scores(spark: SparkSession, folder: str, params: Params = Params()) -> DataFrame:
     """The ten weekly component scores per basket, written as a component table."""
     store = TableStore(spark, new_run_folder(spark, "components"))
-    return _monitor(spark, folder, params=params, store=store, stored=frozenset({"scored"})).scores
+    return _monitor(spark, folder, params=params, store=store, stored=frozenset({"components"})).scores
 
 
 def weighted_composite(spark: SparkSession, folder: str) -> DataFrame:

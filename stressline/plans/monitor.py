@@ -2,8 +2,8 @@
 
 ``Monitor`` wires the operators together.  Each stage is built on first
 use; stages that several later stages read (the curated close panel, the
-returns panel, the per-date cross-section, the market features, the
-document metrics, the scored panel and the index) are committed as Parquet
+returns panel, the per-date cross-section, the weekly market features, the
+document metrics, the component scores and the index) are committed as Parquet
 tables in the shared work folder and read back, so forks of the plan do
 not recompute them and an executor loss replays from the stored table
 rather than from the raw inputs.
@@ -113,7 +113,7 @@ class Monitor:
             return self.close_panel
         listed = self.universe.select(F.col("ticker").alias("_listed"))
         bars = self.inputs.price_bars.join(listed, prices.clean_ticker(F.col("ticker")) == F.col("_listed"), "left_semi")
-        return self._stage("listed_prices", lambda: prices.daily_close_panel(bars, self.csv.rows))
+        return self._stage("listed_prices", lambda: prices.daily_close_panel(bars, self.csv.rows).drop("source").sortWithinPartitions("ticker", "date"))
 
     @property
     def basket_closes(self) -> DataFrame:
@@ -149,7 +149,7 @@ class Monitor:
     # ---- daily features ---------------------------------------------------
     @cached_property
     def market(self) -> DataFrame:
-        return self._stage("market_features", lambda: market.market_features(self.xs))
+        return market.market_features(self.xs)
 
     @cached_property
     def divergence(self) -> DataFrame:
@@ -252,7 +252,7 @@ class Monitor:
     # ---- weekly panel and scores -------------------------------------------
     @cached_property
     def market_weekly(self) -> DataFrame:
-        return weekly.weekly_last_wide(self.market, weekly.MARKET_COLUMNS)
+        return self._stage("market_weekly", lambda: weekly.weekly_last_wide(self.market, weekly.MARKET_COLUMNS))
 
     @cached_property
     def divergence_weekly(self) -> DataFrame:
@@ -270,13 +270,14 @@ class Monitor:
 
     @cached_property
     def scored(self) -> DataFrame:
+        """The feature panel with clipped, z and score."""
         p = self.params
-        return self._stage("scored", lambda: scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high, p.point_in_time))
+        return scoring.score_panel(self.feature_panel, p.score_window, p.q_low, p.q_high, p.point_in_time)
 
     @cached_property
     def scores(self) -> DataFrame:
         """basket_id, week, component, ordinal, score."""
-        return scoring.component_scores(self.scored)
+        return self._stage("components", lambda: scoring.component_scores(self.scored))
 
     @cached_property
     def composite(self) -> DataFrame:

@@ -98,7 +98,8 @@ class TableStore:
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        writer = out.write.mode("errorifexists")
+        # Mostly doubles, which the default codec hardly shortens.
+        writer = out.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
