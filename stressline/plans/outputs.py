@@ -103,9 +103,8 @@ class WeeklyRun:
     def score(self) -> DataFrame:
         """Curated inputs, component scores, index, coverage and backtest tables."""
         m = self.monitor
+        m.composite, _ = self.store.build("composite", lambda: m.composite, cluster_by=["basket_id", "week"])
         index = m.index
-        self.store.build("components", lambda: m.scores, cluster_by=["basket_id", "component", "week"])
-        self.store.build("composite", lambda: m.composite, cluster_by=["basket_id", "week"])
         self.store.build("coverage", lambda: coverage_check(m))
         self.store.build("backtest", lambda: m.signal_metrics())
         return index
@@ -120,7 +119,7 @@ class WeeklyRun:
         m = self.monitor
         self.score()
         root = self.store.root
-        index, components = m.index, self.store.read("components")
+        index, components = m.index, m.scores
         if asof is not None:
             until = F.col("week") <= F.lit(asof).cast("date")
             index, components = index.filter(until), components.filter(until)
