@@ -125,6 +125,11 @@ def _days(n: int, each_without: bool):
     return days
 
 
+def _cells(closes: DataFrame, *more: str) -> DataFrame:
+    """What a task needs of a basket's closes."""
+    return closes.select("basket_id", "ticker", "first_pos", F.unix_date("date").alias("day"), "close", (F.col("role") == "member").alias("is_member"), "is_bench", *more)
+
+
 def basket_days(closes: DataFrame, n: int = config.CORRELATION_WINDOW, each_without: bool = False) -> DataFrame:
     """One row per (basket_id, date) with the figures of :func:`panel.cross_section` and ai_crowding_corr.
 
@@ -134,8 +139,24 @@ def basket_days(closes: DataFrame, n: int = config.CORRELATION_WINDOW, each_with
     """
     basket = closes.schema["basket_id"].dataType.simpleString()
     key = f"struct<basket_id: {basket}, without: string>" if each_without else basket
-    rows = closes.select("basket_id", "ticker", "first_pos", F.unix_date("date").alias("day"), "close", (F.col("role") == "member").alias("is_member"), "is_bench")
-    return rows.groupBy("basket_id").applyInArrow(_days(n, each_without), f"basket_id {key}, {COLUMNS}")
+    return _cells(closes).groupBy("basket_id").applyInArrow(_days(n, each_without), f"basket_id {key}, {COLUMNS}")
+
+
+def basket_days_by_cutoff(closes: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:
+    """The rows of :func:`basket_days` from all closes, and from those known in time, which have ``in_time``.
+
+    ``closes`` has the columns of :func:`prices.closes_by_cutoff` and :func:`panel.listed_tickers`.
+    """
+    days = _days(n, False)
+
+    def both(rows: pa.Table) -> pa.Table:
+        known = rows.filter(rows["in_time"])
+        known = known.set_column(known.schema.get_field_index("close"), "close", pc.if_else(known["revised"], known["close_before"], known["close"]))
+        tables = [(days(t), in_time) for t, in_time in ((rows, False), (known, True)) if len(t)]
+        return pa.concat_tables(t.append_column("in_time", pa.array(np.full(len(t), in_time))) for t, in_time in tables)
+
+    basket = closes.schema["basket_id"].dataType.simpleString()
+    return _cells(closes, "in_time", "revised", "close_before").groupBy("basket_id").applyInArrow(both, f"basket_id {basket}, {COLUMNS}, in_time boolean")
 
 
 def large_basket_days(returns: DataFrame, n: int = config.CORRELATION_WINDOW) -> DataFrame:

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stressline.operators import basket_days, baskets, panel
 from stressline.plans.monitor import Monitor, Params
-from stressline.sources.prices import clean_ticker
+from stressline.sources import prices
 
 # Stages that no basket definition changes, as long as the same tickers are listed.
 OF_TICKERS = ("listed_closes", "macro_rows", "filing_zscores")
@@ -77,13 +77,34 @@ def settings_comparison(monitor: Monitor, settings: Mapping[str, Setting] = SETT
     return joined.select("setting", "basket_id", "week", "index", "regime", (F.col("index") - F.col("_usual")).alias("shift"))
 
 
+def without_late_bars(monitor: Monitor, cutoff: Column) -> Monitor:
+    """The same run from the bars loaded by ``cutoff`` alone.
+
+    Only the bars differ: downloads, macro values and filings are shared.  The closes and
+    the daily figures of both runs are formed side by side, so that bars are sent once and
+    so are each basket's closes.
+    """
+    bars = monitor.inputs.price_bars
+    early = dataclasses.replace(monitor, inputs=monitor.inputs.with_table("price_bars", bars.filter(F.col("loaded_at") <= cutoff)))
+    early.with_stages_of(monitor, "csv", "universe", "large_baskets", "macro_rows", "filing_zscores", "narrative")
+    closes = monitor._stage("closes_by_cutoff", lambda: prices.closes_by_cutoff(monitor.listed_bars, monitor.csv.rows, cutoff).sortWithinPartitions("ticker", "date"))
+    monitor.listed_closes = closes.select("ticker", "date", "close")
+    early.listed_closes = closes.filter("in_time").select("ticker", "date", F.when(F.col("revised"), F.col("close_before")).otherwise(F.col("close")).alias("close"))
+    # Baskets too large for one task are spread over many by each run.
+    if monitor.large_baskets is None:
+        of_baskets = closes.join(panel.listed_tickers(monitor.universe), "ticker")
+        days = monitor._stage("days_by_cutoff", lambda: basket_days.basket_days_by_cutoff(of_baskets))
+        monitor.xs, early.xs = (days.filter(F.col("in_time") == in_time).drop("in_time") for in_time in (False, True))
+    return early
+
+
 def without_each_ticker(entries: DataFrame, removed: DataFrame) -> DataFrame:
     """Basket entries of one basket per row of ``removed``, lacking that row's ticker.
 
     The new baskets are named by a struct of their basket and the ticker they lack.
     """
     rows = entries.join(removed.select("basket_id", F.col("ticker").alias("without")), "basket_id")
-    rows = rows.filter(~clean_ticker(F.col("ticker")).eqNullSafe(F.col("without")))
+    rows = rows.filter(~prices.clean_ticker(F.col("ticker")).eqNullSafe(F.col("without")))
     return rows.withColumn("basket_id", F.struct("basket_id", "without")).drop("without")
 
 

@@ -568,11 +568,8 @@ def resumable_weekly_run(spark: SparkSession, folder: str, root: str | None = No
 
 def late_data_restatement(spark: SparkSession, folder: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
     """Weekly index values that change once bars loaded after ``cutoff`` count."""
-    inputs = Inputs(spark, folder)
-    before = inputs.with_table("price_bars", inputs.price_bars.filter(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp")))
-    full = Monitor(inputs)
-    # Only the bars differ: downloads, macro values and filings are shared.
-    early = Monitor(before).with_stages_of(full, "csv", "macro_rows", "filing_zscores", "narrative")
+    full = _monitor(spark, folder)
+    early = comparisons.without_late_bars(full, F.lit(cutoff).cast("timestamp"))
     return outputs.restatement(early.index, full.index)
 
 

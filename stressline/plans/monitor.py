@@ -103,6 +103,12 @@ class Monitor:
     def universe(self) -> DataFrame:
         return baskets.ticker_universe(self.inputs.baskets)
 
+    @property
+    def listed_bars(self) -> DataFrame:
+        """The feed's bars of tickers that some basket lists."""
+        listed = self.universe.select(F.col("ticker").alias("_listed"))
+        return self.inputs.price_bars.join(listed, prices.clean_ticker(F.col("ticker")) == F.col("_listed"), "left_semi")
+
     @cached_property
     def listed_closes(self) -> DataFrame:
         """The rows of ``close_panel`` that baskets need: other tickers' bars are not settled for them.
@@ -111,9 +117,7 @@ class Monitor:
         """
         if self.store is not None or "close_panel" in vars(self):
             return self.close_panel
-        listed = self.universe.select(F.col("ticker").alias("_listed"))
-        bars = self.inputs.price_bars.join(listed, prices.clean_ticker(F.col("ticker")) == F.col("_listed"), "left_semi")
-        return self._stage("listed_prices", lambda: prices.daily_close_panel(bars, self.csv.rows).drop("source").sortWithinPartitions("ticker", "date"))
+        return self._stage("listed_prices", lambda: prices.daily_close_panel(self.listed_bars, self.csv.rows).drop("source").sortWithinPartitions("ticker", "date"))
 
     @property
     def basket_closes(self) -> DataFrame:

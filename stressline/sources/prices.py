@@ -193,6 +193,19 @@ def price_csv_ingest(payloads: DataFrame, baskets: DataFrame) -> CsvIngest:
     return CsvIngest(rows=rows, quarantine=quarantine, dropped_lines=dropped)
 
 
+def _deliveries(bars: DataFrame, downloads: DataFrame) -> DataFrame:
+    """ticker, date, close, rank, loaded_at of feed bars and CSV rows; the highest rank counts."""
+    feed = bars.select(
+        clean_ticker(F.col("ticker")).alias("ticker"),
+        F.col("trade_date").alias("date"),
+        _nan_to_null(F.col("close")).alias("close"),
+        delivery_order(F.col("loaded_at"), F.col("bar_id")).alias("rank"),
+        "loaded_at",
+    ).filter(F.col("ticker") != "")
+    dl = downloads.select("ticker", "date", "close", F.lit(_DOWNLOAD_RANK).cast("decimal(38,0)").alias("rank"))
+    return feed.unionByName(dl, allowMissingColumns=True)
+
+
 def daily_close_panel(bars: DataFrame, downloads: DataFrame) -> DataFrame:
     """One curated close per (ticker, date) from feed bars and CSV rows.
 
@@ -201,19 +214,30 @@ def daily_close_panel(bars: DataFrame, downloads: DataFrame) -> DataFrame:
     always outranks a download, and among deliveries the latest load wins,
     exactly as in :func:`price_bars_dedup`.
     """
-    feed = bars.select(
-        clean_ticker(F.col("ticker")).alias("ticker"),
-        F.col("trade_date").alias("date"),
-        _nan_to_null(F.col("close")).alias("close"),
-        delivery_order(F.col("loaded_at"), F.col("bar_id")).alias("rank"),
-    ).filter(F.col("ticker") != "")
-    dl = downloads.select("ticker", "date", "close", F.lit(_DOWNLOAD_RANK).cast("decimal(38,0)").alias("rank"))
-    both = feed.unionByName(dl)
-    agg = both.groupBy("ticker", "date").agg(F.max_by("close", "rank").alias("close"), F.max("rank").alias("rank"))
+    agg = _deliveries(bars, downloads).groupBy("ticker", "date").agg(F.max_by("close", "rank").alias("close"), F.max("rank").alias("rank"))
     source = F.when(F.col("rank") > _DOWNLOAD_RANK, "feed").otherwise("download")
     return agg.select("ticker", "date", "close", source.alias("source"))
 
 
+def closes_by_cutoff(bars: DataFrame, downloads: DataFrame, cutoff: Column) -> DataFrame:
+    """The closes of :func:`daily_close_panel` with and without the bars loaded after ``cutoff``.
+
+    ticker, date, close, in_time, revised, close_before: ``in_time`` tells whether the earlier
+    bars and the downloads have the date at all, and ``revised`` whether their close is another,
+    ``close_before``, which is NULL elsewhere.  The bars are read and sent once for both.
+    """
+    rows = _deliveries(bars, downloads)
+    is_download = F.col("rank") == F.lit(_DOWNLOAD_RANK).cast("decimal(38,0)")
+    in_time = is_download | F.coalesce(F.col("loaded_at") <= cutoff, F.lit(False))
+    closes = rows.withColumn("in_time", in_time).groupBy("ticker", "date").agg(
+        F.max_by("close", "rank").alias("close"),
+        F.max("in_time").alias("in_time"),
+        F.max_by("close", F.when(F.col("in_time"), F.col("rank"))).alias("before"),
+    )
+    revised = F.col("in_time") & ~F.col("close").eqNullSafe(F.col("before"))
+    return closes.select("ticker", "date", "close", "in_time", revised.alias("revised"), F.when(revised, F.col("before")).alias("close_before"))
+
+
 def price_feed_quality(bars: DataFrame) -> DataFrame:
     """Per-ticker validation counts for the bar feed.
 
